@@ -202,30 +202,32 @@ def top_class_features(corr: DataFrame, k: int = preset.TOP_CLASS_FEATURES) -> D
 def corr_matrix(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     """(a, b, r) for every ordered pair, pairwise-complete, NULL on zero variance.
 
-    One aggregation pass computes each unordered pair's covariance and the two
-    standard deviations over the rows where both are present.
+    Each row emits one (pair, x, y) record per unordered pair; a grouped
+    aggregation with map-side partial aggregation reduces them to one
+    covariance and two standard deviations per pair. This keeps the
+    generated code small (one 630-column aggregate compiles slowly and
+    runs several times slower) and shuffles only per-task partial moments.
     """
-    aggs = []
     pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
-    for i, j in pairs:
-        a, b = features[i], features[j]
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.covar_pop(a, b).alias(f"c_{i}_{j}"),
-            F.stddev_pop(F.when(both, F.col(a))).alias(f"sa_{i}_{j}"),
-            F.stddev_pop(F.when(both, F.col(b))).alias(f"sb_{i}_{j}"),
-        ]
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        r = F.when((F.col(f"sa_{i}_{j}") > 0) & (F.col(f"sb_{i}_{j}") > 0),
-                   F.col(f"c_{i}_{j}") / (F.col(f"sa_{i}_{j}") * F.col(f"sb_{i}_{j}")))
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(features[i]).alias("a"), F.lit(features[j]).alias("b"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(features[j]).alias("a"), F.lit(features[i]).alias("b"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    pair_list = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
+    vals = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("_v"))
+    recs = F.transform(pair_list, lambda q: F.struct(
+        q["i"].alias("i"), q["j"].alias("j"), F.get("_v", q["i"]).alias("x"), F.get("_v", q["j"]).alias("y")))
+    long = vals.select(F.inline(recs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    mom = long.groupBy("i", "j").agg(
+        F.covar_pop("x", "y").alias("c"), F.stddev_pop("x").alias("sa"), F.stddev_pop("y").alias("sb"))
+    r = F.when((F.col("sa") > 0) & (F.col("sb") > 0),
+               F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.col("c") / (F.col("sa") * F.col("sb"))))
+    names = F.array(*[F.lit(f) for f in features])
+    mom = mom.select("i", "j", r.alias("r"))
+    # Every pair, present or not (a pair with no complete row has r NULL).
+    spark = df.sparkSession
+    grid = spark.createDataFrame(pairs, "i int, j int")
+    full = F.broadcast(grid).join(mom, ["i", "j"], "left")
+    both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                   F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
+    out = full.select(F.explode(F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both)).alias("p"), "r")
+    return out.select(F.get(names, F.col("p.a")).alias("a"), F.get(names, F.col("p.b")).alias("b"), "r")
 
 
 def high_corr_pairs(corr: DataFrame, features=preset.FEATURES, threshold: float = preset.HIGH_CORR,
