@@ -213,3 +213,40 @@ def class_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.class_profile_wide(class_means(spark, tables_dir))
+
+
+def _stack(df: DataFrame, section: str, cls, item, metrics) -> DataFrame:
+    recs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return df.select(F.lit(section).alias("section"), cls.cast("string").alias("class"),
+                     item.cast("string").alias("item"), F.inline(recs))
+
+
+def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All per-genre profile and correlation reports as one long table.
+
+    Sections: class counts, split summary, box statistics, release-year
+    histogram, feature correlation with each genre, and strongly correlated
+    feature pairs with display names. Columns: section, class, item, metric,
+    value.
+    """
+    p = inputs.prepared(spark, tables_dir, keep_raw=True).persist()
+    names = prof.display_names(inputs.feature_labels(spark, tables_dir))
+    split = samp.stratified_split(samp.balanced_sample(p))
+    pairs = prof.with_names(prof.with_names(prof.high_corr_pairs(prof.corr_matrix(p)), names, "a", "name_a"),
+                            names, "b", "name_b")
+    parts = [
+        _stack(prof.class_counts(p), "class_counts", F.col("class"), F.lit(None), ["n", "rank"]),
+        _stack(prof.split_summary(split), "split_summary", F.col("class"), F.lit(None),
+               ["total", "train", "test", "pct_train"]),
+        _stack(prof.class_box_stats(p), "box_stats", F.col("class"), F.col("feature"),
+               ["n", "q1", "median", "q3", "low", "high", "mean", "sd", "n_outliers"]),
+        _stack(prof.class_histogram(p, "title_year", 30), "year_histogram", F.col("class"), F.col("bin"),
+               ["lo", "hi", "n"]),
+        _stack(prof.class_feature_corr(p), "genre_correlation", F.col("class"), F.col("feature"), ["r", "rank"]),
+        _stack(pairs, "redundant_pairs", F.lit(None),
+               F.concat_ws(" | ", F.col("name_a"), F.col("name_b")), ["r", "rank"]),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
