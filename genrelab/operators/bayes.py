@@ -38,7 +38,7 @@ def gnb_fit(z: DataFrame, features=preset.FEATURES, var_smoothing: float = prese
     mom = mom.withColumn("_one", F.lit(1))
     pooled = mom.where(F.col("_g") == 1).select(
         "_one", F.col("_n").alias("_ntot"),
-        (F.lit(var_smoothing) * F.greatest(*[F.coalesce(F.col(f"v__{f}"), F.lit(0.0)) for f in features])).alias("_eps"))
+        (F.lit(var_smoothing) * F.array_max(F.array(*[F.coalesce(F.col(f"v__{f}"), F.lit(0.0)) for f in features]))).alias("_eps"))
     per = mom.where(F.col("_g") == 0).join(F.broadcast(pooled), "_one")
     long = per.select("class", (F.col("_n") / F.col("_ntot")).alias("prior"), "_eps",
                       F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"m__{f}").alias("mean"),
