@@ -22,6 +22,18 @@ MAX_PASSES = 12
 _MAX_TARGET_ROWS = 1_000_000
 
 
+def _pin(state: DataFrame) -> DataFrame:
+    """Cut the lineage of a search state table.
+
+    The state has one row per (group, wanted rank). A small state is
+    rebuilt from its rows (no files, no lineage); a large one is
+    checkpointed to the shared folder.
+    """
+    if state.count() <= _MAX_TARGET_ROWS // 10:
+        return state.sparkSession.createDataFrame(state.collect(), state.schema)
+    return state.checkpoint()
+
+
 def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
     """Per group of keys: n and q_i (i indexing probs), linear interpolation.
 
@@ -31,7 +43,7 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
     """
     keys = list(keys)
     work_dir(df.sparkSession)  # makes sure checkpoints have a home
-    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()).persist()
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"))
 
     # Wanted ranks: k and k+1 of every probability.
@@ -46,7 +58,7 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
     # State per (group, rank): the rank lies in [lo, hi]; `below` rows are < lo.
     state = ranks.select(*keys, "_k", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"),
                          F.lit(0).cast("long").alias("_below"), F.col("n").alias("_cnt"))
-    state = state.checkpoint()
+    state = _pin(state)
     resolved = []
     for _ in range(MAX_PASSES):
         done_cond = (F.col("_cnt") <= GATHER) | (F.col("_lo") == F.col("_hi"))
@@ -67,7 +79,8 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
             F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         nxt = counts.where((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_c")))
         state = nxt.select(*keys, "_k", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
-                           F.col("_before").alias("_below"), F.col("_c").alias("_cnt")).checkpoint()
+                           F.col("_before").alias("_below"), F.col("_c").alias("_cnt"))
+        state = _pin(state)
     if state is not None:
         resolved.append(state)
     final = resolved[0]

@@ -98,6 +98,7 @@ def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP):
     The sample is checkpointed: later passes read it instead of re-ranking.
     """
     work_dir(spark)
+    prepared = prepared.persist()
     sample = samp.stratified_split(samp.balanced_sample(prepared, cap=cap)).checkpoint()
     train = sample.where(F.col("split") == "train")
     params = power.params_dict(power.power_fit(train))

@@ -36,7 +36,7 @@ def encode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _split(spark, tables_dir):
     work_dir(spark)
-    p = _prepared_words(spark, tables_dir)
+    p = _prepared_words(spark, tables_dir).persist()
     return samp.stratified_split(samp.balanced_sample(p)).checkpoint()
 
 
