@@ -13,6 +13,7 @@ from ..operators import text as tx
 from ..session import scoped_dir, work_dir
 from ..sources import models, store
 from . import inputs
+from .sql_common import PREPARED_CTES
 
 KEYS = ("row_id", "copy_no")
 CLASSES = list(preset.CLASSES)
@@ -153,3 +154,31 @@ def explain_film_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform(F.coalesce("_w", F.array()), lambda s: s["token"]).alias("top_words"),
         (gpred == F.col("main_genre")).alias("gnb_correct"), (tpred == F.col("main_genre")).alias("text_correct"))
 
+
+
+_TOKENS = (PREPARED_CTES + r""", tok AS (
+  SELECT row_id, copy_no, label, regexp_extract_all(lower(text), '[\p{L}\p{N}]+') AS words FROM prepared
+), counts AS (
+  SELECT w AS token, count(*) AS n FROM (SELECT unnest(words) AS w FROM tok) GROUP BY w
+), vocab AS (
+  SELECT * FROM (VALUES ('[PAD]', 0, 0), ('[UNK]', 1, 0), ('[CLS]', 2, 0), ('[SEP]', 3, 0)) v(token, id, n)
+  UNION ALL
+  SELECT token, CAST(3 + row_number() OVER (ORDER BY n DESC, token COLLATE "binary") AS INTEGER) AS id, n
+  FROM counts QUALIFY row_number() OVER (ORDER BY n DESC, token COLLATE "binary") <= 4996
+)""")
+
+BUILD_VOCABULARY_SQL = _TOKENS + " SELECT token, CAST(id AS INTEGER) AS id, CAST(n AS BIGINT) AS n FROM vocab"
+
+ENCODE_TEXT_SQL = _TOKENS + """, pos AS (
+  SELECT t.row_id, t.copy_no, u.i, coalesce(v.id, 1) AS id
+  FROM tok t, unnest(t.words[1:62]) WITH ORDINALITY AS u(w, i)
+  LEFT JOIN vocab v ON v.token = u.w AND v.id >= 4
+), seqs AS (
+  SELECT t.row_id, t.copy_no, t.label,
+    [2] || coalesce((SELECT list(p.id ORDER BY p.i) FROM pos p WHERE p.row_id = t.row_id AND p.copy_no = t.copy_no), []) || [3] AS s
+  FROM tok t
+)
+SELECT row_id, copy_no, CAST(s || list_transform(range(64 - len(s)), lambda x: 0) AS INTEGER[]) AS input_ids,
+  CAST(list_transform(s, lambda x: 1) || list_transform(range(64 - len(s)), lambda x: 0) AS INTEGER[]) AS attention_mask,
+  label
+FROM seqs"""
