@@ -1,6 +1,9 @@
 """Loading the input tables of one folder, and the prepared film table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import preset
 
 from ..operators import prepare as prep
 from ..sources import tables
@@ -31,5 +34,16 @@ def feature_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
-    """Prepared films computed in-plan (one narrow stage over the scan)."""
-    return prep.prepare(films(spark, tables_dir), keep_raw=keep_raw)
+    """Prepared films computed in-plan (one narrow stage over the scan).
+
+    Filters that hold on the raw columns too (present, positive money; NaN
+    passes them and is dropped later) are applied before NaN becomes NULL,
+    so they reach the Parquet reader and skip row groups.
+    """
+    raw = spark.read.parquet(tables.table_path(tables_dir, "films"))
+    pre = raw.where(F.col("budget") > 0).where(F.col("gross") > 0)
+    for c in preset.SOURCE_COLUMNS:
+        if c in raw.columns:
+            pre = pre.where(F.col(c).isNotNull())
+    f = tables.select_schema(pre, tables.FILM_SCHEMA, "films")
+    return prep.prepare(f, keep_raw=keep_raw)
