@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from genrelab.sources.tables import FEEDBACK_SCHEMA
 from genrelab.streaming import feedback as sf
 
