@@ -33,7 +33,7 @@ GENRE_TARGETS = {
 SEVERITY = {"G": 0.0, "PG": 1.0, "PG-13": 2.0, "R": 8.0, "NC-17": 10.0}
 SEVERITY_DEFAULT = 2.0
 
-# Reference year for movie_age (a constant, not the clock).
+# Year movie_age counts from (a constant, not the clock).
 AS_OF_YEAR = 2026
 
 # The twenty numeric model features, in their fixed order. This order also
