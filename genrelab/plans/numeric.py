@@ -91,15 +91,22 @@ def gnb_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_search(train_z)
 
 
-def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP):
+def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP, train_copies: DataFrame = None):
     """Balanced, split sample with features transformed by a fit on its training rows.
 
+    train_copies, when given, are correction copies (prepared columns) added
+    to the training split for films that landed in it.
     Returns (sample with z features and split, training rows with fold).
     The sample is checkpointed: later passes read it instead of re-ranking.
     """
     work_dir(spark)
     prepared = prepared.persist()
-    sample = samp.stratified_split(samp.balanced_sample(prepared, cap=cap)).checkpoint()
+    sample = samp.stratified_split(samp.balanced_sample(prepared, cap=cap))
+    if train_copies is not None:
+        in_train = sample.where(F.col("split") == "train").select("row_id").distinct()
+        extra = train_copies.join(in_train, "row_id", "left_semi").withColumn("split", F.lit("train"))
+        sample = sample.unionByName(extra.select(*sample.columns))
+    sample = sample.checkpoint()
     train = sample.where(F.col("split") == "train")
     params = power.params_dict(power.power_fit(train))
     zs = power.power_apply(sample, params)
@@ -107,8 +114,9 @@ def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP):
     return zs, train_z
 
 
-def _train(spark: SparkSession, prepared: DataFrame, model_dir: str, store_dir: str, model_name: str = "gnb"):
-    zs, train_z = _split_and_transform(spark, prepared)
+def _train(spark: SparkSession, prepared: DataFrame, model_dir: str, store_dir: str, model_name: str = "gnb",
+           train_copies: DataFrame = None):
+    zs, train_z = _split_and_transform(spark, prepared, train_copies=train_copies)
     best = grid_search(train_z).where(F.col("rank") == 1).first()
     vs = float(best["var_smoothing"])
     params = bayes.gnb_fit(train_z, var_smoothing=vs)
@@ -134,12 +142,24 @@ def train_numeric_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(spark, inputs.prepared(spark, tables_dir), f"{base}/model", f"{base}/predictions")
 
 
-def retrain_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retrain the numeric model on prepared films plus relabelled copies from feedback."""
-    base = scoped_dir(spark, "numeric_feedback", tables_dir)
+def retrain_with_feedback(spark: SparkSession, tables_dir: str, train_only: bool = False) -> DataFrame:
+    """Retrain the numeric model with wrong-genre feedback folded in as relabelled copies.
+
+    By default the copies join the films before balancing and splitting, so a
+    copy can be sampled away or land in the test split. With train_only the
+    films are sampled and split first and copies are added only for films in
+    the training split, which keeps the test split free of corrections.
+    """
+    base = scoped_dir(spark, "numeric_feedback_train" if train_only else "numeric_feedback", tables_dir)
     log = feedback_log.read_feedback(spark, table_path(tables_dir, "feedback"))
     counted, _ = fb.counted_corrections(fb.wrong_feedback(log))
-    corrected = fb.upweight_union(inputs.prepared(spark, tables_dir), counted)
+    prepared = inputs.prepared(spark, tables_dir)
+    if train_only:
+        copies = fb.upweight_union(prepared, counted).where(F.col("copy_no") > 0)
+        copies.write.mode("overwrite").parquet(f"{base}/copies")
+        return _train(spark, prepared, f"{base}/model", f"{base}/predictions",
+                      train_copies=spark.read.parquet(f"{base}/copies"))
+    corrected = fb.upweight_union(prepared, counted)
     corrected.write.mode("overwrite").parquet(f"{base}/films")
     return _train(spark, spark.read.parquet(f"{base}/films"), f"{base}/model", f"{base}/predictions")
 

@@ -18,14 +18,19 @@ from .tables import FEEDBACK_SCHEMA, select_schema
 COLUMNS = [f.name for f in FEEDBACK_SCHEMA.fields]
 
 
-def read_feedback(spark: SparkSession, path: str) -> DataFrame:
+def read_feedback(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The log as a seven-column table; a missing folder reads as zero rows.
 
-    Unreadable data raises rather than reading as empty.
+    fmt is "parquet" or "csv" (headed, the seven columns by name, correct kept
+    as text). Unreadable data raises rather than reading as empty.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], FEEDBACK_SCHEMA)
-    return select_schema(spark.read.option("recursiveFileLookup", "true").parquet(path), FEEDBACK_SCHEMA, "feedback")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if fmt == "csv":
+        raw = reader.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        return select_schema(raw, FEEDBACK_SCHEMA, "feedback")
+    return select_schema(reader.parquet(path), FEEDBACK_SCHEMA, "feedback")
 
 
 def with_defaults(batch: DataFrame) -> DataFrame:
@@ -49,14 +54,23 @@ def batch_fingerprint(batch: DataFrame) -> str:
     return f"{r['n']}_{r['s'] or 0}_{r['m'] or 0}".replace("-", "n")
 
 
-def append_batch(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: str = None) -> DataFrame:
-    """Append a batch to the log once; returns the batch rows as stored."""
+def append_batch(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: str = None,
+                 fmt: str = "parquet") -> DataFrame:
+    """Append a batch to the log once; returns the batch rows as stored.
+
+    fmt "csv" writes headed CSV batches (timestamps in ISO form) for logs
+    that other tools read as text.
+    """
     batch = select_schema(batch, FEEDBACK_SCHEMA, "feedback batch")
     bid = batch_id or batch_fingerprint(batch)
     target = f"{log_path.rstrip('/')}/batch={bid}"
     if not path_exists(spark, target):
         staging = f"{log_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        with_defaults(batch).write.parquet(staging)
+        writer = with_defaults(batch).write
+        if fmt == "csv":
+            writer.option("header", True).option("escape", '"').csv(staging)
+        else:
+            writer.parquet(staging)
         jvm = spark._jvm
         src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
         fs = dst.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -64,4 +78,4 @@ def append_batch(spark: SparkSession, batch: DataFrame, log_path: str, batch_id:
             raise IOError(f"could not move batch into {target}")
         if fs.exists(src):
             fs.delete(src, True)  # a concurrent writer placed the batch first; drop our own staging copy
-    return select_schema(spark.read.parquet(target), FEEDBACK_SCHEMA, "feedback batch")
+    return read_feedback(spark, target, fmt)

@@ -59,6 +59,39 @@ def read_films(spark: SparkSession, path: str) -> DataFrame:
     return select_schema(spark.read.parquet(path), FILM_SCHEMA, "films")
 
 
+# Text read as missing in a headed CSV export (besides the empty field).
+CSV_MISSING = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+
+
+def read_films_csv(spark: SparkSession, path: str, missing=CSV_MISSING) -> DataFrame:
+    """Raw films from a headed CSV file or folder, in the fixed sixteen-column schema.
+
+    Every field is read as text first, so columns are bound by header name,
+    never by position; doubled quotes inside quoted fields are unescaped.
+    Numbers are converted with try_cast (unparseable text becomes NULL) and
+    the listed missing-value tokens become NULL in numeric columns. Text
+    columns keep their exact characters.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .option("inferSchema", False).csv(path))
+    missing_names = [f.name for f in FILM_SCHEMA.fields if f.name not in raw.columns]
+    if missing_names:
+        raise ValueError(f"films: required columns missing: {', '.join(missing_names)}")
+    out = []
+    for f in FILM_SCHEMA.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            out.append(c.alias(f.name))
+            continue
+        c = F.when(F.trim(c).isin(*missing), F.lit(None)).otherwise(F.trim(c))
+        v = c.try_cast(f.dataType)
+        if isinstance(f.dataType, T.DoubleType):
+            v = F.nanvl(v, F.lit(None).cast("double"))
+        out.append(v.alias(f.name))
+    return raw.select(*out)
+
+
 def read_feedback_table(spark: SparkSession, path: str) -> DataFrame:
     return select_schema(spark.read.parquet(path), FEEDBACK_SCHEMA, "feedback")
 
