@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from .common import unpivot
+from .common import materialize_small, unpivot
 
 LOG_2PI = math.log(2 * math.pi)
 
@@ -35,7 +35,7 @@ def gnb_fit(z: DataFrame, features=preset.FEATURES, var_smoothing: float = prese
     for f in features:
         aggs += [F.avg(f).alias(f"m__{f}"), F.var_pop(f).alias(f"v__{f}")]
     mom = z.where(F.col(label).isNotNull()).rollup(F.col(label).alias("class")).agg(*aggs, F.grouping_id().alias("_g"))
-    mom = mom.withColumn("_one", F.lit(1))
+    mom = materialize_small(mom).withColumn("_one", F.lit(1))  # one scan for both branches below
     pooled = mom.where(F.col("_g") == 1).select(
         "_one", F.col("_n").alias("_ntot"),
         (F.lit(var_smoothing) * F.array_max(F.array(*[F.coalesce(F.col(f"v__{f}"), F.lit(0.0)) for f in features]))).alias("_eps"))

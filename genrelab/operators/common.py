@@ -29,3 +29,16 @@ def unpivot(df: DataFrame, ids, cols, var: str = "feature", val: str = "value")
 def feature_position(features) -> Column:
     """1-based place of F.col('feature') in the fixed feature order."""
     return F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature")).cast("int")
+
+
+def materialize_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Run df once and continue from its rows, cutting its lineage.
+
+    For small aggregate tables (per-class moments and the like) that later
+    steps read more than once: the source is scanned a single time. A table
+    larger than max_rows is checkpointed to the shared folder instead.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.checkpoint()

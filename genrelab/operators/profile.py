@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
-from .common import checked_broadcast, feature_position, round_half_up, unpivot
+from .common import checked_broadcast, feature_position, materialize_small, round_half_up, unpivot
 from .quantiles import exact_quantiles
 
 LABEL = "main_genre"
@@ -175,7 +175,7 @@ def class_feature_corr(df: DataFrame, features=preset.FEATURES, label: str = LAB
     feature's non-NULL rows, r = (mean_c - mean) / std * sqrt(p / (1 - p)).
     NULL when the feature or the indicator is constant.
     """
-    mom = _moments(df.where(F.col(label).isNotNull()), features, label).withColumn("_one", F.lit(1))
+    mom = materialize_small(_moments(df.where(F.col(label).isNotNull()), features, label)).withColumn("_one", F.lit(1))
     per_class = mom.where(F.col("_g") == 0)
     overall = mom.where(F.col("_g") == 1).select(
         "_one", *[F.col(c).alias(f"all_{c}") for c in mom.columns if "__" in c])
