@@ -1,6 +1,6 @@
 """User verdicts: filter, match to films, and fold back as relabelled copies."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -94,3 +94,43 @@ def upweight_union(prepared: DataFrame, counted: DataFrame, copies: int = preset
     cp = correction_copies(prepared, counted, copies, film_cols)
     cp = cp.withColumn("label", lab.encode_label(F.col("main_genre")))
     return prepared.select(*cols).unionByName(cp.select(*cols))
+
+
+def final_genre(feedback: DataFrame) -> Column:
+    """The genre the user settled on: the trimmed correct_genre, or the trimmed
+    real_genre when none was named."""
+    cg = txt.trimmed(F.col("correct_genre"))
+    return F.when(F.coalesce(F.length(cg) > 0, F.lit(False)), cg).otherwise(txt.trimmed(F.col("real_genre")))
+
+
+def title_rejections(feedback: DataFrame) -> DataFrame:
+    """Per normalised title: verdicts, rejections, rejection rate, and how often
+    each model's shown genre differed from the user's final genre.
+
+    One aggregation; the hot title's rows are combined map-side.
+    """
+    rejected = F.coalesce(F.lower(txt.trimmed(F.col("correct"))) == "false", F.lit(False))
+    target = final_genre(feedback)
+    nb_miss = ~F.coalesce(txt.trimmed(F.col("nb_pred")) == target, F.lit(False))
+    bert_miss = ~F.coalesce(txt.trimmed(F.col("bert_pred")) == target, F.lit(False))
+    agg = (feedback.where(F.col("movie_title").isNotNull())
+                   .groupBy(txt.normalize_title(F.col("movie_title")).alias("title"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(rejected).alias("n_rejected"),
+                        F.count_if(nb_miss).alias("nb_missed"), F.count_if(bert_miss).alias("bert_missed")))
+    return agg.withColumn("rejection_rate", F.col("n_rejected") / F.col("n"))
+
+
+def verdict_confusion(feedback: DataFrame, classes=preset.CLASSES) -> DataFrame:
+    """(model, shown, final, n): how each model's shown genre relates to the
+    user's final genre over the verdict log, dense over the classes."""
+    target = final_genre(feedback)
+    recs = F.array(F.struct(F.lit("nb").alias("model"), txt.trimmed(F.col("nb_pred")).alias("shown")),
+                   F.struct(F.lit("bert").alias("model"), txt.trimmed(F.col("bert_pred")).alias("shown")))
+    long = feedback.select(target.alias("final"), F.inline(recs)).where(
+        F.col("final").isin(*classes) & F.col("shown").isin(*classes))
+    counts = long.groupBy("model", "shown", "final").agg(F.count(F.lit(1)).alias("n"))
+    spark = feedback.sparkSession
+    grid = spark.createDataFrame([(m, a, b) for m in ("nb", "bert") for a in classes for b in classes],
+                                 "model string, shown string, final string")
+    return (F.broadcast(grid).join(counts, ["model", "shown", "final"], "left")
+             .select("model", "shown", "final", F.coalesce("n", F.lit(0)).cast("long").alias("n")))

@@ -88,3 +88,36 @@ LOOKUP_BY_TITLE_SQL = (PREPARED_CTES + f""", {_FIRSTS}
 SELECT f.movie_title AS title, f.row_id, f.old_genre AS main_genre FROM firsts f
 WHERE f.movie_title IN (SELECT {norm_title('movie_title')} FROM feedback WHERE movie_title IS NOT NULL)""")
 
+
+
+def title_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title in the verdict log: how often users rejected the shown genre and
+    how often each model missed the user's final genre."""
+    return fb.title_rejections(_log(spark, tables_dir)).select(
+        "title", "n", "n_rejected", "rejection_rate", "nb_missed", "bert_missed")
+
+
+_FINAL = (f"CASE WHEN length({strip('correct_genre')}) > 0 THEN {strip('correct_genre')} "
+          f"ELSE {strip('real_genre')} END")
+
+TITLE_REJECTIONS_SQL = f"""
+SELECT {norm_title('movie_title')} AS title, count(*) AS n,
+  count(*) FILTER (WHERE lower({strip('correct')}) = 'false') AS n_rejected,
+  count(*) FILTER (WHERE lower({strip('correct')}) = 'false') / count(*) AS rejection_rate,
+  count(*) FILTER (WHERE NOT coalesce({strip('nb_pred')} = {_FINAL}, false)) AS nb_missed,
+  count(*) FILTER (WHERE NOT coalesce({strip('bert_pred')} = {_FINAL}, false)) AS bert_missed
+FROM feedback WHERE movie_title IS NOT NULL GROUP BY 1"""
+
+
+def verdict_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's shown genre against the user's final genre, dense over the four genres."""
+    return fb.verdict_confusion(_log(spark, tables_dir))
+
+
+VERDICT_CONFUSION_SQL = f"""
+WITH t AS (SELECT {_FINAL} AS final, {strip('nb_pred')} AS nb, {strip('bert_pred')} AS bert FROM feedback),
+l AS (SELECT 'nb' AS model, nb AS shown, final FROM t UNION ALL SELECT 'bert', bert, final FROM t),
+cls AS (SELECT unnest(['Action/Adventure', 'Comedy', 'Drama', 'Horror']) AS c),
+g AS (SELECT m.model, a.c AS shown, b.c AS final FROM (SELECT unnest(['nb', 'bert']) AS model) m, cls a, cls b)
+SELECT g.model, g.shown, g.final, count(l.model) AS n FROM g
+LEFT JOIN l ON l.model = g.model AND l.shown = g.shown AND l.final = g.final GROUP BY ALL"""
