@@ -115,8 +115,8 @@ def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP, train
 
 
 def _train(spark: SparkSession, prepared: DataFrame, model_dir: str, store_dir: str, model_name: str = "gnb",
-           train_copies: DataFrame = None):
-    zs, train_z = _split_and_transform(spark, prepared, train_copies=train_copies)
+           train_copies: DataFrame = None, cap=preset.CLASS_CAP):
+    zs, train_z = _split_and_transform(spark, prepared, cap=cap, train_copies=train_copies)
     best = grid_search(train_z).where(F.col("rank") == 1).first()
     vs = float(best["var_smoothing"])
     params = bayes.gnb_fit(train_z, var_smoothing=vs)
@@ -132,14 +132,15 @@ def _train(spark: SparkSession, prepared: DataFrame, model_dir: str, store_dir:
     return table
 
 
-def train_numeric_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_numeric_model(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> DataFrame:
     """Prepare, balance, split, transform, tune smoothing by 5-fold CV, refit, score the test split.
 
     Saves the model table and the held-out predictions; returns one row per
     (class, feature) with the chosen smoothing and the test accuracy.
+    cap=None trains on every prepared film (stratified split, no balancing).
     """
-    base = scoped_dir(spark, "numeric", tables_dir)
-    return _train(spark, inputs.prepared(spark, tables_dir), f"{base}/model", f"{base}/predictions")
+    base = scoped_dir(spark, "numeric", tables_dir, str(cap))
+    return _train(spark, inputs.prepared(spark, tables_dir), f"{base}/model", f"{base}/predictions", cap=cap)
 
 
 def retrain_with_feedback(spark: SparkSession, tables_dir: str, train_only: bool = False) -> DataFrame:

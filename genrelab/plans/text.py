@@ -35,17 +35,17 @@ def encode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.encode(p, vocab).select(*KEYS, "input_ids", "attention_mask", "label")
 
 
-def _split(spark, tables_dir):
+def _split(spark, tables_dir, cap=preset.CLASS_CAP):
     work_dir(spark)
     p = _prepared_words(spark, tables_dir).persist()
-    return samp.stratified_split(samp.balanced_sample(p)).checkpoint()
+    return samp.stratified_split(samp.balanced_sample(p, cap=cap)).checkpoint()
 
 
-def _trained(spark: SparkSession, tables_dir: str):
+def _trained(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP):
     """(sample with split, model, vocabulary dict): reuses a saved model with the same fingerprint."""
-    sample = _split(spark, tables_dir)
+    sample = _split(spark, tables_dir, cap)
     train = sample.where(F.col("split") == "train")
-    fp = models.fingerprint(models.content_hash(train.select(*KEYS, "text", "label")), SETTINGS)
+    fp = models.fingerprint(models.content_hash(train.select(*KEYS, "text", "label")), {**SETTINGS, "cap": cap})
     path = models.model_path(scoped_dir(spark, "text_model", tables_dir), "text", fp)
     if store.path_exists(spark, f"{path}/_COMPLETE"):
         model = PipelineModel.load(f"{path}/pipeline")
@@ -77,9 +77,12 @@ def _predictions(model, df):
                      F.array_max(p4).alias("confidence"), "probs")
 
 
-def train_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the training split's text; held-out predictions, also saved to the store."""
-    sample, model, _, path = _trained(spark, tables_dir)
+def train_text_model(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> DataFrame:
+    """Train on the training split's text; held-out predictions, also saved to the store.
+
+    cap=None trains on every prepared film (stratified split, no balancing).
+    """
+    sample, model, _, path = _trained(spark, tables_dir, cap)
     pred = _predictions(model, sample.where(F.col("split") == "test")).drop("probs")
     out = f"{path}/predictions"
     store.write_predictions(pred.select(F.lit("text").alias("model"), *pred.columns), out)
