@@ -35,11 +35,11 @@ def gnb_fit(z: DataFrame, features=preset.FEATURES, var_smoothing: float = prese
     for f in features:
         aggs += [F.avg(f).alias(f"m__{f}"), F.var_pop(f).alias(f"v__{f}")]
     mom = z.where(F.col(label).isNotNull()).rollup(F.col(label).alias("class")).agg(*aggs, F.grouping_id().alias("_g"))
-    mom = materialize_small(mom).withColumn("_one", F.lit(1))  # one scan for both branches below
-    pooled = mom.where(F.col("_g") == 1).select(
-        "_one", F.col("_n").alias("_ntot"),
-        (F.lit(var_smoothing) * F.array_max(F.array(*[F.coalesce(F.col(f"v__{f}"), F.lit(0.0)) for f in features]))).alias("_eps"))
-    per = mom.where(F.col("_g") == 0).join(F.broadcast(pooled), "_one")
+    mom = materialize_small(mom)  # one scan for the class rows and the pooled row
+    pooled = mom.where(F.col("_g") == 1).first()
+    eps = var_smoothing * max([pooled[f"v__{f}"] or 0.0 for f in features] + [0.0]) if pooled else 0.0
+    per = mom.where(F.col("_g") == 0).select("*", F.lit(float(pooled["_n"] if pooled else 0)).alias("_ntot"),
+                                             F.lit(float(eps)).alias("_eps"))
     long = per.select("class", (F.col("_n") / F.col("_ntot")).alias("prior"), "_eps",
                       F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"m__{f}").alias("mean"),
                                                   F.col(f"v__{f}").alias("v")) for f in features])))

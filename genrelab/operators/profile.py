@@ -175,11 +175,12 @@ def class_feature_corr(df: DataFrame, features=preset.FEATURES, label: str = LAB
     feature's non-NULL rows, r = (mean_c - mean) / std * sqrt(p / (1 - p)).
     NULL when the feature or the indicator is constant.
     """
-    mom = materialize_small(_moments(df.where(F.col(label).isNotNull()), features, label)).withColumn("_one", F.lit(1))
-    per_class = mom.where(F.col("_g") == 0)
-    overall = mom.where(F.col("_g") == 1).select(
-        "_one", *[F.col(c).alias(f"all_{c}") for c in mom.columns if "__" in c])
-    joined = per_class.join(F.broadcast(overall), "_one")  # the single all-rows row
+    mom = materialize_small(_moments(df.where(F.col(label).isNotNull()), features, label))
+    # The all-rows moments are one row of this small table: carry them as literals.
+    overall = mom.where(F.col("_g") == 1).first()
+    joined = mom.where(F.col("_g") == 0).select(
+        "*", *[F.lit(overall[c] if overall is not None else None).cast("double").alias(f"all_{c}")
+               for c in mom.columns if "__" in c])
     rs = []
     for f in features:
         p = F.try_divide(F.col(f"{f}__n"), F.col(f"all_{f}__n"))
