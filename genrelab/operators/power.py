@@ -43,8 +43,9 @@ def power_fit(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     constant (or empty) feature gets lambda 1 and std 1.
     """
     spark = df.sparkSession
-    long = unpivot(df.select(*features), [], features, "feature", "x").where(F.col("x").isNotNull())
-    long = long.select("feature", F.col("x").cast("double").alias("x")).persist()
+    # Keep the wide feature rows (20 doubles) between passes, not the long form.
+    wide = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist()
+    long = unpivot(wide, [], features, "feature", "x").where(F.col("x").isNotNull())
     base = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
@@ -74,7 +75,7 @@ def power_fit(df: DataFrame, features=preset.FEATURES) -> DataFrame:
             results[r["feature"]] = r["b"]
             best[r["feature"]] = r["b"]["lam"]
         step /= 10.0
-    long.unpersist()
+    wide.unpersist()
 
     rows = []
     for f in features:
