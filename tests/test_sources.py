@@ -31,3 +31,16 @@ def test_csv_log_round_trip(spark, data_dir, scratch):
     again = feedback_log.append_batch(spark, batch, f"{scratch}/log", fmt="csv")
     assert stored.count() == again.count() == 40
     assert feedback_log.read_feedback(spark, f"{scratch}/log", "csv").count() == 40
+
+
+def test_prediction_store_replaces_one_model(spark, scratch):
+    from genrelab.sources import store
+    path = f"{scratch}/store"
+    assert store.read_predictions(spark, path).count() == 0
+    both = spark.createDataFrame([("gnb", 1, 0, "Drama", "Drama", 0.9), ("bert", 1, 0, "Drama", "Comedy", 0.6)],
+                                 store.PREDICTION_SCHEMA)
+    store.write_predictions(both, path)
+    again = spark.createDataFrame([("gnb", 2, 0, "Horror", "Horror", 0.7)], store.PREDICTION_SCHEMA)
+    store.write_predictions(again, path)
+    rows = sorted((r["model"], r["row_id"]) for r in store.read_predictions(spark, path).collect())
+    assert rows == [("bert", 1), ("gnb", 2)]
