@@ -42,13 +42,35 @@ def decode_tokens(attn: DataFrame, wordpieces: DataFrame) -> DataFrame:
     return ids.join(vocab, "token_id", "left").select("row_id", F.col("pos").cast("int"), "token")
 
 
-def merge_subwords(scores: DataFrame, tokens: DataFrame) -> DataFrame:
+def scored_tokens(attn: DataFrame, wordpieces: DataFrame, layers) -> DataFrame:
+    """(row_id, pos, score, token) in one aggregation over the export.
+
+    Pooling and decoding share a single scan and a single shuffle on
+    (row_id, position); positions without pooled weights are left out.
+    """
+    cond = (F.col("query_pos") == 0) & F.col("layer").isin(*layers)
+    g = attn.groupBy("row_id", F.col("key_pos").alias("pos")).agg(
+        F.collect_set(F.when(cond, F.struct("layer", "head", "weight"))).alias("_s"),
+        F.min("token_id").alias("token_id"))
+    g = g.where(F.size("_s") > 0)
+    total = F.aggregate(F.col("_s"), F.lit(0.0), lambda a, s: a + s["weight"])
+    vocab = checked_broadcast(wordpieces, _VOCAB_MAX)
+    return g.join(vocab, "token_id", "left").select(
+        "row_id", F.col("pos").cast("int"), (total / F.size("_s")).alias("score"), "token")
+
+
+def join_scores(scores: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Pooled scores and decoded tokens as one (row_id, pos, score, token) table."""
+    return scores.join(tokens, ["row_id", "pos"]).select("row_id", "pos", "score", "token")
+
+
+def merge_subwords(scored: DataFrame) -> DataFrame:
     """(row_id, word_pos, word, score): pieces joined into words, scores averaged.
 
     Specials ([CLS], [SEP], [PAD]) are skipped; a '##' piece continues the
     current word (or starts one); any other piece starts a new word.
     """
-    t = scores.join(tokens, ["row_id", "pos"]).where(~F.coalesce(F.col("token").isin(*SPECIAL), F.lit(False)))
+    t = scored.where(~F.coalesce(F.col("token").isin(*SPECIAL), F.lit(False)))
     cont = F.coalesce(F.col("token").startswith("##"), F.lit(False))
     w = Window.partitionBy("row_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     t = t.withColumn("_word", F.sum(F.when(cont, 0).otherwise(1)).over(w))
@@ -72,9 +94,9 @@ def top_words(weighted: DataFrame, k: int = preset.TOP_WORDS) -> DataFrame:
     return weighted.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def top_tokens(scores: DataFrame, tokens: DataFrame, k: int = preset.TOP_WORDS) -> DataFrame:
+def top_tokens(scored: DataFrame, k: int = preset.TOP_WORDS) -> DataFrame:
     """(row_id, rank, pos, token, score, relative): k best whole-word pieces, unmerged."""
-    t = scores.join(tokens, ["row_id", "pos"]).where(
+    t = scored.where(
         ~F.coalesce(F.col("token").isin(*SPECIAL) | F.col("token").startswith("##"), F.lit(False)))
     w = Window.partitionBy("row_id").orderBy(F.desc("score"), "pos")
     t = t.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -18,6 +18,11 @@ def _decoded(spark, tables_dir):
     return att.decode_tokens(inputs.attention(spark, tables_dir), inputs.wordpieces(spark, tables_dir))
 
 
+def _scored(spark, tables_dir):
+    a = inputs.attention(spark, tables_dir)
+    return att.scored_tokens(a, inputs.wordpieces(spark, tables_dir), att.last_layers(a))
+
+
 def decode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded(spark, tables_dir)
 
@@ -27,7 +32,7 @@ def pool_attention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_subwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return att.merge_subwords(_pooled(spark, tables_dir), _decoded(spark, tables_dir))
+    return att.merge_subwords(_scored(spark, tables_dir))
 
 
 def normalize_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def normalize_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return att.top_tokens(_pooled(spark, tables_dir), _decoded(spark, tables_dir))
+    return att.top_tokens(_scored(spark, tables_dir))
 
 
 def explain_text_words(spark: SparkSession, tables_dir: str) -> DataFrame:
