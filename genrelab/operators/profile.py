@@ -73,17 +73,15 @@ def class_box_stats(df: DataFrame, cols=preset.BOX_COLUMNS, label: str = LABEL)
         "_hf", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     f = checked_broadcast(fences, 100_000)
     inside = (F.col("x") >= F.col("_lf")) & (F.col("x") <= F.col("_hf"))
+    # Values outside [low, high] are exactly those outside the fences.
     agg = long.join(f, ["feature", "class"]).groupBy("feature", "class").agg(
         F.min(F.when(inside, F.col("x"))).alias("low"),
         F.max(F.when(inside, F.col("x"))).alias("high"),
         F.avg("x").alias("mean"),
         F.stddev_pop("x").alias("sd"),
+        F.count_if(~inside).alias("n_outliers"),
     )
-    out = fences.join(agg, ["feature", "class"])
-    # Values outside [low, high] are exactly those outside the fences.
-    outl = long.join(f, ["feature", "class"]).groupBy("feature", "class").agg(
-        F.count_if(~inside).alias("n_outliers"))
-    return out.join(outl, ["feature", "class"]).select(
+    return fences.join(agg, ["feature", "class"]).select(
         "feature", "class", "n", "q1", "median", "q3", "low", "high", "mean", "sd", "n_outliers")
 
 
