@@ -65,7 +65,8 @@ def class_box_stats(df: DataFrame, cols=preset.BOX_COLUMNS, label: str = LABEL)
     n_outliers counts values outside [low, high]; sd is the population
     standard deviation.
     """
-    long = unpivot(df.select(F.col(label).alias("class"), *cols), ["class"], cols, "feature", "x").where(F.col("x").isNotNull())
+    long = unpivot(df.select(F.col(label).alias("class"), *cols), ["class"], cols, "feature", "x").where(
+        F.col("x").isNotNull()).persist()  # read by the quantile passes and the whisker pass
     quart = exact_quantiles(long, ["feature", "class"], "x", [0.25, 0.5, 0.75])
     fences = quart.select("feature", "class", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
                           F.col("q2").alias("q3"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .common import checked_broadcast
+from .common import checked_broadcast, materialize_small
 
 BINS = 4096
 GATHER = 20_000
@@ -29,9 +29,7 @@ def _pin(state: DataFrame) -> DataFrame:
     rebuilt from its rows (no files, no lineage); a large one is
     checkpointed to the shared folder.
     """
-    if state.count() <= _MAX_TARGET_ROWS // 10:
-        return state.sparkSession.createDataFrame(state.collect(), state.schema)
-    return state.checkpoint()
+    return materialize_small(state, _MAX_TARGET_ROWS // 10)
 
 
 def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
@@ -40,7 +38,33 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
     The quantile at p is x[k] + (pos - k) * (x[k+1] - x[k]) with pos = (n-1)p,
     k = floor(pos), ranks 0-based over the group's non-NULL values sorted.
     Returns keys..., n, min, max, and one column q{i} per probability.
+
+    Groups of at most GATHER values are answered by the exact percentile
+    aggregate (its buffer is bounded by the group size); larger groups go
+    through the counting refinement.
     """
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    sizes = materialize_small(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), _MAX_TARGET_ROWS)
+    small = sizes.where(F.col("_n") <= GATHER).select(*keys)
+    big = sizes.where(F.col("_n") > GATHER).select(*keys)
+    out = None
+    if not small.isEmpty():
+        sv = vals.join(checked_broadcast(small, _MAX_TARGET_ROWS), keys, "left_semi")
+        agg = sv.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_x").alias("min"), F.max("_x").alias("max"),
+            F.percentile("_x", [float(p) for p in probs]).alias("_q"))
+        out = agg.select(*keys, "n", "min", "max", *[F.get("_q", i).alias(f"q{i}") for i in range(len(probs))])
+    if not big.isEmpty():
+        bv = df.join(checked_broadcast(big, _MAX_TARGET_ROWS), keys, "left_semi")
+        refined = _refined_quantiles(bv, keys, value, probs)
+        out = refined if out is None else out.unionByName(refined)
+    if out is None:
+        return _refined_quantiles(df, keys, value, probs)  # no values at all: an empty result
+    return out
+
+
+def _refined_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
     keys = list(keys)
     work_dir(df.sparkSession)  # makes sure checkpoints have a home
     vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()).persist()
