@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
-from .common import checked_broadcast
 
 SPECIAL = (preset.CLS_TOKEN, preset.SEP_TOKEN, preset.PAD_TOKEN)
-_VOCAB_MAX = 5_000_000
 
 
 def last_layers(attn: DataFrame, n: int = 4):
@@ -38,8 +36,9 @@ def pool_attention(attn: DataFrame, layers) -> DataFrame:
 def decode_tokens(attn: DataFrame, wordpieces: DataFrame) -> DataFrame:
     """(row_id, pos, token): the word piece at each exported position (NULL if unknown)."""
     ids = attn.groupBy("row_id", F.col("key_pos").alias("pos")).agg(F.min("token_id").alias("token_id"))
-    vocab = checked_broadcast(wordpieces, _VOCAB_MAX)
-    return ids.join(vocab, "token_id", "left").select("row_id", F.col("pos").cast("int"), "token")
+    # The vocabulary is a file-backed table: the planner broadcasts it when its
+    # size is under the broadcast threshold and shuffles otherwise.
+    return ids.join(wordpieces, "token_id", "left").select("row_id", F.col("pos").cast("int"), "token")
 
 
 def scored_tokens(attn: DataFrame, wordpieces: DataFrame, layers) -> DataFrame:
@@ -54,8 +53,7 @@ def scored_tokens(attn: DataFrame, wordpieces: DataFrame, layers) -> DataFrame:
         F.min("token_id").alias("token_id"))
     g = g.where(F.size("_s") > 0)
     total = F.aggregate(F.col("_s"), F.lit(0.0), lambda a, s: a + s["weight"])
-    vocab = checked_broadcast(wordpieces, _VOCAB_MAX)
-    return g.join(vocab, "token_id", "left").select(
+    return g.join(wordpieces, "token_id", "left").select(
         "row_id", F.col("pos").cast("int"), (total / F.size("_s")).alias("score"), "token")
 
 

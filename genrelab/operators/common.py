@@ -11,14 +11,19 @@ def round_half_up(c: Column, digits: int) -> Column:
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast df only after counting it: at most max_rows rows.
-
-    Larger inputs are returned unhinted, so the planner falls back to a
-    shuffle join. Use on small derived tables (parameters, offsets, lookups)
-    whose size follows from classes, features or buckets, not from the data.
+    """Broadcast df only after checking its size: at most max_rows rows.
+
+    The table is computed once and its rows (at most max_rows) are taken to
+    the driver, which is what a broadcast does anyway; the broadcast side is
+    then those rows, so the source is not computed a second time. A larger
+    table is returned as it is, so the planner falls back to a shuffle join.
+    Use on small derived tables (parameters, offsets, quotas) whose size
+    follows from classes, features or buckets, not from the data.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return df
 
 
 def unpivot(df: DataFrame, ids, cols, var: str = "feature", val: str = "value") -> DataFrame:

@@ -41,49 +41,54 @@ def power_fit(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     lambda maximises -(n/2) ln var_pop(psi) + (lambda - 1) * sum(sign(x) ln(1 + |x|))
     over [-5, 5]; mean and std are the moments of psi at that lambda. A
     constant (or empty) feature gets lambda 1 and std 1.
+
+    Each pass is one aggregation per (feature, candidate); the first pass
+    also yields each feature's count, sign-log sum and raw spread. The
+    candidate statistics (features x 21 rows) are compared on the driver.
     """
     spark = df.sparkSession
     # Keep the wide feature rows (20 doubles) between passes, not the long form.
     wide = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist()
     long = unpivot(wide, [], features, "feature", "x").where(F.col("x").isNotNull())
-    base = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
-        F.avg("x").alias("mx"),
-        F.stddev_pop("x").alias("sx")).collect()
-    info = {r["feature"]: r for r in base}
 
     best = {f: 0.0 for f in features}
+    info = {}
     step = (HI - LO) / (POINTS - 1)
     results = {}
     for p in range(PASSES):
-        cands = [(f, lam) for f in features if f in info and (info[f]["sx"] or 0) > 0
-                 for lam in (_grid(best[f], step) if p else _grid(0.0, step))]
+        todo = [f for f in features if p == 0 or (info.get(f, {}).get("sx") or 0) > 0]
+        cands = [(f, lam) for f in todo for lam in _grid(best[f] if p else 0.0, step)]
         if not cands:
             break
         cdf = F.broadcast(spark.createDataFrame(cands, "feature string, lam double"))
-        agg = (long.join(cdf, "feature")
-                   .withColumn("_y", psi(F.col("x"), F.col("lam")))
-                   .groupBy("feature", "lam").agg(F.avg("_y").alias("m"), F.var_pop("_y").alias("v")))
-        ll = F.when((F.col("v") > 0) & ~F.isnan("v") & (F.col("v") < float("inf")),
-                    -F.col("_n") / 2 * F.log("v") + (F.col("lam") - 1) * F.col("_s"))
-        nsf = spark.createDataFrame([(f, float(info[f]["n"]), float(info[f]["s"])) for f in info],
-                                    "feature string, _n double, _s double")
-        scored = agg.join(F.broadcast(nsf), "feature").withColumn("ll", ll).where(F.col("ll").isNotNull())
-        top = scored.groupBy("feature").agg(F.max_by(F.struct("lam", "m", "v", "ll"), F.col("ll")).alias("b")).collect()
-        for r in top:
-            results[r["feature"]] = r["b"]
-            best[r["feature"]] = r["b"]["lam"]
+        y = psi(F.col("x"), F.col("lam"))
+        aggs = [F.avg(y).alias("m"), F.var_pop(y).alias("v")]
+        if p == 0:
+            aggs += [F.count(F.lit(1)).alias("n"), F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
+                     F.avg("x").alias("mx"), F.stddev_pop("x").alias("sx")]
+        rows = long.join(cdf, "feature").groupBy("feature", "lam").agg(*aggs).collect()
+        if p == 0:
+            for r in rows:
+                info[r["feature"]] = {"n": r["n"], "s": r["s"], "mx": r["mx"], "sx": r["sx"]}
+        for r in rows:
+            f, v = r["feature"], r["v"]
+            if v is None or not (0 < v < float("inf")) or (info[f]["sx"] or 0) <= 0:
+                continue
+            ll = -info[f]["n"] / 2 * math.log(v) + (r["lam"] - 1) * info[f]["s"]
+            if f not in results or ll > results[f]["ll"] or (ll == results[f]["ll"] and r["lam"] < results[f]["lam"]):
+                results[f] = {"lam": r["lam"], "m": r["m"], "v": v, "ll": ll}
+        for f, b in results.items():
+            best[f] = b["lam"]
         step /= 10.0
     wide.unpersist()
 
     rows = []
     for f in features:
-        if f in results and results[f]["v"] > 0:
+        if f in results:
             b = results[f]
             rows.append((f, float(b["lam"]), float(b["m"]), math.sqrt(b["v"])))
         else:
-            mx = info[f]["mx"] if f in info else None
+            mx = info.get(f, {}).get("mx")
             rows.append((f, 1.0, float(mx) if mx is not None else 0.0, 1.0))
     return spark.createDataFrame(rows, "feature string, lambda double, mean double, std double")
 
