@@ -56,17 +56,21 @@ def upweight_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_feedback_corrections(spark: SparkSession, tables_dir: str, out_dir: str = None) -> DataFrame:
-    """Fold wrong-genre verdicts into the prepared films and write the result.
+    """Fold wrong-genre verdicts into the prepared films and write the corrected label table.
 
-    Entries naming an unknown genre are written to a quarantine table with a
-    reason; a missing log means no corrections.
+    The table holds (row_id, copy_no, main_genre, label): copies refer to
+    their film by row_id instead of repeating its features, so a film with
+    many corrections costs a few bytes per copy; training joins features
+    only to the rows it samples. Entries naming an unknown genre are written
+    to a quarantine table with a reason; a missing log means no corrections.
     """
     out = out_dir or scoped_dir(spark, "corrected", tables_dir)
     counted, quarantined = _counted(spark, tables_dir)
     quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    table = fb.upweight_union(inputs.prepared(spark, tables_dir), counted)
-    table.write.mode("overwrite").parquet(f"{out}/films")
-    return spark.read.parquet(f"{out}/films").select("row_id", "copy_no", "main_genre", "label")
+    table = fb.upweight_union(inputs.prepared(spark, tables_dir), counted,
+                              cols=["row_id", "copy_no", "main_genre", "label"])
+    table.write.mode("overwrite").parquet(f"{out}/labels")
+    return spark.read.parquet(f"{out}/labels")
 
 
 def feedback_log_append(spark: SparkSession, tables_dir: str, log_dir: str = None) -> DataFrame:

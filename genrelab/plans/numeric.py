@@ -8,6 +8,7 @@ from .. import preset
 from ..operators import bayes, power
 from ..operators import feedback as fb
 from ..operators import profile as prof
+from ..operators.common import checked_broadcast
 from ..operators import sampling as samp
 from ..operators.search import grid_search
 from ..session import scoped_dir, work_dir
@@ -91,21 +92,38 @@ def gnb_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_search(train_z)
 
 
-def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP, train_copies: DataFrame = None):
+LABEL_COLUMNS = ["row_id", "copy_no", "main_genre", "label"]
+
+
+def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP, train_copies: DataFrame = None,
+                         labels: DataFrame = None):
     """Balanced, split sample with features transformed by a fit on its training rows.
 
-    train_copies, when given, are correction copies (prepared columns) added
-    to the training split for films that landed in it.
+    labels, when given, is a corrected label table (row_id, copy_no,
+    main_genre, label) to sample from instead of the prepared films;
+    train_copies are correction copies (same columns) added to the training
+    split for films that landed in it. Either way sampling runs on the light
+    label rows and film features are joined only to the chosen rows.
     Returns (sample with z features and split, training rows with fold).
     The sample is checkpointed: later passes read it instead of re-ranking.
     """
     work_dir(spark)
     prepared = prepared.persist()
-    sample = samp.stratified_split(samp.balanced_sample(prepared, cap=cap))
-    if train_copies is not None:
-        in_train = sample.where(F.col("split") == "train").select("row_id").distinct()
-        extra = train_copies.join(in_train, "row_id", "left_semi").withColumn("split", F.lit("train"))
-        sample = sample.unionByName(extra.select(*sample.columns))
+    if labels is None and train_copies is None:
+        sample = samp.stratified_split(samp.balanced_sample(prepared, cap=cap))
+    else:
+        base = labels if labels is not None else prepared.select(*LABEL_COLUMNS)
+        sample = samp.stratified_split(samp.balanced_sample(base, cap=cap)).select(*LABEL_COLUMNS, "split")
+        if train_copies is not None:
+            in_train = sample.where(F.col("split") == "train").select("row_id").distinct()
+            extra = (train_copies.select(*LABEL_COLUMNS).join(in_train, "row_id", "left_semi")
+                     .withColumn("split", F.lit("train")))
+            sample = sample.unionByName(extra)
+        sample = sample.checkpoint()
+        # A capped sample is small and is broadcast; an uncapped one is
+        # shuffle-joined (adaptive execution splits a film with many copies).
+        feats = prepared.drop("copy_no", "main_genre", "label")
+        sample = checked_broadcast(sample, 1_000_000).join(feats, "row_id")
     sample = sample.checkpoint()
     train = sample.where(F.col("split") == "train")
     params = power.params_dict(power.power_fit(train))
@@ -115,8 +133,8 @@ def _split_and_transform(spark, prepared: DataFrame, cap=preset.CLASS_CAP, train
 
 
 def _train(spark: SparkSession, prepared: DataFrame, model_dir: str, store_dir: str, model_name: str = "gnb",
-           train_copies: DataFrame = None, cap=preset.CLASS_CAP):
-    zs, train_z = _split_and_transform(spark, prepared, cap=cap, train_copies=train_copies)
+           train_copies: DataFrame = None, cap=preset.CLASS_CAP, labels: DataFrame = None):
+    zs, train_z = _split_and_transform(spark, prepared, cap=cap, train_copies=train_copies, labels=labels)
     best = grid_search(train_z).where(F.col("rank") == 1).first()
     vs = float(best["var_smoothing"])
     params = bayes.gnb_fit(train_z, var_smoothing=vs)
@@ -155,14 +173,14 @@ def retrain_with_feedback(spark: SparkSession, tables_dir: str, train_only: bool
     log = feedback_log.read_feedback(spark, table_path(tables_dir, "feedback"))
     counted, _ = fb.counted_corrections(fb.wrong_feedback(log))
     prepared = inputs.prepared(spark, tables_dir)
+    light = fb.upweight_union(prepared, counted, cols=LABEL_COLUMNS)
     if train_only:
-        copies = fb.upweight_union(prepared, counted).where(F.col("copy_no") > 0)
-        copies.write.mode("overwrite").parquet(f"{base}/copies")
+        light.where(F.col("copy_no") > 0).write.mode("overwrite").parquet(f"{base}/copies")
         return _train(spark, prepared, f"{base}/model", f"{base}/predictions",
                       train_copies=spark.read.parquet(f"{base}/copies"))
-    corrected = fb.upweight_union(prepared, counted)
-    corrected.write.mode("overwrite").parquet(f"{base}/films")
-    return _train(spark, spark.read.parquet(f"{base}/films"), f"{base}/model", f"{base}/predictions")
+    light.write.mode("overwrite").parquet(f"{base}/labels")
+    return _train(spark, prepared, f"{base}/model", f"{base}/predictions",
+                  labels=spark.read.parquet(f"{base}/labels"))
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
