@@ -52,7 +52,8 @@ def _counted(spark: SparkSession, tables_dir: str):
 
 def upweight_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted, _ = _counted(spark, tables_dir)
-    return fb.upweight_union(inputs.prepared(spark, tables_dir), counted).select("row_id", "copy_no", "main_genre")
+    return fb.upweight_union(inputs.prepared(spark, tables_dir), counted,
+                             cols=["row_id", "copy_no", "main_genre"])
 
 
 def apply_feedback_corrections(spark: SparkSession, tables_dir: str, out_dir: str = None) -> DataFrame:
