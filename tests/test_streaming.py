@@ -42,3 +42,21 @@ def test_daily_agreement(spark):
     res = {r["model"]: r for r in sf.daily_agreement(_batch(spark, rows)).collect()}
     assert res["nb"]["n"] == 2 and res["nb"]["agree"] == 1 and res["nb"]["day"] == dt.date(2025, 5, 2)
     assert res["bert"]["agree"] == 0 and res["bert"]["rate"] == 0.0
+
+
+def test_windowed_agreement_keeps_days_whole(spark, scratch):
+    # Made-up verdicts for the test, spread over three days in two files.
+    t = dt.datetime(2025, 6, 1, 10, 0)
+    first = [(t, "X", "Drama", "Comedy", "Drama", "True", ""), (t + dt.timedelta(days=1), "X", "Drama", "Drama", "Drama", "True", "")]
+    second = [(t, "Y", "Comedy", "Comedy", "Drama", "False", "Comedy"),
+              (t + dt.timedelta(days=2), "Y", "Horror", "Comedy", "Horror", "True", "")]
+    log = f"{scratch}/log"
+    _batch(spark, first).coalesce(1).write.parquet(f"{log}/part1")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    sf.run_days_to_table(sf.daily_agreement(sf.read_stream(spark, log), watermark="41 days"), out, ck)
+    _batch(spark, second).coalesce(1).write.parquet(f"{log}/part2")
+    sf.run_days_to_table(sf.daily_agreement(sf.read_stream(spark, log), watermark="41 days"), out, ck)
+    got = sorted((r["model"], str(r["day"]), r["n"], r["agree"]) for r in spark.read.parquet(out).collect())
+    want = sorted((r["model"], str(r["day"]), r["n"], r["agree"])
+                  for r in sf.daily_agreement(_batch(spark, first + second)).collect())
+    assert got == want
