@@ -90,3 +90,23 @@ def test_corr_matrix_symmetric_and_constant_null(spark):
     assert len(cm) == 9 and cm[("a", "b")] == cm[("b", "a")] and cm[("a", "c")] is None and cm[("a", "a")] == 1.0
     x = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     assert math.isclose(cm[("a", "b")], float(np.corrcoef(*x)[0, 1]), rel_tol=1e-9)
+
+
+def test_hot_title_expands_in_chunks(spark, monkeypatch):
+    import genrelab.operators.expand as ex
+    monkeypatch.setattr(ex, "CHUNK", 7)  # small chunks so one hot title spans many of them
+    prepared = spark.createDataFrame([(1, 0, "Hot", "Drama", 2), (2, 0, "Cold", "Comedy", 1)],
+                                     "row_id long, copy_no int, movie_title string, main_genre string, label int")
+    # Made-up verdicts for the test: one title draws almost all of them.
+    rows = [("Hot", "False", "Horror")] * 40 + [("Hot", "false", "Comedy")] * 3 + [("Cold", "FALSE", "Drama")]
+    log = spark.createDataFrame(rows, "movie_title string, correct string, correct_genre string")
+    counted, _ = feedback.counted_corrections(feedback.wrong_feedback(log))
+    out = feedback.upweight_union(prepared, counted).collect()
+    hot = sorted(r["copy_no"] for r in out if r["row_id"] == 1 and r["copy_no"] > 0)
+    assert hot == list(range(1, 5 * 43 + 1))
+    genres = {}
+    for r in out:
+        if r["copy_no"] > 0:
+            genres[(r["row_id"], r["main_genre"])] = genres.get((r["row_id"], r["main_genre"]), 0) + 1
+    assert genres == {(1, "Horror"): 200, (1, "Comedy"): 15, (2, "Drama"): 5}
+    assert feedback.match_corrections(prepared, feedback.wrong_feedback(log)).count() == 44
