@@ -7,12 +7,13 @@ counts give each bucket's rank offset, and rows are ranked only within their
 (class, bucket). Results do not depend on partitioning.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions.hashing import row_hash
-from .common import checked_broadcast
 
 KEY = ("row_id", "copy_no")
 BUCKET_BITS = 14
@@ -35,20 +36,37 @@ def _offsets(hashed: DataFrame, group: str) -> DataFrame:
     ).fillna(0, subset=["_off"])
 
 
-def exact_rank(df: DataFrame, group: str, seed: int, purpose: str, keys=KEY, limit=None) -> DataFrame:
-    """Adds _rank (1-based) of each row within its group by the seeded hash.
+def _ranked(df: DataFrame, group: str, seed: int, purpose: str, keys=KEY, limit=None):
+    """(rows with _rank and _n, {group value: group size}).
 
-    With limit, rows whose bucket starts at or after that rank are dropped
-    before any ranking, so only the buckets that matter are sorted.
-    Adds _n, the group's row count.
+    The offsets table (groups x buckets) is taken once as rows; it is both
+    the broadcast side of the join and the source of the group sizes.
     """
     hashed = _with_hash(df, seed, purpose, keys)
-    offsets = checked_broadcast(_offsets(hashed, group), _MAX_OFFSET_ROWS)
+    offsets = _offsets(hashed, group)
+    rows = offsets.limit(_MAX_OFFSET_ROWS + 1).collect()
+    if len(rows) <= _MAX_OFFSET_ROWS:
+        sizes = {r[group]: r["_n"] for r in rows}
+        offsets = F.broadcast(df.sparkSession.createDataFrame(rows, offsets.schema))
+    else:  # too many (group, bucket) cells to broadcast: shuffle-join them
+        offsets = offsets.checkpoint()
+        sizes = {r[group]: r["_n"] for r in offsets.select(group, "_n").distinct().collect()}
     joined = hashed.join(offsets, [group, "_b"])
     if limit is not None:
         joined = joined.where(F.col("_off") < limit)
     w = Window.partitionBy(group, "_b").orderBy("_h", *keys)
-    return joined.withColumn("_rank", (F.col("_off") + F.row_number().over(w)).cast("long")).drop("_nb", "_off")
+    ranked = joined.withColumn("_rank", (F.col("_off") + F.row_number().over(w)).cast("long")).drop("_nb", "_off")
+    return ranked, sizes
+
+
+def exact_rank(df: DataFrame, group: str, seed: int, purpose: str, keys=KEY, limit=None) -> DataFrame:
+    """Adds _rank (1-based) of each row within its group by the seeded hash.
+
+    With limit, rows whose bucket starts at or after that rank are dropped
+    before any ranking, so only the buckets that matter are sorted.
+    Adds _n, the group's row count.
+    """
+    return _ranked(df, group, seed, purpose, keys, limit)[0]
 
 
 def balanced_sample(df: DataFrame, label: str = "main_genre", cap=preset.CLASS_CAP, seed: int = preset.SEED) -> DataFrame:
@@ -62,30 +80,34 @@ def balanced_sample(df: DataFrame, label: str = "main_genre", cap=preset.CLASS_C
     return ranked.where(F.col("_rank") <= cap).drop("_h", "_b", "_rank", "_n")
 
 
-def split_quotas(class_counts: DataFrame, label: str, test_share: float) -> DataFrame:
+def split_quotas(sizes: dict, test_share: float) -> dict:
     """Per class train quota: floor(n_c * n_train / n) plus largest-remainder leftovers.
 
-    n_test = ceil(test_share * n). Works on the small (class, n_c) table.
+    n_test = ceil(test_share * n); leftover places go one each to the classes
+    with the largest remainders, ties to the earlier class name. Works on the
+    class sizes (one number per class).
     """
-    allw = Window.partitionBy()
-    c = class_counts.withColumn("_tot", F.sum("_nc").over(allw))
-    c = c.withColumn("_ntrain", F.col("_tot") - F.ceil(F.col("_tot") * F.lit(test_share)))
-    exact = F.col("_nc") * F.col("_ntrain")
-    c = c.withColumn("_base", F.floor(exact / F.col("_tot"))).withColumn("_rem", exact - F.col("_base") * F.col("_tot"))
-    c = c.withColumn("_left", F.col("_ntrain") - F.sum("_base").over(allw))
-    c = c.withColumn("_order", F.row_number().over(Window.orderBy(F.desc("_rem"), F.col(label))))
-    return c.select(label, (F.col("_base") + F.when(F.col("_order") <= F.col("_left"), 1).otherwise(0)).alias("_quota"))
+    n = sum(sizes.values())
+    if n == 0:
+        return {}
+    n_train = n - math.ceil(round(test_share * n, 9))
+    base = {c: (k * n_train) // n for c, k in sizes.items()}
+    rem = {c: k * n_train - base[c] * n for c, k in sizes.items()}
+    left = n_train - sum(base.values())
+    for c in sorted(sizes, key=lambda c: (-rem[c], c))[:left]:
+        base[c] += 1
+    return base
 
 
 def stratified_split(df: DataFrame, label: str = "main_genre", test_share: float = preset.TEST_SHARE,
                      seed: int = preset.SEED) -> DataFrame:
     """Adds split 'train' / 'test' with exact per-class quotas."""
-    ranked = exact_rank(df, label, seed, "split")
-    counts = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    quotas = checked_broadcast(split_quotas(counts, label, test_share), _MAX_OFFSET_ROWS)
-    out = ranked.join(quotas, label).withColumn(
-        "split", F.when(F.col("_rank") <= F.col("_quota"), F.lit("train")).otherwise(F.lit("test")))
-    return out.drop("_h", "_b", "_rank", "_n", "_quota")
+    ranked, sizes = _ranked(df, label, seed, "split")
+    quotas = split_quotas(sizes, test_share)
+    lookup = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(int(q)))]) if quotas else None
+    quota = F.try_element_at(lookup, F.col(label)) if lookup is not None else F.lit(0)
+    out = ranked.withColumn("split", F.when(F.col("_rank") <= quota, F.lit("train")).otherwise(F.lit("test")))
+    return out.drop("_h", "_b", "_rank", "_n")
 
 
 def stratified_folds(df: DataFrame, label: str = "main_genre", k: int = preset.FOLDS,
