@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions.hashing import row_hash
+from ..session import work_dir
 
 KEY = ("row_id", "copy_no")
 BUCKET_BITS = 14
@@ -49,6 +50,7 @@ def _ranked(df: DataFrame, group: str, seed: int, purpose: str, keys=KEY, limit=
         sizes = {r[group]: r["_n"] for r in rows}
         offsets = F.broadcast(df.sparkSession.createDataFrame(rows, offsets.schema))
     else:  # too many (group, bucket) cells to broadcast: shuffle-join them
+        work_dir(df.sparkSession)
         offsets = offsets.checkpoint()
         sizes = {r[group]: r["_n"] for r in offsets.select(group, "_n").distinct().collect()}
     joined = hashed.join(offsets, [group, "_b"])
