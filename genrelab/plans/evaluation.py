@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import preset
 from ..operators import evaluate as ev
 from ..session import scoped_dir
 from ..sources import store
@@ -53,6 +54,25 @@ def top_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.top_class(pred)
 
 
+def confusion_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of each stored model by the film's release decade.
+
+    Shows whether errors drift with film age. Each stored prediction joins
+    its film by key (a film has a handful of prediction rows, so the join has
+    no hot key); every (model, decade) present gets all sixteen cells.
+    """
+    pred = ev.scored(inputs.model_outputs(spark, tables_dir))
+    years = inputs.films(spark, tables_dir).select(
+        "row_id", (F.floor(F.col("title_year") / 10) * 10).cast("int").alias("decade"))
+    joined = pred.join(years, "row_id").where(F.col("decade").isNotNull())
+    counts = joined.groupBy("model", "decade", "truth", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    grid = joined.select("model", "decade").distinct()
+    for c in ("truth", "prediction"):
+        grid = grid.withColumn(c, F.explode(F.array(*[F.lit(x) for x in preset.CLASSES])))
+    return (grid.join(counts, ["model", "decade", "truth", "prediction"], "left")
+                .select("model", "decade", "truth", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+
+
 def evaluate_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class report and accuracy for every stored model.
 
@@ -140,6 +160,16 @@ RANK_CLASSES_SQL = f"""WITH {_DEDUP}, e AS (
 SELECT model, row_id, copy_no, CAST(row_number() OVER (PARTITION BY model, row_id, copy_no ORDER BY v DESC, idx) AS INTEGER) AS rank,
   ['Action/Adventure', 'Comedy', 'Drama', 'Horror'][idx + 1] AS class, v * 100 AS pct FROM e"""
 
+CONFUSION_BY_DECADE_SQL = f"""WITH {_DEDUP},
+j AS (SELECT o.model, o.truth, o.prediction, CAST(floor(CASE WHEN isnan(f.title_year) THEN NULL ELSE f.title_year END / 10) * 10 AS INTEGER) AS decade
+      FROM ok o JOIN films f ON f.row_id = o.row_id),
+jj AS (SELECT * FROM j WHERE decade IS NOT NULL),
+cls AS (SELECT unnest(['Action/Adventure', 'Comedy', 'Drama', 'Horror']) AS c),
+g AS (SELECT m.model, m.decade, t.c AS truth, p.c AS prediction FROM (SELECT DISTINCT model, decade FROM jj) m, cls t, cls p)
+SELECT g.model, g.decade, g.truth, g.prediction, count(jj.model) AS n FROM g
+LEFT JOIN jj ON jj.model = g.model AND jj.decade = g.decade AND jj.truth = g.truth AND jj.prediction = g.prediction
+GROUP BY ALL"""
+
 TOP_CLASS_SQL = f"WITH {_DEDUP} SELECT model, row_id, copy_no, prediction, confidence FROM sc WHERE probs IS NOT NULL"
 
 PREDICTIONS_STORE_SQL = (f"WITH {_DEDUP} SELECT model, row_id, copy_no, truth, "
