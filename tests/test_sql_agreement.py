@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from genrelab.plans import attention, evaluation, feedback, films, profile, streams
+from genrelab.plans import attention, evaluation, feedback, films, profile, streams, text
 
 CASES = {
     "engineer_features": (films.engineer_features, films.ENGINEER_FEATURES_SQL),
@@ -25,6 +25,11 @@ CASES = {
     "feedback_stream_accuracy": (streams.feedback_stream_accuracy, streams.FEEDBACK_STREAM_ACCURACY_SQL),
     "explain_text_words": (attention.explain_text_words, attention.EXPLAIN_TEXT_WORDS_SQL),
     "top_tokens": (attention.top_tokens, attention.TOP_TOKENS_SQL),
+    "confusion_by_decade": (evaluation.confusion_by_decade, evaluation.CONFUSION_BY_DECADE_SQL),
+    "title_rejections": (feedback.title_rejections, feedback.TITLE_REJECTIONS_SQL),
+    "verdict_confusion": (feedback.verdict_confusion, feedback.VERDICT_CONFUSION_SQL),
+    "build_vocabulary": (text.build_vocabulary, text.BUILD_VOCABULARY_SQL),
+    "encode_text": (text.encode_text, text.ENCODE_TEXT_SQL),
 }
 TABLES = ["films", "feedback", "model_outputs", "attention_maps", "wordpieces", "feature_labels"]
 
