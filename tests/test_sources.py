@@ -37,6 +37,7 @@ def test_prediction_store_replaces_one_model(spark, scratch):
     from genrelab.sources import store
     path = f"{scratch}/store"
     assert store.read_predictions(spark, path).count() == 0
+    # Made-up predictions for the test.
     both = spark.createDataFrame([("gnb", 1, 0, "Drama", "Drama", 0.9), ("bert", 1, 0, "Drama", "Comedy", 0.6)],
                                  store.PREDICTION_SCHEMA)
     store.write_predictions(both, path)
