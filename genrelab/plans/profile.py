@@ -205,6 +205,17 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.split_summary(samp.stratified_split(samp.balanced_sample(p)))
 
 
+SPLIT_SUMMARY_SQL = (PREPARED_CTES + """,
+c AS (SELECT main_genre AS class, least(count(*), 600) AS nc FROM prepared GROUP BY 1),
+t AS (SELECT *, sum(nc) OVER () AS n FROM c),
+q AS (SELECT *, n - CAST(ceil(round(0.3 * n, 9)) AS BIGINT) AS ntrain FROM t),
+b AS (SELECT *, (nc * ntrain) // n AS base, nc * ntrain - ((nc * ntrain) // n) * n AS rem FROM q),
+l AS (SELECT *, ntrain - sum(base) OVER () AS left_, row_number() OVER (ORDER BY rem DESC, class) AS o FROM b),
+s AS (SELECT class, CAST(nc AS BIGINT) AS total, CAST(base + CASE WHEN o <= left_ THEN 1 ELSE 0 END AS BIGINT) AS train FROM l)
+SELECT class, total, train, total - train AS test, floor(train * 100.0 / total * 10 + 0.5) / 10 AS pct_train
+FROM s WHERE train > 0 AND total - train > 0""")
+
+
 def class_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = inputs.prepared(spark, tables_dir)
     train = samp.stratified_split(samp.balanced_sample(p)).where(F.col("split") == "train")

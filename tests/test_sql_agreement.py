@@ -30,6 +30,7 @@ CASES = {
     "verdict_confusion": (feedback.verdict_confusion, feedback.VERDICT_CONFUSION_SQL),
     "build_vocabulary": (text.build_vocabulary, text.BUILD_VOCABULARY_SQL),
     "encode_text": (text.encode_text, text.ENCODE_TEXT_SQL),
+    "split_summary": (profile.split_summary, profile.SPLIT_SUMMARY_SQL),
 }
 TABLES = ["films", "feedback", "model_outputs", "attention_maps", "wordpieces", "feature_labels"]
 
