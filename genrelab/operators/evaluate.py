@@ -86,7 +86,7 @@ def compare_models(report: DataFrame, a: str = "gnb", b: str = "bert", classes=p
     wide = report.where(F.col("model").isin(a, b)).groupBy("class").pivot("model", [a, b]).agg(F.first("f1"))
     spark = report.sparkSession
     cls = spark.createDataFrame([(c,) for c in classes], "class string")
-    out = F.broadcast(cls).join(wide, "class", "left")
+    out = cls.join(wide, "class", "left")
     fa, fb = F.coalesce(F.col(a), F.lit(0.0)), F.coalesce(F.col(b), F.lit(0.0))
     return out.select("class", fa.alias(f"f1_{a}"), fb.alias(f"f1_{b}"),
                       F.when(fa >= fb, F.lit(a)).otherwise(F.lit(b)).alias("best"))

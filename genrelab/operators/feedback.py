@@ -132,5 +132,5 @@ def verdict_confusion(feedback: DataFrame, classes=preset.CLASSES) -> DataFrame:
     spark = feedback.sparkSession
     grid = spark.createDataFrame([(m, a, b) for m in ("nb", "bert") for a in classes for b in classes],
                                  "model string, shown string, final string")
-    return (F.broadcast(grid).join(counts, ["model", "shown", "final"], "left")
+    return (grid.join(counts, ["model", "shown", "final"], "left")
              .select("model", "shown", "final", F.coalesce("n", F.lit(0)).cast("long").alias("n")))

@@ -44,7 +44,7 @@ def class_profile_wide(means: DataFrame, features=preset.FEATURES, classes=prese
     names = {c: c.lower().replace("/", "_").replace(" ", "_") for c in classes}
     wide = means.groupBy("feature").pivot("class", list(classes)).agg(F.first("mean"))
     feats = means.sparkSession.createDataFrame([(f, i + 1) for i, f in enumerate(features)], "feature string, position int")
-    out = F.broadcast(feats).join(wide, "feature", "left")
+    out = feats.join(wide, "feature", "left")
     return out.select("feature", "position", *[F.col(f"`{c}`").cast("double").alias(names[c]) for c in classes])
 
 
@@ -223,7 +223,7 @@ def corr_matrix(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     # Every pair, present or not (a pair with no complete row has r NULL).
     spark = df.sparkSession
     grid = spark.createDataFrame(pairs, "i int, j int")
-    full = F.broadcast(grid).join(mom, ["i", "j"], "left")
+    full = grid.join(mom, ["i", "j"], "left")
     both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
     out = full.select(F.explode(F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both)).alias("p"), "r")
