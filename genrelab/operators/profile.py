@@ -153,6 +153,7 @@ def global_rank(df: DataFrame, order_col: str) -> DataFrame:
     ranged = ranged.withColumn("_p", F.shiftright("_id", 33)).withColumn(
         "_i", (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per partition: the running sum over this table is bounded by the partition count.
     offs = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(
         Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     offs = checked_broadcast(offs.select("_p", "_off"), 1_000_000)
