@@ -48,3 +48,12 @@ def test_fixed_sample(spark):
     assert s.count() == 800 and s.select("row_id").distinct().count() == 800
     small = sampling.fixed_sample(_rows(spark, {"A": 5}), n=800)
     assert small.count() == 5
+
+
+def test_split_quotas_exact_arithmetic():
+    assert sampling.split_quotas({"A": 600, "B": 600, "C": 600, "D": 529}, 0.3) == {"A": 420, "B": 420, "C": 420, "D": 370}
+    q = sampling.split_quotas({"A": 5, "B": 5}, 0.3)  # 0.3 x 10 is 3 test rows, not 4
+    assert sum(q.values()) == 7
+    q = sampling.split_quotas({"B": 1, "A": 1, "C": 1}, 0.3)  # one test place; ties go to earlier names
+    assert q == {"A": 1, "B": 1, "C": 0}
+    assert sampling.split_quotas({}, 0.3) == {}
