@@ -224,7 +224,7 @@ def corr_matrix(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     # Every pair, present or not (a pair with no complete row has r NULL).
     spark = df.sparkSession
     grid = spark.createDataFrame(pairs, "i int, j int")
-    full = grid.join(mom, ["i", "j"], "left")
+    full = grid.join(checked_broadcast(mom, len(pairs)), ["i", "j"], "left")  # one row per pair at most
     both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
     out = full.select(F.explode(F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both)).alias("p"), "r")
