@@ -9,24 +9,31 @@ from ..streaming import feedback as sf
 from .sql_common import norm_title, strip
 
 
-def _run(spark: SparkSession, tables_dir: str, kind: str, build) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, kind: str, partial, merge) -> DataFrame:
+    """Fold new log files into per-batch partials, then merge all partials."""
     base = scoped_dir(spark, kind, tables_dir)
-    out = f"{base}/result"
-    sf.run_to_table(build(sf.read_stream(spark, table_path(tables_dir, "feedback"))), out, f"{base}/checkpoint", None)
+    out = f"{base}/partials"
+    sf.run_partials(sf.read_stream(spark, table_path(tables_dir, "feedback")), partial, out,
+                    f"{base}/partials_checkpoint")
     if not path_exists(spark, out):
-        return build(spark.createDataFrame([], FEEDBACK_SCHEMA))
-    return spark.read.parquet(out)
+        return merge(partial(spark.createDataFrame([], FEEDBACK_SCHEMA)))
+    return merge(spark.read.parquet(out).drop("batch_id"))
 
 
 def feedback_stream_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wrong-genre verdicts per title and named genre, kept current from the log stream."""
-    return _run(spark, tables_dir, "stream_tally", sf.wrong_tally).select(
+    """Wrong-genre verdicts per title and named genre, kept current from the log stream.
+
+    Each micro-batch writes its own partial tally; the result merges them, so
+    the stream holds no state however many titles there are.
+    """
+    return _run(spark, tables_dir, "stream_tally", sf.wrong_tally, sf.merge_tally).select(
         "movie_title", "correct_genre", "n_wrong", "first_logged", "last_logged")
 
 
 def feedback_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily agreement of each model with the user's final genre, from the log stream."""
-    return _run(spark, tables_dir, "stream_accuracy", sf.daily_agreement).select("model", "day", "n", "agree", "rate")
+    return _run(spark, tables_dir, "stream_accuracy", sf.daily_agreement, sf.merge_agreement).select(
+        "model", "day", "n", "agree", "rate")
 
 
 FEEDBACK_STREAM_TALLY_SQL = f"""

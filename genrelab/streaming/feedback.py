@@ -1,12 +1,13 @@
 """Running tallies of the verdict log, read as a file stream.
 
-The log folder is read with readStream; each trigger folds new files into
-the aggregation state kept under the checkpoint location, so a restarted
-query resumes where it stopped without losing or double-counting rows.
-Results are complete-mode aggregates written by foreachBatch as a whole
-table (an idempotent overwrite per batch), never collected to the driver.
-Late rows count like any other: there is no watermark, because the reports
-are over the whole log.
+The log folder is read with readStream and the checkpoint location records
+which files each micro-batch took, so a restarted query resumes where it
+stopped without losing or double-counting rows. The reports run as
+stateless streams: every micro-batch writes its own pre-aggregated partial
+(a replayed batch rewrites the same folder), and the report merges the
+partials, which are sums, minima and maxima. Late rows count like any other,
+and no state grows with the number of titles. A stateful complete-mode
+runner and a watermarked per-day variant are also provided.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,35 @@ def run_days_to_table(agg: DataFrame, out_path: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def run_partials(stream: DataFrame, partial, out_path: str, checkpoint: str) -> None:
+    """Stateless streaming: each micro-batch's partial aggregate lands in its own folder.
+
+    partial(batch) aggregates one micro-batch (mergeable sums, minima and
+    maxima). A replayed batch rewrites its own folder, so nothing is lost or
+    counted twice; the stream keeps no state and each trigger writes only
+    the partials of its new rows. merge_* functions combine the partials.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def merge_tally(partials: DataFrame) -> DataFrame:
+    """Combine per-batch wrong-verdict tallies into the whole-log tally."""
+    return partials.groupBy("movie_title", "correct_genre").agg(
+        F.sum("n_wrong").alias("n_wrong"), F.min("first_logged").alias("first_logged"),
+        F.max("last_logged").alias("last_logged"))
+
+
+def merge_agreement(partials: DataFrame) -> DataFrame:
+    """Combine per-batch daily agreement counts into the whole-log counts."""
+    agg = partials.groupBy("model", "day").agg(F.sum("n").alias("n"), F.sum("agree").alias("agree"))
+    return agg.withColumn("rate", F.col("agree") / F.col("n"))
+
+
 def run_to_table(agg: DataFrame, out_path: str, checkpoint: str, name: str) -> None:
     """Process everything available now, keeping the result table current.
 

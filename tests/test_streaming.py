@@ -60,3 +60,21 @@ def test_windowed_agreement_keeps_days_whole(spark, scratch):
     want = sorted((r["model"], str(r["day"]), r["n"], r["agree"])
                   for r in sf.daily_agreement(_batch(spark, first + second)).collect())
     assert got == want
+
+
+def test_partials_resume_and_merge(spark, scratch):
+    # Made-up verdicts for the test; the second file holds a late repeat.
+    t0 = dt.datetime(2025, 3, 1, 12, 0)
+    first = [(t0, "Film A", "Drama", "Comedy", "Drama", "False", "Comedy"),
+             (t0, "Film B", "Horror", "Horror", "Horror", "True", "Horror")]
+    second = [(t0 - dt.timedelta(days=9), "Film A", "Drama", "Comedy", "Drama", "false", " Comedy")]
+    log = f"{scratch}/log"
+    _batch(spark, first).coalesce(1).write.parquet(f"{log}/part1")
+    out, ck = f"{scratch}/partials", f"{scratch}/ck"
+    sf.run_partials(sf.read_stream(spark, log), sf.wrong_tally, out, ck)
+    _batch(spark, second).coalesce(1).write.parquet(f"{log}/part2")
+    sf.run_partials(sf.read_stream(spark, log), sf.wrong_tally, out, ck)
+    sf.run_partials(sf.read_stream(spark, log), sf.wrong_tally, out, ck)  # nothing new: no change
+    got = {r["movie_title"]: r for r in sf.merge_tally(spark.read.parquet(out).drop("batch_id")).collect()}
+    assert got["Film A"]["n_wrong"] == 2 and got["Film A"]["first_logged"] == t0 - dt.timedelta(days=9)
+    assert set(got) == {"Film A"}
