@@ -59,3 +59,15 @@ def test_text_probabilities_are_laws(spark, data_dir):
     p = text.text_predict_proba(spark, f"{data_dir}/sf0.001")
     s = p.groupBy("row_id", "copy_no").agg(F.sum("prob").alias("s"), F.min("prob").alias("lo")).collect()
     assert all(math.isclose(r["s"], 1.0, abs_tol=1e-9) and r["lo"] >= 0 for r in s)
+
+
+def test_film_explanations_one_row_per_requested_title(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    out = text.explain_film_predictions(spark, base).collect()
+    titles = [r["title"] for r in out]
+    assert len(titles) == len(set(titles)) == feedback.lookup_by_title(spark, base).count()
+    for r in out:
+        assert math.isclose(sum(r["gnb_probs"]), 1.0, abs_tol=1e-9)
+        assert math.isclose(sum(r["text_probs"]), 1.0, abs_tol=1e-9)
+        assert r["gnb_prediction"] in preset.CLASSES and r["text_prediction"] in preset.CLASSES
+        assert len(r["top_features"]) <= 3 and len(r["top_words"]) <= preset.TOP_WORDS
