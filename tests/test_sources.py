@@ -45,3 +45,20 @@ def test_prediction_store_replaces_one_model(spark, scratch):
     store.write_predictions(again, path)
     rows = sorted((r["model"], r["row_id"]) for r in store.read_predictions(spark, path).collect())
     assert rows == [("bert", 1), ("gnb", 2)]
+
+
+def test_films_csv_missing_tokens_and_quotes(spark, scratch):
+    # A made-up two-film export: quoted text with commas and doubled quotes, NA and junk numbers.
+    header = ("row_id,movie_title,genres,plot_keywords,content_rating,budget,gross,title_year,duration,"
+              "num_voted_users,num_critic_for_reviews,num_user_for_reviews,imdb_score,cast_total_facebook_likes,"
+              "director_facebook_likes,movie_facebook_likes,extra")
+    lines = [header,
+             '1,"Big, ""Day""",Drama|Comedy,a|b,R,NA,100,2001,90,5,1,2,7.5,0,0,0,x',
+             '2, Lantern ,Horror,c,PG,abc,NaN,1999,80,5,1,2,6.0,0,0,0,y']
+    path = f"{scratch}/films.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = {r["row_id"]: r for r in tables.read_films_csv(spark, path).collect()}
+    assert rows[1]["movie_title"] == 'Big, "Day"' and rows[1]["budget"] is None and rows[1]["gross"] == 100.0
+    assert rows[2]["movie_title"] == " Lantern " and rows[2]["budget"] is None and rows[2]["gross"] is None
+    assert "extra" not in tables.read_films_csv(spark, path).columns
