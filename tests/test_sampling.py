@@ -57,3 +57,16 @@ def test_split_quotas_exact_arithmetic():
     q = sampling.split_quotas({"B": 1, "A": 1, "C": 1}, 0.3)  # one test place; ties go to earlier names
     assert q == {"A": 1, "B": 1, "C": 0}
     assert sampling.split_quotas({}, 0.3) == {}
+
+
+def test_split_and_folds_ignore_partitioning(spark, data_dir):
+    from genrelab.plans import inputs
+    p = inputs.prepared(spark, f"{data_dir}/sf0.01")
+
+    def run(df):
+        s = sampling.stratified_split(sampling.balanced_sample(df, cap=200))
+        f = sampling.stratified_folds(s.where("split = 'train'"))
+        return (sorted((r["row_id"], r["split"]) for r in s.select("row_id", "split").collect()),
+                sorted((r["row_id"], r["fold"]) for r in f.select("row_id", "fold").collect()))
+
+    assert run(p) == run(p.repartition(5)) == run(p.coalesce(1))
