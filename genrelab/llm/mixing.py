@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import rank_in_group, read_table, stored, words_of
@@ -66,22 +66,26 @@ def _targets(sources: DataFrame, weights: tuple, share: float, most: int) -> Dat
     return sources.withColumn("target", F.least(cap.cast("double"), F.lit(level) * F.col("weight")))
 
 
+def row_hash(seed: int = 0) -> Column:
+    """Orders documents at random, the same way each time, and tells apart rows that share a doc_id."""
+    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+
+
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = TOTAL_SHARE, most_copies: int = MOST_COPIES,
                 seed: int = 0) -> DataFrame:
     """(doc_id, row_hash, size, source_size, target, copies) for each row of docs.
 
-    size is the number of words. Sources in order, NULL last, take the
+    size is the number of words and row_hash the function of that name. Sources in order, NULL last, take the
     weights in turn and share `share` times the size of all documents; no
     source is taken more than most_copies times. Each source is taken whole
     as often as its target holds it, and the rest of the target is filled by
     documents chosen at random by the seed, so many of each length that
-    their sizes sum to it. copies says how often the mix takes the row, and
-    row_hash tells apart rows that share a doc_id. Equal rows are chosen
+    their sizes sum to it. copies says how often the mix takes the row. Equal rows are chosen
     between at random. NULL and empty texts have size 0 and are taken as
     often as their source is taken whole. An empty table gives no rows.
     """
     sized = stored(docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"),
-                               F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("row_hash")))
+                               row_hash(seed).alias("row_hash")))
     by_length = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     sources = _targets(by_length.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
                        weights, share, most_copies)
