@@ -29,14 +29,13 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def ascii_lower(text: Column) -> Column:
-    """A-Z in lower case, all other characters as they are."""
-    return F.translate(text, UPPER, LOWER)
+    """A-Z in lower case, all other characters as they are. lower() is far faster, and the same for ASCII."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space; none for NULL."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), SPACE, " " * len(SPACE))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]"), "")
 
 
 def let(value: Column, body) -> Column:

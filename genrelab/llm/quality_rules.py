@@ -24,32 +24,31 @@ def _repeated_words(words: Column) -> Column:
                          | F.coalesce(w["hash"] == F.get(windows, i + 1)["hash"], F.lit(False)))
         return let(F.sort_array(F.transform(twice, lambda w: w["place"])), covered)
 
-    def from_hashes(hashes: Column) -> Column:
-        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(placed, repeated))
+    def from_windows(windows: Column) -> Column:  # few texts repeat any, and only those are sorted
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(placed, repeated))
 
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
-    return F.when(F.size(words) < WINDOW_WORDS, 0).otherwise(let(hashes, from_hashes))
+    def from_hashes(hashes: Column) -> Column:  # the last windows are shorter, each by another length, so they equal none
+        return let(F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW_WORDS)])), from_windows)
 
-
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    return let(F.transform(words, lambda word: F.xxhash64(word)), from_hashes)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """For each row its counts, and the distinct lines with a word: hash of the normalised line, and words in it."""
+    """For each row its counts, and the distinct lines with a word: hash and length of the normalised line."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(_without(line, SPACE)) > 0)
-    spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    normal = F.transform(lines, lambda line: ascii_lower(F.btrim(line, F.lit(SPACE))))
-    hashed = F.array_distinct(F.transform(normal, lambda line: F.struct(F.xxhash64(line).alias("line"), (spaces(line) + 1).alias("words"))))
+    lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACE)) != "")
+    normal = lambda line: F.lower(F.btrim(line, F.lit(SPACE)))
+    in_words = let(words_of(text), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        _repeated_words(words).cast("long").alias("n_repeat_words")))
+    in_lines = let(lines, lambda some: F.struct(
+        (F.size(some) - F.size(F.array_distinct(some))).cast("long").alias("n_dup_lines"),
+        F.array_distinct(F.transform(F.transform(some, normal), lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))).alias("lines")))
     return docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"),
-        let(words_of(text), lambda words: F.struct(F.size(words).cast("long").alias("n_words"), _repeated_words(words).cast("long").alias("n_repeat_words"))).alias("in_words"),
-        F.length(_without(text, SPACE)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(_without(text, "#*$%&|<>"))).cast("long").alias("n_symbols"),
-        let(lines, lambda some: F.size(some) - F.size(F.array_distinct(some))).cast("long").alias("n_dup_lines"),
-        hashed.alias("lines"))
+        "doc_id", "source", F.xxhash64("text").alias("text_hash"), in_words.alias("in_words"), in_lines.alias("in_lines"),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols")).select(
+        "doc_id", "source", "text_hash", "in_words.*", "n_symbols", "in_lines.*")
 
 
 def frequent_lines(lines: DataFrame, sources: DataFrame, most_docs: int, most_share: float) -> DataFrame:
@@ -66,9 +65,9 @@ def judge_quality(docs: DataFrame, most_docs: int = MOST_DOCS, most_share: float
     and more than most_share of them hold it, white space at its ends and
     the case of A-Z aside. Such lines are taken out of every document of the
     host but the first that has them, so nothing is lost altogether. A
-    document is depleted when less than least_left of its words, or fewer
-    than LEAST_WORDS of them, are left; each distinct line counts once.
-    Depleted documents are rejected, as are texts too short or repetitive.
+    document is depleted when less than least_left of its characters are
+    left; each distinct line counts once. Depleted documents are rejected, as
+    are texts too short or repetitive.
 
     NULL and empty texts have no words and are rejected. A NULL source is a
     host of its own. Repeated rows each count, and each get a result. An
@@ -81,16 +80,14 @@ def judge_quality(docs: DataFrame, most_docs: int = MOST_DOCS, most_share: float
     removed = (lines.join(frequent, lines["source"].eqNullSafe(frequent["host"]) & (lines["line"] == frequent["frequent"]))
                .where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).dropDuplicates(["doc_id", "text_hash", "source", "line"])
                .groupBy(F.col("doc_id").alias("from_doc"), F.col("text_hash").alias("from_text"), F.col("source").alias("from_source"))
-               .agg(F.sum("words").alias("removed"), F.count(F.lit(1)).alias("n_removed_lines")))
+               .agg(F.sum("chars").alias("removed"), F.count(F.lit(1)).alias("n_removed_lines")))
     same = counts["doc_id"].eqNullSafe(removed["from_doc"]) & (counts["text_hash"] == removed["from_text"]) & counts["source"].eqNullSafe(removed["from_source"])
-    n_words, n_repeat = F.col("in_words.n_words"), F.col("in_words.n_repeat_words")
-    in_lines = F.aggregate("lines", F.lit(0), lambda total, line: total + line["words"])
-    left = in_lines - F.coalesce("removed", F.lit(0))
-    failed = (n_words < LEAST_WORDS) | (100 * n_repeat > MOST_REPEATED_PERCENT * n_words)
-    depleted = F.col("removed").isNotNull() & ((left < LEAST_WORDS) | (left < least_left * in_lines))
+    in_lines = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    depleted = F.coalesce(in_lines - F.col("removed") < least_left * in_lines, F.lit(False))
     return counts.join(removed, same, "left").select(
-        "doc_id", n_words.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", n_repeat.alias("n_repeat_words"),
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"))
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & ~depleted).alias("kept"), F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"))
 
 
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
