@@ -1,7 +1,9 @@
 """Packing tokenised documents into sequences of fixed length by best-fit decreasing."""
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,7 @@ from .common import rank_in_group, read_table, stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -21,15 +23,14 @@ class WordTokenizer:
 
     The tokenizer drops white space and joins no tokens across it, so the ids
     of a text are those of its words in order. Commas and full stops behind a
-    word are tokens apart from it. When _KNOWN_WORDS are remembered, all are
-    forgotten, which bounds the memory.
+    word are tokens apart from it. Beyond _KNOWN_WORDS, all are forgotten,
+    which bounds the memory.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:
@@ -39,22 +40,25 @@ class WordTokenizer:
         return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > _KNOWN_WORDS:
-            self.words, self.parts = {}, {"": b""}
         split = {w: self._split(w) for w in words}
-        new = list({p for pair in split.values() for p in pair} - self.parts.keys())
+        new = list({part for pair in split.values() for part in pair} - self.words.keys())
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
+            self.words[part] = array("I", found.ids).tobytes()
         for word, (head, tail) in split.items():
-            self.words[word] = self.parts[head] + self.parts[tail]
+            self.words[word] = self.words[head] + self.words[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        needed = set().union(*split)
-        if not needed <= self.words.keys():
-            unknown = needed - self.words.keys()
-            self._learn(unknown if len(self.words) + len(unknown) <= _KNOWN_WORDS else needed)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        if len(self.words) > _KNOWN_WORDS:
+            self.words = {"": b""}
+        split, known = [t.split() for t in texts], self.words
+        self._learn({word for words in split for word in words if word not in known})
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -66,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for frame in frames:
             for i in range(0, len(frame), 500):
                 some = frame.iloc[i:i + 500]
