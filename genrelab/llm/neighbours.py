@@ -56,7 +56,8 @@ class Graph:
             more = np.isfinite(waiting).any(axis=1)
             if not more.all():
                 done = active[~more]
-                best_nodes[done, :nodes.shape[1]], best_distances[done, :nodes.shape[1]] = nodes[~more], distances[~more]
+                best_nodes[done, :nodes.shape[1]] = np.where(np.isfinite(distances[~more]), nodes[~more], n)
+                best_distances[done, :nodes.shape[1]] = distances[~more]
                 active, nodes, distances, opened, waiting = (x[more] for x in (active, nodes, distances, opened, waiting))
                 if not len(active):
                     break
