@@ -134,3 +134,38 @@ def rank_classes(pred: DataFrame, classes=preset.CLASSES) -> DataFrame:
 
 def top_class(pred: DataFrame) -> DataFrame:
     return pred.select(*KEY, "prediction", "confidence")
+
+
+def confidence_calibration(pred: DataFrame, bands: int = 10) -> DataFrame:
+    """(model, band, n, mean_confidence, accuracy) for each band of confidence that has predictions.
+
+    Band b holds b / bands <= confidence < (b + 1) / bands; the last also holds 1.
+    """
+    reached = F.array(*[F.lit(b / bands) for b in range(1, bands)])
+    band = F.size(F.filter(reached, lambda least: F.col("confidence") >= least))
+    return pred.groupBy("model", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("accuracy"))
+
+
+def ensemble_evaluation(pred: DataFrame, a: str = "gnb", b: str = "bert", classes=preset.CLASSES) -> DataFrame:
+    """Per true class: how often both, one or neither of two models is right, and how often their mean is.
+
+    The mean's prediction is the class with the largest average probability;
+    averages within 1e-9 of it tie, and the earlier class wins.
+    """
+    def of(model, col):
+        return F.max(F.when(F.col("model") == model, F.col(col)))
+
+    pairs = pred.where(F.col("model").isin(a, b)).groupBy("row_id", "copy_no").agg(
+        of(a, "truth").alias("class"), (of(a, "prediction") == of(a, "truth")).alias("a"), (of(b, "prediction") == of(a, "truth")).alias("b"),
+        F.zip_with(first_n(of(a, "probs"), len(classes)), first_n(of(b, "probs"), len(classes)), lambda x, y: (x + y) / 2).alias("mean")
+    ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    best = F.array_position(F.transform("mean", lambda p: p > F.array_max("mean") - 1e-9), F.lit(True)) - 1
+    judged = pairs.withColumn("mean_right", class_at(classes, best.cast("int")) == F.col("class"))
+    counts = judged.groupBy("class").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("a") & F.col("b")).alias("both_right"),
+        F.count_if(F.col("a") & ~F.col("b")).alias(f"only_{a}_right"), F.count_if(~F.col("a") & F.col("b")).alias(f"only_{b}_right"),
+        F.count_if(~F.col("a") & ~F.col("b")).alias("both_wrong"), F.count_if("mean_right").alias("ensemble_right"))
+    every = pred.sparkSession.createDataFrame([(c,) for c in classes], "class string")
+    return every.join(counts, "class", "left").fillna(0)

@@ -60,9 +60,8 @@ def matched_counts(prepared: DataFrame, counted: DataFrame, film_cols=("row_id",
     return counted.join(firsts, "movie_title")
 
 
-def match_corrections(prepared: DataFrame, wrong: DataFrame, classes=preset.CLASSES) -> DataFrame:
-    """(row_id, movie_title, old_genre, main_genre): one row per matched entry."""
-    counted, _ = counted_corrections(wrong, classes)
+def match_corrections(prepared: DataFrame, counted: DataFrame) -> DataFrame:
+    """(row_id, movie_title, old_genre, main_genre): one row per matched entry of counted_corrections."""
     m = matched_counts(prepared, counted)
     rows = expand_range(m.withColumn("_s", F.lit(1)), "_s", "n", "_i")
     return rows.select("row_id", "movie_title", "old_genre", "main_genre")
@@ -122,15 +121,18 @@ def title_rejections(feedback: DataFrame) -> DataFrame:
 
 def verdict_confusion(feedback: DataFrame, classes=preset.CLASSES) -> DataFrame:
     """(model, shown, final, n): how each model's shown genre relates to the
-    user's final genre over the verdict log, dense over the classes."""
-    target = final_genre(feedback)
-    recs = F.array(F.struct(F.lit("nb").alias("model"), txt.trimmed(F.col("nb_pred")).alias("shown")),
-                   F.struct(F.lit("bert").alias("model"), txt.trimmed(F.col("bert_pred")).alias("shown")))
-    long = feedback.select(target.alias("final"), F.inline(recs)).where(
-        F.col("final").isin(*classes) & F.col("shown").isin(*classes))
+    user's final genre over the whole verdict log, dense over the classes and
+    'other', which holds every other value and none."""
+    def named(genre: Column) -> Column:
+        return F.when(genre.isin(*classes), genre).otherwise("other")
+
+    classes_and_other = (*classes, "other")
+    recs = F.array(F.struct(F.lit("nb").alias("model"), named(txt.trimmed(F.col("nb_pred"))).alias("shown")),
+                   F.struct(F.lit("bert").alias("model"), named(txt.trimmed(F.col("bert_pred"))).alias("shown")))
+    long = feedback.select(named(final_genre(feedback)).alias("final"), F.inline(recs))
     counts = long.groupBy("model", "shown", "final").agg(F.count(F.lit(1)).alias("n"))
     spark = feedback.sparkSession
-    grid = spark.createDataFrame([(m, a, b) for m in ("nb", "bert") for a in classes for b in classes],
+    grid = spark.createDataFrame([(m, a, b) for m in ("nb", "bert") for a in classes_and_other for b in classes_and_other],
                                  "model string, shown string, final string")
     return (grid.join(counts, ["model", "shown", "final"], "left")
              .select("model", "shown", "final", F.coalesce("n", F.lit(0)).cast("long").alias("n")))

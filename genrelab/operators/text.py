@@ -44,13 +44,17 @@ def vocab_dict(vocab: DataFrame) -> dict:
     return {r["token"]: r["id"] for r in vocab.collect()}
 
 
-def encode(df: DataFrame, vocab: dict, max_len: int = preset.MAX_TOKENS, words: str = "words") -> DataFrame:
-    """Adds input_ids and attention_mask: [CLS] ids of the first max_len-2 words [SEP], padded with 0."""
+def encode(df: DataFrame, vocab: dict, max_len: int | None = preset.MAX_TOKENS, words: str = "words") -> DataFrame:
+    """Adds input_ids and attention_mask: [CLS] ids of the first max_len-2 words [SEP], padded with 0.
+
+    max_len=None keeps every word and adds no padding.
+    """
     keys = [k for k in vocab if k not in dict(SPECIALS)]
     lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(int(vocab[k])) for k in keys]))
-    ids = F.transform(F.slice(F.col(words), 1, max_len - 2), lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(1)))
+    used = F.col(words) if max_len is None else F.slice(F.col(words), 1, max_len - 2)
+    ids = F.transform(used, lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(1)))
     seq = F.concat(F.array(F.lit(2)), ids, F.array(F.lit(3)))
-    pad = F.greatest(F.lit(max_len) - F.size(seq), F.lit(0))
+    pad = F.greatest(F.lit(max_len or 0) - F.size(seq), F.lit(0))
     return df.withColumn("_seq", seq).withColumns({
         "input_ids": F.concat(F.col("_seq"), F.array_repeat(F.lit(0), pad)),
         "attention_mask": F.concat(F.array_repeat(F.lit(1), F.size("_seq")), F.array_repeat(F.lit(0), pad)),

@@ -59,18 +59,32 @@ def confusion_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Shows whether errors drift with film age. Each stored prediction joins
     its film by key (a film has a handful of prediction rows, so the join has
-    no hot key); every (model, decade) present gets all sixteen cells.
+    no hot key); every (model, decade) present gets all sixteen cells. The
+    decade is NULL for films that are missing or have no year.
     """
     pred = ev.scored(inputs.model_outputs(spark, tables_dir))
     years = inputs.films(spark, tables_dir).select(
         "row_id", (F.floor(F.col("title_year") / 10) * 10).cast("int").alias("decade"))
-    joined = pred.join(years, "row_id").where(F.col("decade").isNotNull())
+    joined = pred.join(years, "row_id", "left")
     counts = joined.groupBy("model", "decade", "truth", "prediction").agg(F.count(F.lit(1)).alias("n"))
     grid = joined.select("model", "decade").distinct()
     for c in ("truth", "prediction"):
         grid = grid.withColumn(c, F.explode(F.array(*[F.lit(x) for x in preset.CLASSES])))
-    return (grid.join(counts, ["model", "decade", "truth", "prediction"], "left")
-                .select("model", "decade", "truth", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    g, c = grid.alias("g"), counts.alias("c")
+    same = F.col("g.decade").eqNullSafe(F.col("c.decade"))
+    for name in ("model", "truth", "prediction"):
+        same &= F.col(f"g.{name}") == F.col(f"c.{name}")
+    return g.join(c, same, "left").select("g.model", "g.decade", "g.truth", "g.prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
+def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each stored model is right in each tenth of the confidence that it shows."""
+    return ev.confidence_calibration(_scored(spark, tables_dir))
+
+
+def ensemble_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per true genre, which of the stored models are right, and how often their averaged probabilities are."""
+    return ev.ensemble_evaluation(_scored(spark, tables_dir))
 
 
 def evaluate_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,14 +176,17 @@ SELECT model, row_id, copy_no, CAST(row_number() OVER (PARTITION BY model, row_i
 
 CONFUSION_BY_DECADE_SQL = f"""WITH {_DEDUP},
 j AS (SELECT o.model, o.truth, o.prediction, CAST(floor(CASE WHEN isnan(f.title_year) THEN NULL ELSE f.title_year END / 10) * 10 AS INTEGER) AS decade
-      FROM ok o JOIN films f ON f.row_id = o.row_id),
-jj AS (SELECT * FROM j WHERE decade IS NOT NULL),
+      FROM ok o LEFT JOIN films f ON f.row_id = o.row_id),
 cls AS (SELECT unnest(['Action/Adventure', 'Comedy', 'Drama', 'Horror']) AS c),
-g AS (SELECT m.model, m.decade, t.c AS truth, p.c AS prediction FROM (SELECT DISTINCT model, decade FROM jj) m, cls t, cls p)
-SELECT g.model, g.decade, g.truth, g.prediction, count(jj.model) AS n FROM g
-LEFT JOIN jj ON jj.model = g.model AND jj.decade = g.decade AND jj.truth = g.truth AND jj.prediction = g.prediction
+g AS (SELECT m.model, m.decade, t.c AS truth, p.c AS prediction FROM (SELECT DISTINCT model, decade FROM j) m, cls t, cls p)
+SELECT g.model, g.decade, g.truth, g.prediction, count(j.model) AS n FROM g
+LEFT JOIN j ON j.model = g.model AND j.decade IS NOT DISTINCT FROM g.decade AND j.truth = g.truth AND j.prediction = g.prediction
 GROUP BY ALL"""
 
+CONFIDENCE_CALIBRATION_SQL = f"""WITH {_DEDUP}
+SELECT model, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS band, count(*) AS n, avg(confidence) AS mean_confidence,
+  avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END) AS accuracy FROM ok GROUP BY ALL"""
+
 TOP_CLASS_SQL = f"WITH {_DEDUP} SELECT model, row_id, copy_no, prediction, confidence FROM sc WHERE probs IS NOT NULL"
 
 PREDICTIONS_STORE_SQL = (f"WITH {_DEDUP} SELECT model, row_id, copy_no, truth, "

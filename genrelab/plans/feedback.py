@@ -33,8 +33,15 @@ _WRONG = (f"SELECT * FROM feedback WHERE lower({strip('correct')}) = 'false' "
 WRONG_FEEDBACK_SQL = _WRONG
 
 
-def match_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fb.match_corrections(inputs.prepared(spark, tables_dir), fb.wrong_feedback(_log(spark, tables_dir)))
+def match_corrections(spark: SparkSession, tables_dir: str, out_dir: str = None) -> DataFrame:
+    """One row for each correction and the film it matches.
+
+    Corrections that name an unknown genre go to a quarantine table under
+    out_dir, with a reason.
+    """
+    counted, quarantined = _counted(spark, tables_dir)
+    quarantined.write.mode("overwrite").parquet(f"{out_dir or scoped_dir(spark, 'matched', tables_dir)}/quarantine")
+    return fb.match_corrections(inputs.prepared(spark, tables_dir), counted)
 
 
 _FIRSTS = """firsts AS (SELECT movie_title, arg_min(row_id, row_id) AS row_id, arg_min(main_genre, row_id) AS old_genre
@@ -77,7 +84,8 @@ def apply_feedback_corrections(spark: SparkSession, tables_dir: str, out_dir: st
 def feedback_log_append(spark: SparkSession, tables_dir: str, log_dir: str = None) -> DataFrame:
     """Append the verdicts of the feedback table to a log as one batch, once."""
     log = log_dir or scoped_dir(spark, "feedback_log", tables_dir)
-    return feedback_log.append_batch(spark, _log(spark, tables_dir), log)
+    delivery = feedback_log.source_id(spark, table_path(tables_dir, "feedback"))
+    return feedback_log.append_batch(spark, _log(spark, tables_dir), log, delivery)
 
 
 def lookup_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,14 +123,17 @@ FROM feedback WHERE movie_title IS NOT NULL GROUP BY 1"""
 
 
 def verdict_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each model's shown genre against the user's final genre, dense over the four genres."""
+    """Each model's shown genre against the user's final genre, dense over the four genres and 'other'."""
     return fb.verdict_confusion(_log(spark, tables_dir))
 
 
 VERDICT_CONFUSION_SQL = f"""
-WITH t AS (SELECT {_FINAL} AS final, {strip('nb_pred')} AS nb, {strip('bert_pred')} AS bert FROM feedback),
+WITH cls AS (SELECT unnest(['Action/Adventure', 'Comedy', 'Drama', 'Horror', 'other']) AS c),
+r AS (SELECT {_FINAL} AS final, {strip('nb_pred')} AS nb, {strip('bert_pred')} AS bert FROM feedback),
+t AS (SELECT CASE WHEN final IN (SELECT c FROM cls) THEN final ELSE 'other' END AS final,
+  CASE WHEN nb IN (SELECT c FROM cls) THEN nb ELSE 'other' END AS nb,
+  CASE WHEN bert IN (SELECT c FROM cls) THEN bert ELSE 'other' END AS bert FROM r),
 l AS (SELECT 'nb' AS model, nb AS shown, final FROM t UNION ALL SELECT 'bert', bert, final FROM t),
-cls AS (SELECT unnest(['Action/Adventure', 'Comedy', 'Drama', 'Horror']) AS c),
 g AS (SELECT m.model, a.c AS shown, b.c AS final FROM (SELECT unnest(['nb', 'bert']) AS model) m, cls a, cls b)
 SELECT g.model, g.shown, g.final, count(l.model) AS n FROM g
 LEFT JOIN l ON l.model = g.model AND l.shown = g.shown AND l.final = g.final GROUP BY ALL"""

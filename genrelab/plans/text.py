@@ -1,10 +1,12 @@
 """Text-model jobs: vocabulary, encoding, training, scoring and explanations."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import preset
 from ..functions.probs import class_at
@@ -104,22 +106,32 @@ def token_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run a supplied model over encoded films in Arrow batches of 16; label and arg-max prediction.
+    """Run a supplied model over encoded films in batches; label and arg-max prediction.
 
     The supplied model here is the trained text model restated over encoded
     ids; any make-model function with the same signature can be passed to
-    run_batches.
+    run_batches. Texts are encoded whole, however long.
     """
     _, model, vocab, _ = _trained(spark, tables_dir)
-    enc = tx.encode(_prepared_words(spark, tables_dir), vocab)
-    return run_batches(enc, tx.bag_of_words_predictor(vocab, model, len(CLASSES)), len(CLASSES))
-
-
-def run_batches(encoded: DataFrame, make_model, n_classes: int, batch_size: int = 16) -> DataFrame:
-    """Executors build the model once per worker and score input_ids batch by batch."""
-    udf = predict_batch_udf(make_model, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size,
-                            input_tensor_shapes=[[preset.MAX_TOKENS]])
-    scored = encoded.withColumn("_p", udf(F.col("input_ids")))
+    enc = tx.encode(_prepared_words(spark, tables_dir), vocab, max_len=None)
+    return run_batches(enc, tx.bag_of_words_predictor(vocab, model, len(CLASSES)))
+
+
+def run_batches(encoded: DataFrame, make_model, batch_size: int = 16) -> DataFrame:
+    """Each task builds the model once and scores input_ids batch by batch, padded with 0 to the batch's longest text."""
+    def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        predict = make_model()
+        for column in columns:
+            probs = []
+            for i in range(0, len(column), batch_size):
+                some = column.iloc[i:i + batch_size].tolist()
+                ids = np.zeros((len(some), max(map(len, some))), np.int64)
+                for row, text in zip(ids, some):
+                    row[:len(text)] = text
+                probs.extend(predict(ids).tolist())
+            yield pd.Series(probs, dtype=object)
+
+    scored = encoded.withColumn("_p", F.pandas_udf(score, "array<double>")("input_ids"))
     return scored.select(*KEYS, "label", (F.array_position("_p", F.array_max("_p")) - 1).cast("int").alias("prediction"))
 
 

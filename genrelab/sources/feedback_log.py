@@ -1,7 +1,7 @@
 """The user-verdict log: an append-only folder of Parquet batches.
 
-Each appended batch lands in its own sub-folder named by a fingerprint of
-its content, written first to a staging folder and then renamed into place.
+Each appended batch lands in its own sub-folder named by the id of its
+delivery, written first to a staging folder and then renamed into place.
 Earlier batches are never rewritten, and appending the same batch again
 (a rerun after a stop) finds its folder already there and adds nothing.
 """
@@ -46,24 +46,30 @@ def with_defaults(batch: DataFrame) -> DataFrame:
         F.when(blank, F.col("real_genre")).otherwise(F.col("correct_genre")).alias("correct_genre"))
 
 
-def batch_fingerprint(batch: DataFrame) -> str:
-    """Order-insensitive content hash of a batch (row count and hash sums)."""
-    h = F.xxhash64(*[F.col(c) for c in COLUMNS])
-    r = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s"),
-                  F.sum(F.pmod(h, F.lit(1_000_003))).alias("m")).first()
-    return f"{r['n']}_{r['s'] or 0}_{r['m'] or 0}".replace("-", "n")
+def source_id(spark: SparkSession, path: str) -> str:
+    """Identifies a Parquet delivery by its files: their paths, sizes and modification times.
+
+    A rerun over the same files gives the same id. Other files give another
+    one, even if they hold equal rows.
+    """
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{n}_{total or 0}".replace("-", "n")
 
 
-def append_batch(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: str = None,
+def append_batch(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: str,
                  fmt: str = "parquet") -> DataFrame:
     """Append a batch to the log once; returns the batch rows as stored.
 
+    batch_id names the delivery, for instance by source_id: appending under
+    an id that the log has adds nothing, and batches with equal rows but
+    different ids are all kept.
+
     fmt "csv" writes headed CSV batches (timestamps in ISO form) for logs
     that other tools read as text.
     """
     batch = select_schema(batch, FEEDBACK_SCHEMA, "feedback batch")
-    bid = batch_id or batch_fingerprint(batch)
-    target = f"{log_path.rstrip('/')}/batch={bid}"
+    target = f"{log_path.rstrip('/')}/batch={batch_id}"
     if not path_exists(spark, target):
         staging = f"{log_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
         writer = with_defaults(batch).write

@@ -53,7 +53,7 @@ def test_corrections_example(spark):
     copies = [r for r in out if r["copy_no"] > 0]
     assert {r["row_id"] for r in copies} == {1} and {r["main_genre"] for r in copies} == {"Comedy"}
     assert sorted(r["copy_no"] for r in copies) == list(range(1, 11))
-    assert feedback.match_corrections(prepared, wrong).count() == 2
+    assert feedback.match_corrections(prepared, feedback.counted_corrections(wrong)[0]).count() == 2
 
 
 def test_log_append_is_idempotent(spark, scratch):
@@ -63,8 +63,8 @@ def test_log_append_is_idempotent(spark, scratch):
     # Made-up verdicts for the test.
     batch = spark.createDataFrame([(None, "X", "Drama", "Drama", "Drama", "False", " "),
                                    (None, "X", "Drama", "Drama", "Comedy", "False", "Horror")], FEEDBACK_SCHEMA)
-    a = feedback_log.append_batch(spark, batch, log).collect()
-    feedback_log.append_batch(spark, batch, log)
+    a = feedback_log.append_batch(spark, batch, log, "monday").collect()
+    feedback_log.append_batch(spark, batch, log, "monday")
     stored = feedback_log.read_feedback(spark, log).collect()
     assert len(stored) == 2 and len(a) == 2
     assert sorted(r["correct_genre"] for r in stored) == ["Drama", "Horror"]
@@ -111,4 +111,4 @@ def test_hot_title_expands_in_chunks(spark, monkeypatch):
         if r["copy_no"] > 0:
             genres[(r["row_id"], r["main_genre"])] = genres.get((r["row_id"], r["main_genre"]), 0) + 1
     assert genres == {(1, "Horror"): 200, (1, "Comedy"): 15, (2, "Drama"): 5}
-    assert feedback.match_corrections(prepared, feedback.wrong_feedback(log)).count() == 44
+    assert feedback.match_corrections(prepared, feedback.counted_corrections(feedback.wrong_feedback(log))[0]).count() == 44

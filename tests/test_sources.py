@@ -1,6 +1,6 @@
 import pytest
 
-from genrelab.sources import feedback_log, tables
+from genrelab.sources import feedback_log, store, tables
 
 
 def test_films_csv_round_trip(spark, data_dir, scratch):
@@ -27,14 +27,22 @@ def test_nan_reads_as_null(spark):
 
 def test_csv_log_round_trip(spark, data_dir, scratch):
     batch = feedback_log.read_feedback(spark, f"{data_dir}/sf0.001/feedback.parquet").limit(40)
-    stored = feedback_log.append_batch(spark, batch, f"{scratch}/log", fmt="csv")
-    again = feedback_log.append_batch(spark, batch, f"{scratch}/log", fmt="csv")
+    stored = feedback_log.append_batch(spark, batch, f"{scratch}/log", "monday", fmt="csv")
+    again = feedback_log.append_batch(spark, batch, f"{scratch}/log", "monday", fmt="csv")
     assert stored.count() == again.count() == 40
     assert feedback_log.read_feedback(spark, f"{scratch}/log", "csv").count() == 40
 
 
+def test_equal_batches_from_two_deliveries_are_both_kept(spark, data_dir, scratch):
+    batch = feedback_log.read_feedback(spark, f"{data_dir}/sf0.001/feedback.parquet").limit(10)
+    for name in ("a", "b", "a"):
+        if name == "b" or not store.path_exists(spark, f"{scratch}/{name}"):
+            batch.coalesce(1).write.parquet(f"{scratch}/{name}")
+        feedback_log.append_batch(spark, batch, f"{scratch}/log", feedback_log.source_id(spark, f"{scratch}/{name}"))
+    assert feedback_log.read_feedback(spark, f"{scratch}/log").count() == 20
+
+
 def test_prediction_store_replaces_one_model(spark, scratch):
-    from genrelab.sources import store
     path = f"{scratch}/store"
     assert store.read_predictions(spark, path).count() == 0
     # Made-up predictions for the test.

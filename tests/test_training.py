@@ -59,12 +59,9 @@ def test_batch_inference_agrees_with_the_model(spark, data_dir):
     batch = text.batch_inference(spark, base)
     probs = text.text_predict_proba(spark, base)
     best = probs.groupBy("row_id", "copy_no").agg(F.max_by("class", "prob").alias("cls"))
-    from genrelab.plans import inputs
-    from genrelab.operators import text as tx
-    short = tx.with_words(inputs.prepared(spark, base)).where(F.size("words") <= preset.MAX_TOKENS - 2)
-    joined = (batch.join(best, ["row_id", "copy_no"]).join(short.select("row_id", "copy_no"), ["row_id", "copy_no"])
+    joined = (batch.join(best, ["row_id", "copy_no"])
               .withColumn("cls_idx", F.array_position(F.array(*[F.lit(c) for c in preset.CLASSES]), F.col("cls")) - 1))
     rows = joined.collect()
-    assert rows
+    assert len(rows) == batch.count()
     agree = sum(r["prediction"] == r["cls_idx"] for r in rows) / len(rows)
     assert agree >= 0.99
