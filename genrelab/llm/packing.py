@@ -30,6 +30,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {"": b""}
 
     @staticmethod
@@ -42,7 +43,11 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         split = {w: self._split(w) for w in words}
         new = list({part for pair in split.values() for part in pair} - self.words.keys())
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        plain = [part for part in new if part.isascii() and part.isalpha() and part.islower()]
+        for part in plain:  # needs no normalising or splitting, so the vocabulary's model alone gives the same ids
+            self.words[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+        other = [part for part in new if part not in self.words]
+        for part, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.words[part] = array("I", found.ids).tobytes()
         for word, (head, tail) in split.items():
             self.words[word] = self.words[head] + self.words[tail]
