@@ -60,19 +60,23 @@ def conversation_roots(links: DataFrame) -> DataFrame:
     """(list_id, message_id, root_id, depth) for each message that answers another.
 
     Each round replaces the known ancestor by that one's own ancestor, so the
-    number of rounds is the logarithm of the longest chain of replies.
+    number of rounds is the logarithm of the longest chain of replies. Only
+    messages that have not reached their root go on to the next round.
     """
-    known = stored(links.select("list_id", "message_id", F.col("answers").alias("root_id"), F.lit(1).cast("long").alias("depth")))
-    while True:
-        above = known.select(F.col("list_id").alias("above_list"), F.col("message_id").alias("above_id"),
-                             F.col("root_id").alias("above_root"), F.col("depth").alias("above_depth"))
-        same = known["list_id"].eqNullSafe(above["above_list"]) & (known["root_id"] == above["above_id"])
-        known = stored(known.join(above, same, "left").select(
-            "list_id", "message_id", F.coalesce("above_root", "root_id").alias("root_id"),
-            (F.col("depth") + F.coalesce("above_depth", F.lit(0))).alias("depth"), F.col("above_id").isNotNull().alias("moved")))
-        if known.where("moved").isEmpty():
-            return known.drop("moved")
-        known = known.drop("moved")
+    columns = ["list_id", "message_id", "root_id", "depth", "settled"]
+    moving = stored(links.select("list_id", "message_id", F.col("answers").alias("root_id"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("settled")))
+    known, settled = moving, None
+    while not moving.isEmpty():
+        above = known.select(*[F.col(c).alias(f"above_{c}") for c in columns])
+        same = F.col("list_id").eqNullSafe(F.col("above_list_id")) & (F.col("root_id") == F.col("above_message_id"))
+        moved = stored(moving.join(above, same, "left").select(
+            "list_id", "message_id", F.coalesce("above_root_id", "root_id").alias("root_id"),
+            (F.col("depth") + F.coalesce("above_depth", F.lit(0))).alias("depth"), F.coalesce("above_settled", F.lit(True)).alias("settled")))
+        known = moved if settled is None else settled.unionByName(moved)
+        done = moved.where("settled")
+        settled = done if settled is None else settled.unionByName(done)
+        moving = moved.where("!settled")
+    return known.drop("settled")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
