@@ -28,8 +28,3 @@ def encode_label(genre: Column, classes=preset.CLASSES) -> Column:
         .otherwise(F.raise_error(F.concat(F.lit("unknown class: "), F.coalesce(genre, F.lit("NULL")))))
         .cast("int")
     )
-
-
-def decode_label(code: Column, classes=preset.CLASSES) -> Column:
-    """Index -> class name (NULL when out of range)."""
-    return F.get(F.array(*[F.lit(c) for c in sorted(classes)]), code)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from .common import materialize_small, unpivot
+from .common import small_table, unpivot
 
 LOG_2PI = math.log(2 * math.pi)
 
@@ -35,7 +35,7 @@ def gnb_fit(z: DataFrame, features=preset.FEATURES, var_smoothing: float = prese
     for f in features:
         aggs += [F.avg(f).alias(f"m__{f}"), F.var_pop(f).alias(f"v__{f}")]
     mom = z.where(F.col(label).isNotNull()).rollup(F.col(label).alias("class")).agg(*aggs, F.grouping_id().alias("_g"))
-    mom = materialize_small(mom)  # one scan for the class rows and the pooled row
+    mom = small_table(mom)  # one scan for the class rows and the pooled row
     pooled = mom.where(F.col("_g") == 1).first()
     eps = var_smoothing * max([pooled[f"v__{f}"] or 0.0 for f in features] + [0.0]) if pooled else 0.0
     per = mom.where(F.col("_g") == 0).select("*", F.lit(float(pooled["_n"] if pooled else 0)).alias("_ntot"),
@@ -72,13 +72,14 @@ class GaussianModel:
 
     # --- column expressions -------------------------------------------------
     def log_scores(self) -> Column:
-        """Array of per-class joint log-likelihoods, in class order."""
+        """Array of per-class joint log-likelihoods, in class order. A NULL feature is left out."""
         out = []
         for i in range(len(self.classes)):
-            s = F.lit(float(math.log(self.prior[i])) - 0.5 * float(np.sum(np.log(2 * math.pi * self.var[i]))))
+            s = F.lit(float(math.log(self.prior[i])))
             for j, f in enumerate(self.features):
                 d = F.col(f) - F.lit(float(self.mean[i, j]))
-                s = s - d * d * F.lit(float(0.5 / self.var[i, j]))
+                density = d * d * F.lit(float(0.5 / self.var[i, j])) + F.lit(0.5 * math.log(2 * math.pi * self.var[i, j]))
+                s = s - F.coalesce(density, F.lit(0.0))
             out.append(s)
         return F.array(*out)
 
@@ -130,23 +131,30 @@ def predict(z: DataFrame, model: GaussianModel, keep=("row_id", "copy_no", "main
 
 
 def attribution(pred: DataFrame, model: GaussianModel, keys=("row_id", "copy_no")) -> DataFrame:
-    """Wide: keys and one delta column per feature (named d__feature)."""
+    """Wide: keys (any columns to carry) and one delta column per feature (named d__feature)."""
     d = model.delta_columns(F.col("pred_idx"))
     return pred.select(*keys, "pred_idx", "prediction", *[c.alias(f"d__{f}") for f, c in d.items()])
 
 
+def strongest(k: int, features=preset.FEATURES, details=lambda feature: {}) -> Column:
+    """Array of a row's k largest |delta|: feature, delta and the columns that details names for the feature."""
+    recs = F.array(*[F.struct((-F.abs(F.col(f"d__{f}"))).alias("neg"), F.lit(j).alias("pos"),
+                              F.lit(f).alias("feature"), F.col(f"d__{f}").alias("delta"),
+                              *[c.alias(name) for name, c in details(f).items()])
+                     for j, f in enumerate(features)])
+    return F.slice(F.array_sort(recs), 1, k)
+
+
 def top_attributions(attr: DataFrame, features=preset.FEATURES, k: int = preset.TOP_ATTRIBUTIONS,
-                     keys=("row_id", "copy_no")) -> DataFrame:
-    """(keys..., rank, feature, delta, favours): k largest |delta| per row.
+                     keys=("row_id", "copy_no"), details=lambda feature: {}) -> DataFrame:
+    """(keys..., rank, feature, delta, favours, details...): k largest |delta| per row.
 
     A per-row sort of twenty (|delta|, position) pairs: no shuffle.
     """
-    recs = F.array(*[F.struct((-F.abs(F.col(f"d__{f}"))).alias("neg"), F.lit(j).alias("pos"),
-                              F.lit(f).alias("feature"), F.col(f"d__{f}").alias("delta"))
-                     for j, f in enumerate(features)])
-    top = attr.select(*keys, F.posexplode(F.slice(F.array_sort(recs), 1, k)).alias("_r", "_s"))
+    top = attr.select(*keys, F.posexplode(strongest(k, features, details)).alias("_r", "_s"))
     return top.select(*keys, (F.col("_r") + 1).cast("int").alias("rank"), F.col("_s.feature").alias("feature"),
-                      F.col("_s.delta").alias("delta"), (F.col("_s.delta") > 0).alias("favours"))
+                      F.col("_s.delta").alias("delta"), (F.col("_s.delta") > 0).alias("favours"),
+                      *[F.col(f"_s.{name}").alias(name) for name in details(features[0])])
 
 
 def model_table(model: GaussianModel) -> pd.DataFrame:

@@ -10,22 +10,6 @@ def round_half_up(c: Column, digits: int) -> Column:
     return F.floor(c * scale + 0.5) / scale
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast df only after checking its size: at most max_rows rows.
-
-    The table is computed once and its rows (at most max_rows) are taken to
-    the driver, which is what a broadcast does anyway; the broadcast side is
-    then those rows, so the source is not computed a second time. A larger
-    table is returned as it is, so the planner falls back to a shuffle join.
-    Use on small derived tables (parameters, offsets, quotas) whose size
-    follows from classes, features or buckets, not from the data.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return df
-
-
 def unpivot(df: DataFrame, ids, cols, var: str = "feature", val: str = "value") -> DataFrame:
     """Wide feature columns -> long (ids..., feature, value) rows."""
     return df.unpivot(list(ids), list(cols), var, val)
@@ -36,14 +20,11 @@ def feature_position(features) -> Column:
     return F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature")).cast("int")
 
 
-def materialize_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Run df once and continue from its rows, cutting its lineage.
+def small_table(df: DataFrame) -> DataFrame:
+    """Run df once and continue from its rows.
 
-    For small aggregate tables (per-class moments and the like) that later
-    steps read more than once: the source is scanned a single time. A table
-    larger than max_rows is checkpointed to the shared folder instead.
+    Only for tables whose size follows from classes, features and hash
+    buckets, never from the number of films: later steps may read and
+    broadcast them freely, and their source is scanned a single time.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.checkpoint()
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -1,20 +1,21 @@
 """Yeo-Johnson power transform fitted by maximum likelihood, then standardised.
 
-The exponent of every feature is found in the same few passes: each pass
-joins the rows to a small table of candidate exponents per feature and
-aggregates the transformed values per (feature, candidate); the best
-candidate's neighbourhood is searched again at a tenth of the step. The
-log-likelihood is concave in the exponent, so the refinement converges to
-the maximum. Only the per-feature winners (twenty numbers) reach the driver.
+The exponents of all features are found in the same few passes: each pass
+computes the moments of every feature under its candidate exponents in Arrow
+batches, and the best candidate's neighbourhood is searched again at a tenth
+of the step. The log-likelihood is concave in the exponent, so the refinement
+converges to the maximum. Only moments (features x 21 rows) reach the driver.
 """
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from .common import unpivot
+from .moments import combine, merge_partials
 
 LO, HI = -5.0, 5.0
 POINTS = 21
@@ -35,62 +36,75 @@ def _grid(center: float, step: float):
     return sorted(pts)
 
 
+def _transformed(x: np.ndarray, lams: np.ndarray) -> np.ndarray:
+    """Yeo-Johnson transform of each x (rows) with each exponent (columns)."""
+    power = np.where(x[:, None] >= 0, lams, 2.0 - lams)
+    size = np.log1p(np.abs(x))[:, None]
+    flat = np.abs(power) < 1e-12
+    with np.errstate(over="ignore"):
+        grown = np.where(flat, size, np.expm1(power * size) / np.where(flat, 1.0, power))
+    return np.sign(x)[:, None] * grown
+
+
+def _candidate_moments(df: DataFrame, candidates: dict) -> DataFrame:
+    """(feature, lam, n, mean, spread, log_sum, low, high) for each feature's candidate exponents."""
+    def moments(batches):
+        found = {}
+        for batch in batches:
+            for f, lams in candidates.items():
+                x = batch[f].to_numpy(dtype=float)
+                x = x[~np.isnan(x)]
+                if not len(x):
+                    continue
+                y = _transformed(x, np.array(lams))
+                with np.errstate(over="ignore", invalid="ignore"):
+                    mean = y.mean(axis=0)
+                    part = (np.full(len(lams), float(len(x))), [mean], [((y - mean) ** 2).sum(axis=0)])
+                    facts = (float((np.sign(x) * np.log1p(np.abs(x))).sum()), x.min(), x.max())
+                    if f in found:
+                        before, (log_sum, low, high) = found[f]
+                        part = combine(before, part, [(0, 0)])
+                        facts = (log_sum + facts[0], min(low, facts[1]), max(high, facts[2]))
+                found[f] = part, facts
+        for f, ((n, (mean,), (spread,)), (log_sum, low, high)) in found.items():
+            yield pd.DataFrame({"feature": f, "lam": candidates[f], "n": n, "mean": mean, "spread": spread,
+                                "log_sum": log_sum, "low": low, "high": high})
+
+    partials = df.select(*candidates).mapInPandas(
+        moments, "feature string, lam double, n double, mean double, spread double, log_sum double, low double, high double")
+    return merge_partials(partials, ["feature", "lam"], {"spread": ("mean", "mean")},
+                          [F.sum("log_sum").alias("log_sum"), F.min("low").alias("low"), F.max("high").alias("high")])
+
+
 def power_fit(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     """(feature, lambda, mean, std) for each feature.
 
     lambda maximises -(n/2) ln var_pop(psi) + (lambda - 1) * sum(sign(x) ln(1 + |x|))
     over [-5, 5]; mean and std are the moments of psi at that lambda. A
     constant (or empty) feature gets lambda 1 and std 1.
-
-    Each pass is one aggregation per (feature, candidate); the first pass
-    also yields each feature's count, sign-log sum and raw spread. The
-    candidate statistics (features x 21 rows) are compared on the driver.
     """
-    spark = df.sparkSession
-    # Keep the wide feature rows (20 doubles) between passes, not the long form.
-    wide = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist()
-    long = unpivot(wide, [], features, "feature", "x").where(F.col("x").isNotNull())
-
-    best = {f: 0.0 for f in features}
-    info = {}
+    values = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist()
     step = (HI - LO) / (POINTS - 1)
-    results = {}
-    for p in range(PASSES):
-        todo = [f for f in features if p == 0 or (info.get(f, {}).get("sx") or 0) > 0]
-        cands = [(f, lam) for f in todo for lam in _grid(best[f] if p else 0.0, step)]
-        if not cands:
-            break
-        cdf = F.broadcast(spark.createDataFrame(cands, "feature string, lam double"))
-        y = psi(F.col("x"), F.col("lam"))
-        aggs = [F.avg(y).alias("m"), F.var_pop(y).alias("v")]
-        if p == 0:
-            aggs += [F.count(F.lit(1)).alias("n"), F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s"),
-                     F.avg("x").alias("mx"), F.stddev_pop("x").alias("sx")]
-        rows = long.join(cdf, "feature").groupBy("feature", "lam").agg(*aggs).collect()
-        if p == 0:
-            for r in rows:
-                info[r["feature"]] = {"n": r["n"], "s": r["s"], "mx": r["mx"], "sx": r["sx"]}
-        for r in rows:
-            f, v = r["feature"], r["v"]
-            if v is None or not (0 < v < float("inf")) or (info[f]["sx"] or 0) <= 0:
-                continue
-            ll = -info[f]["n"] / 2 * math.log(v) + (r["lam"] - 1) * info[f]["s"]
-            if f not in results or ll > results[f]["ll"] or (ll == results[f]["ll"] and r["lam"] < results[f]["lam"]):
-                results[f] = {"lam": r["lam"], "m": r["m"], "v": v, "ll": ll}
-        for f, b in results.items():
-            best[f] = b["lam"]
+    fitted = {f: (1.0, 0.0, 1.0) for f in features}
+    best = {}
+    candidates = {f: _grid(0.0, step) for f in features}
+    for _ in range(PASSES):
+        for r in _candidate_moments(values, candidates).collect():
+            f, lam, var = r["feature"], r["lam"], r["spread"] / r["n"]
+            if r["low"] == r["high"]:
+                fitted[f] = (1.0, r["low"], 1.0)
+            elif 0 < var < math.inf:
+                likelihood = -r["n"] / 2 * math.log(var) + (lam - 1) * r["log_sum"]
+                if f not in best or (likelihood, -lam) > best[f]:
+                    best[f] = (likelihood, -lam)
+                    fitted[f] = (lam, r["mean"], math.sqrt(var))
         step /= 10.0
-    wide.unpersist()
-
-    rows = []
-    for f in features:
-        if f in results:
-            b = results[f]
-            rows.append((f, float(b["lam"]), float(b["m"]), math.sqrt(b["v"])))
-        else:
-            mx = info.get(f, {}).get("mx")
-            rows.append((f, 1.0, float(mx) if mx is not None else 0.0, 1.0))
-    return spark.createDataFrame(rows, "feature string, lambda double, mean double, std double")
+        candidates = {f: _grid(fitted[f][0], step) for f in best}
+        if not candidates:
+            break
+    values.unpersist()
+    return df.sparkSession.createDataFrame([(f, *map(float, fitted[f])) for f in features],
+                                           "feature string, lambda double, mean double, std double")
 
 
 def params_dict(params: DataFrame) -> dict:

@@ -35,11 +35,6 @@ def encode_label(df: DataFrame, classes=preset.CLASSES, col: str = "main_genre")
     return df.withColumn("label", lab.encode_label(F.col(col), classes))
 
 
-def engineer(films: DataFrame, as_of_year: int = preset.AS_OF_YEAR) -> DataFrame:
-    """Adds the twenty numeric features in one projection."""
-    return films.withColumns(feat.feature_columns(as_of_year))
-
-
 def engineer_only(films: DataFrame, as_of_year: int = preset.AS_OF_YEAR) -> DataFrame:
     """row_id and the twenty features."""
     cols = feat.feature_columns(as_of_year)
@@ -70,21 +65,3 @@ def prepare(films: DataFrame, keep_raw: bool = False) -> DataFrame:
     if keep_raw:
         cols += ["raw_title", "genres", "plot_keywords", "content_rating", "budget", "gross", "title_year"]
     return df.select(*cols)
-
-
-def select_features(df: DataFrame, features=preset.FEATURES, split: str = None, label: str = "label",
-                    keys=("row_id", "copy_no")) -> DataFrame:
-    """Keys, the ordered features and the label, optionally for one split only."""
-    if split is not None:
-        df = df.where(F.col("split") == split)
-    return df.select(*keys, *features, label)
-
-
-def class_slice(df: DataFrame, cls: str, col: str, label: str = "main_genre") -> DataFrame:
-    """Non-NULL values of one column for one class."""
-    return df.where((F.col(label) == cls) & F.col(col).isNotNull()).select(col)
-
-
-def class_indicator(df: DataFrame, cls: str, label: str = "main_genre", out: str = "is_class") -> DataFrame:
-    """Adds a one-versus-rest 0/1 column for one class."""
-    return df.withColumn(out, F.coalesce((F.col(label) == cls).cast("int"), F.lit(0)))

@@ -5,11 +5,14 @@ holding a third of all rows costs no more than any other: only per-task
 partial sums cross the shuffle. Results are small (classes x features).
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
-from .common import checked_broadcast, feature_position, materialize_small, round_half_up, unpivot
+from .common import feature_position, round_half_up, small_table, unpivot
+from .moments import combine, merge_partials
 from .quantiles import exact_quantiles
 
 LABEL = "main_genre"
@@ -66,16 +69,16 @@ def class_box_stats(df: DataFrame, cols=preset.BOX_COLUMNS, label: str = LABEL)
     standard deviation.
     """
     long = unpivot(df.select(F.col(label).alias("class"), *cols), ["class"], cols, "feature", "x").where(
-        F.col("x").isNotNull()).persist()  # read by the quantile passes and the whisker pass
+        F.col("x").isNotNull())
     quart = exact_quantiles(long, ["feature", "class"], "x", [0.25, 0.5, 0.75])
     fences = quart.select("feature", "class", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
                           F.col("q2").alias("q3"))
     fences = fences.withColumn("_lf", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hf", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    f = checked_broadcast(fences, 100_000)
+    fences = small_table(fences)
     inside = (F.col("x") >= F.col("_lf")) & (F.col("x") <= F.col("_hf"))
     # Values outside [low, high] are exactly those outside the fences.
-    agg = long.join(f, ["feature", "class"]).groupBy("feature", "class").agg(
+    agg = long.join(F.broadcast(fences), ["feature", "class"]).groupBy("feature", "class").agg(
         F.min(F.when(inside, F.col("x"))).alias("low"),
         F.max(F.when(inside, F.col("x"))).alias("high"),
         F.avg("x").alias("mean"),
@@ -93,8 +96,8 @@ def class_quantiles_approx(df: DataFrame, features=preset.FEATURES, label: str =
     percentile_approx keeps a bounded sketch per group, merged across tasks.
     """
     long = unpivot(df.select(F.col(label).alias("class"), *features), ["class"], features, "feature", "x")
-    agg = long.where(F.col("x").isNotNull()).groupBy("feature", "class").agg(
-        F.count(F.lit(1)).alias("n"),
+    agg = long.groupBy("feature", "class").agg(
+        F.count("x").alias("n"),
         F.percentile_approx("x", list(probs), accuracy).alias("_q"))
     names = ["q05", "q25", "q50", "q75", "q95"]
     return agg.select("feature", "class", "n", *[F.get("_q", i).alias(names[i]) for i in range(len(probs))])
@@ -156,8 +159,7 @@ def global_rank(df: DataFrame, order_col: str) -> DataFrame:
     # One row per partition: the running sum over this table is bounded by the partition count.
     offs = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(
         Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offs = checked_broadcast(offs.select("_p", "_off"), 1_000_000)
-    return ranged.join(offs, "_p").select(*df.columns, (F.col("_off") + F.col("_i")).cast("int").alias("rank"))
+    return ranged.join(F.broadcast(offs.select("_p", "_off")), "_p").select(*df.columns, (F.col("_off") + F.col("_i")).cast("int").alias("rank"))
 
 
 def _moments(df: DataFrame, features, label: str) -> DataFrame:
@@ -175,7 +177,7 @@ def class_feature_corr(df: DataFrame, features=preset.FEATURES, label: str = LAB
     feature's non-NULL rows, r = (mean_c - mean) / std * sqrt(p / (1 - p)).
     NULL when the feature or the indicator is constant.
     """
-    mom = materialize_small(_moments(df.where(F.col(label).isNotNull()), features, label))
+    mom = small_table(_moments(df.where(F.col(label).isNotNull()), features, label))
     # The all-rows moments are one row of this small table: carry them as literals.
     overall = mom.where(F.col("_g") == 1).first()
     joined = mom.where(F.col("_g") == 0).select(
@@ -200,35 +202,52 @@ def top_class_features(corr: DataFrame, k: int = preset.TOP_CLASS_FEATURES) -> D
         F.when(round_half_up(F.col("r"), 3) > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
 
 
+def _pair_moments(x: np.ndarray):
+    """Counts, means and centred products of every pair of columns, over rows where both have a value."""
+    known = ~np.isnan(x)
+    count = np.maximum(known.sum(axis=0), 1)
+    middle = np.where(known, x, 0.0).sum(axis=0) / count
+    z, k = np.where(known, x - middle, 0.0), known.astype(float)
+    n, sums = k.T @ k, z.T @ k
+    some = np.maximum(n, 1.0)
+    mean = np.where(n > 0, middle[:, None] + sums / some, 0.0)
+    square = (z * z).T @ k - sums ** 2 / some
+    return n, [mean, mean.T], [z.T @ z - sums * sums.T / some, square, square.T]
+
+
 def corr_matrix(df: DataFrame, features=preset.FEATURES) -> DataFrame:
     """(a, b, r) for every ordered pair, pairwise-complete, NULL on zero variance.
 
-    Each row emits one (pair, x, y) record per unordered pair; a grouped
-    aggregation with map-side partial aggregation reduces them to one
-    covariance and two standard deviations per pair. This keeps the
-    generated code small (one 630-column aggregate compiles slowly and
-    runs several times slower) and shuffles only per-task partial moments.
+    Each Arrow batch gives the moments of all pairs by matrix products; a task
+    emits one row per pair. A spread within the rounding of the mean is none.
     """
-    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
-    pair_list = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
-    vals = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("_v"))
-    recs = F.transform(pair_list, lambda q: F.struct(
-        q["i"].alias("i"), q["j"].alias("j"), F.get("_v", q["i"]).alias("x"), F.get("_v", q["j"]).alias("y")))
-    long = vals.select(F.inline(recs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    mom = long.groupBy("i", "j").agg(
-        F.covar_pop("x", "y").alias("c"), F.stddev_pop("x").alias("sa"), F.stddev_pop("y").alias("sb"))
-    r = F.when((F.col("sa") > 0) & (F.col("sb") > 0),
-               F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.col("c") / (F.col("sa") * F.col("sb"))))
-    names = F.array(*[F.lit(f) for f in features])
-    mom = mom.select("i", "j", r.alias("r"))
-    # Every pair, present or not (a pair with no complete row has r NULL).
-    spark = df.sparkSession
-    grid = spark.createDataFrame(pairs, "i int, j int")
-    full = grid.join(checked_broadcast(mom, len(pairs)), ["i", "j"], "left")  # one row per pair at most
-    both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
-                   F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
-    out = full.select(F.explode(F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both)).alias("p"), "r")
-    return out.select(F.get(names, F.col("p.a")).alias("a"), F.get(names, F.col("p.b")).alias("b"), "r")
+    features = list(features)
+    first, second = np.triu_indices(len(features))
+    products = {"ab": ("mean_a", "mean_b"), "aa": ("mean_a", "mean_a"), "bb": ("mean_b", "mean_b")}
+
+    def moments(batches):
+        total = None
+        for batch in batches:
+            part = _pair_moments(batch.to_numpy(dtype=float))
+            total = part if total is None else combine(total, part, [(0, 1), (0, 0), (1, 1)])
+        if total is not None:
+            n, means, sums = total
+            table = zip(["n", "mean_a", "mean_b", *products], [n, *means, *sums])
+            found = pd.DataFrame({"i": first, "j": second, **{name: m[first, second] for name, m in table}})
+            yield found[found["n"] > 0]
+
+    partials = df.select(*[F.col(f).cast("double").alias(f) for f in features]).mapInPandas(
+        moments, "i int, j int, n double, mean_a double, mean_b double, ab double, aa double, bb double")
+    merged = merge_partials(partials, ["i", "j"], products)
+    sd_a, sd_b = F.sqrt(F.col("aa") / F.col("n")), F.sqrt(F.col("bb") / F.col("n"))
+    varies = (sd_a > F.abs("mean_a") * 1e-14) & (sd_b > F.abs("mean_b") * 1e-14)
+    r = F.when(varies, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.col("ab") / F.col("n") / (sd_a * sd_b)))
+    found = merged.select("i", "j", r.alias("r"))
+    # Every ordered pair, present or not (a pair with no complete row has r NULL).
+    pairs = df.sparkSession.createDataFrame(
+        [(a, b, min(i, j), max(i, j)) for i, a in enumerate(features) for j, b in enumerate(features)],
+        "a string, b string, i int, j int")
+    return pairs.join(F.broadcast(found), ["i", "j"], "left").select("a", "b", "r")
 
 
 def high_corr_pairs(corr: DataFrame, features=preset.FEATURES, threshold: float = preset.HIGH_CORR,

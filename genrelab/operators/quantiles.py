@@ -1,35 +1,14 @@
 """Exact per-group quantiles without gathering a group into one task.
 
-A group (one genre, say) may hold a third of all rows, so sorting it in one
-task, or keeping all of its values in one aggregation buffer, does not scale.
-Instead each wanted order statistic is found by counting: the value range that
-holds it is cut into equal-width bins, one aggregation counts rows per bin,
-and the bin holding the wanted rank becomes the new range. Bins are monotone in
-the value, so a range is always an exact [min, max] of its rows. Once a range
-holds few rows (or one distinct value) its values are gathered and sorted.
-Each pass is one distributed aggregation over the rows still in play.
+Equal values are counted first, so a common value is one row. The distinct
+values are then range-partitioned over the cluster, and the row counts of the
+parts tell which part holds each wanted rank. Only those parts are numbered.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .common import checked_broadcast, materialize_small
-
-BINS = 4096
-GATHER = 20_000
-MAX_PASSES = 12
-_MAX_TARGET_ROWS = 1_000_000
-
-
-def _pin(state: DataFrame) -> DataFrame:
-    """Cut the lineage of a search state table.
-
-    The state has one row per (group, wanted rank). A small state is
-    rebuilt from its rows (no files, no lineage); a large one is
-    checkpointed to the shared folder.
-    """
-    return materialize_small(state, _MAX_TARGET_ROWS // 10)
 
 
 def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
@@ -37,94 +16,36 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
 
     The quantile at p is x[k] + (pos - k) * (x[k+1] - x[k]) with pos = (n-1)p,
     k = floor(pos), ranks 0-based over the group's non-NULL values sorted.
-    Returns keys..., n, min, max, and one column q{i} per probability.
-
-    Groups of at most GATHER values are answered by the exact percentile
-    aggregate (its buffer is bounded by the group size); larger groups go
-    through the counting refinement.
+    Groups are few (genres, features); a group may hold any number of rows.
     """
-    keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    sizes = materialize_small(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), _MAX_TARGET_ROWS)
-    small = sizes.where(F.col("_n") <= GATHER).select(*keys)
-    big = sizes.where(F.col("_n") > GATHER).select(*keys)
-    out = None
-    if not small.isEmpty():
-        sv = vals.join(checked_broadcast(small, _MAX_TARGET_ROWS), keys, "left_semi")
-        agg = sv.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.min("_x").alias("min"), F.max("_x").alias("max"),
-            F.percentile("_x", [float(p) for p in probs]).alias("_q"))
-        out = agg.select(*keys, "n", "min", "max", *[F.get("_q", i).alias(f"q{i}") for i in range(len(probs))])
-    if not big.isEmpty():
-        bv = df.join(checked_broadcast(big, _MAX_TARGET_ROWS), keys, "left_semi")
-        refined = _refined_quantiles(bv, keys, value, probs)
-        out = refined if out is None else out.unionByName(refined)
-    if out is None:
-        return _refined_quantiles(df, keys, value, probs)  # no values at all: an empty result
-    return out
-
-
-def _refined_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
     keys = list(keys)
     work_dir(df.sparkSession)  # makes sure checkpoints have a home
-    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()).persist()
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"))
-
-    # Wanted ranks: k and k+1 of every probability.
-    pos = (F.col("n") - 1) * F.col("_p")
-    wanted = stats.withColumn("_ps", F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
-    wanted = wanted.select(*keys, "n", "_min", "_max", F.inline("_ps"))
-    wanted = wanted.withColumn("_pos", pos).withColumn("_k0", F.floor(F.col("_pos")).cast("long"))
-    wanted = wanted.withColumn("_k1", F.least(F.col("_k0") + 1, F.col("n") - 1))
-    ranks = (wanted.select(*keys, F.explode(F.array_distinct(F.array("_k0", "_k1"))).alias("_k"), "_min", "_max", "n")
-             .dropDuplicates([*keys, "_k"]))
-
-    # State per (group, rank): the rank lies in [lo, hi]; `below` rows are < lo.
-    state = ranks.select(*keys, "_k", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"),
-                         F.lit(0).cast("long").alias("_below"), F.col("n").alias("_cnt"))
-    state = _pin(state)
-    resolved = []
-    for _ in range(MAX_PASSES):
-        done_cond = (F.col("_cnt") <= GATHER) | (F.col("_lo") == F.col("_hi"))
-        open_state = state.where(~done_cond)
-        resolved.append(state.where(done_cond))
-        if open_state.isEmpty():
-            state = None
-            break
-        st = checked_broadcast(open_state, _MAX_TARGET_ROWS)
-        width = F.col("_hi") - F.col("_lo")
-        binned = (vals.join(st, keys)
-                  .where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-                  .withColumn("_bin", F.least(F.floor((F.col("_x") - F.col("_lo")) / width * BINS), F.lit(BINS - 1)).cast("int")))
-        counts = binned.groupBy(*keys, "_k", "_below", "_bin").agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_bmin"), F.max("_x").alias("_bmax"))
-        w = Window.partitionBy(*keys, "_k").orderBy("_bin")
-        counts = counts.withColumn("_before", F.col("_below") + F.coalesce(
-            F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        nxt = counts.where((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_c")))
-        state = nxt.select(*keys, "_k", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"),
-                           F.col("_before").alias("_below"), F.col("_c").alias("_cnt"))
-        state = _pin(state)
-    if state is not None:
-        resolved.append(state)
-    final = resolved[0]
-    for r in resolved[1:]:
-        final = final.unionByName(r)
-    final = checked_broadcast(final, _MAX_TARGET_ROWS)
-
-    # Gather the few rows of each final range and pick the wanted one.
-    picked = (vals.join(final, keys)
-              .where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-              .groupBy(*keys, "_k", "_below", "_lo", "_hi")
-              .agg(F.sort_array(F.collect_list(F.when(F.col("_lo") < F.col("_hi"), F.col("_x")))).alias("_vs")))
-    picked = picked.select(*keys, "_k", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
-                           .otherwise(F.get(F.col("_vs"), (F.col("_k") - F.col("_below")).cast("int"))).alias("_v"))
-
-    v0 = picked.select(*keys, F.col("_k").alias("_k0"), F.col("_v").alias("_v0"))
-    v1 = picked.select(*keys, F.col("_k").alias("_k1"), F.col("_v").alias("_v1"))
-    q = (wanted.join(v0, [*keys, "_k0"]).join(v1, [*keys, "_k1"])
-         .withColumn("_q", F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))))
-    wide = q.groupBy(*keys).pivot("_pi", list(range(len(probs)))).agg(F.first("_q"))
-    for i in range(len(probs)):
-        wide = wide.withColumnRenamed(str(i), f"q{i}")
-    return stats.join(wide, keys).withColumnRenamed("_min", "min").withColumnRenamed("_max", "max")
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+                .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_rows")))
+    parted = counts.repartitionByRange(*keys, "_x").withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    group = Window.partitionBy(*keys)
+
+    def rows_before(w):
+        return F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
+
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = [(F.floor(at), F.least(F.floor(at) + 1, F.col("n") - 1)) for at in places]
+    wanted = F.lit(False)
+    for low, high in ranks:
+        wanted = wanted | holds(low) | holds(high)
+    parts = parted.groupBy(*keys, "_part").agg(F.sum("_rows").alias("_rows")).select(
+        *keys, "_part", "_rows", rows_before(group.orderBy("_part")).alias("_before"), F.sum("_rows").over(group).alias("n"))
+    # At most two parts per group and probability.
+    hit = parts.where(wanted).select(*keys, "_part", "n", F.col("_before").alias("_start"))
+    numbered = parted.join(F.broadcast(hit), [*keys, "_part"]).withColumn(
+        "_before", F.col("_start") + rows_before(Window.partitionBy(*keys, "_part").orderBy("_x")))
+    found = numbered.groupBy(*keys, "n").agg(*[
+        F.max(F.when(holds(rank), F.col("_x"))).alias(f"_{side}{i}")
+        for i, pair in enumerate(ranks) for side, rank in zip(("low", "high"), pair)])
+    return found.select(*keys, "n", *[
+        (F.col(f"_low{i}") + (at - F.floor(at)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+        for i, at in enumerate(places)])

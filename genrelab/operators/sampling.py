@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..functions.hashing import row_hash
-from ..session import work_dir
+from .common import small_table
 
 KEY = ("row_id", "copy_no")
 BUCKET_BITS = 14
-_MAX_OFFSET_ROWS = 2_000_000
 
 
 def _with_hash(df: DataFrame, seed: int, purpose: str, keys=KEY) -> DataFrame:
@@ -40,20 +39,13 @@ def _offsets(hashed: DataFrame, group: str) -> DataFrame:
 def _ranked(df: DataFrame, group: str, seed: int, purpose: str, keys=KEY, limit=None):
     """(rows with _rank and _n, {group value: group size}).
 
-    The offsets table (groups x buckets) is taken once as rows; it is both
-    the broadcast side of the join and the source of the group sizes.
+    The offsets table has one row per group and bucket (groups are classes),
+    and is both the broadcast side of the join and the source of group sizes.
     """
     hashed = _with_hash(df, seed, purpose, keys)
-    offsets = _offsets(hashed, group)
-    rows = offsets.limit(_MAX_OFFSET_ROWS + 1).collect()
-    if len(rows) <= _MAX_OFFSET_ROWS:
-        sizes = {r[group]: r["_n"] for r in rows}
-        offsets = F.broadcast(df.sparkSession.createDataFrame(rows, offsets.schema))
-    else:  # too many (group, bucket) cells to broadcast: shuffle-join them
-        work_dir(df.sparkSession)
-        offsets = offsets.checkpoint()
-        sizes = {r[group]: r["_n"] for r in offsets.select(group, "_n").distinct().collect()}
-    joined = hashed.join(offsets, [group, "_b"])
+    offsets = small_table(_offsets(hashed, group))
+    sizes = {r[group]: r["_n"] for r in offsets.select(group, "_n").distinct().collect()}
+    joined = hashed.join(F.broadcast(offsets), [group, "_b"])
     if limit is not None:
         joined = joined.where(F.col("_off") < limit)
     w = Window.partitionBy(group, "_b").orderBy("_h", *keys)

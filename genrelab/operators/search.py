@@ -87,12 +87,13 @@ def grid_search(z: DataFrame, features=preset.FEATURES, label: str = "main_genre
                 lp, mc, vc, eps = models_[int(f)]
                 zz = part[features].to_numpy(dtype=float)
                 truth = part[label].map({c: i for i, c in enumerate(classes)}).to_numpy()
-                d2 = (zz[:, None, :] - mc[None, :, :]) ** 2          # rows x classes x features
+                known = ~np.isnan(zz)                                # a missing feature is left out
+                d2 = np.where(known[:, None, :], (zz[:, None, :] - mc[None, :, :]) ** 2, 0.0)  # rows x classes x features
                 for s in range(0, len(eps), _CHUNK):
                     e = eps[s:s + _CHUNK]
                     vv = vc[None, :, :] + e[:, None, None]           # cands x classes x features
-                    ll = lp[None, :] - 0.5 * np.log(2 * np.pi * vv).sum(-1)   # cands x classes
-                    sc = ll[None, :, :] - 0.5 * (d2[:, None, :, :] / vv[None]).sum(-1)  # rows x cands x classes
+                    sc = np.stack([lp[c] - 0.5 * (known @ np.log(2 * np.pi * vv[:, c]).T + d2[:, c] @ (1 / vv[:, c]).T)
+                                   for c in range(len(lp))], axis=-1)  # rows x cands x classes
                     sc = np.where(np.isnan(sc), -np.inf, sc)
                     pred = sc.argmax(-1)                               # first max wins ties
                     hits = (pred == truth[:, None]).sum(0)

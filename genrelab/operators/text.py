@@ -2,16 +2,20 @@
 probabilities and token attributions.
 
 Words are lower-cased runs of letters and digits, so the model reads text
-case-insensitively. The vocabulary is capped by a size parameter, which is
-what bounds every broadcast or literal lookup built from it.
+case-insensitively. The classifier reads every word: words are hashed into a
+fixed number of columns, so its size does not grow with the language. The
+vocabulary of a given size serves the encoding into token ids only.
 """
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -19,6 +23,8 @@ from ..functions import text as txt
 
 SPECIALS = [(preset.PAD_TOKEN, 0), (preset.UNK_TOKEN, 1), (preset.CLS_TOKEN, 2), (preset.SEP_TOKEN, 3)]
 
+COLUMNS = 1 << 16  # words are hashed into this many model columns
+
 
 def with_words(df: DataFrame, text: str = "text", out: str = "words") -> DataFrame:
     return df.withColumn(out, F.coalesce(txt.words(F.col(text)), F.array().cast("array<string>")))
@@ -49,10 +55,15 @@ def encode(df: DataFrame, vocab: dict, max_len: int | None = preset.MAX_TOKENS,
 
     max_len=None keeps every word and adds no padding.
     """
-    keys = [k for k in vocab if k not in dict(SPECIALS)]
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(int(vocab[k])) for k in keys]))
+    known = {token: i for token, i in vocab.items() if token not in dict(SPECIALS)}
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        places = pc.index_in(texts.flatten(), value_set=pa.array(known, pa.string()))
+        ids = pa.array(known.values(), pa.int32()).take(places).fill_null(dict(SPECIALS)[preset.UNK_TOKEN])
+        return pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), ids)
+
     used = F.col(words) if max_len is None else F.slice(F.col(words), 1, max_len - 2)
-    ids = F.transform(used, lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(1)))
+    ids = F.arrow_udf(look_up, "array<int>")(used)
     seq = F.concat(F.array(F.lit(2)), ids, F.array(F.lit(3)))
     pad = F.greatest(F.lit(max_len or 0) - F.size(seq), F.lit(0))
     return df.withColumn("_seq", seq).withColumns({
@@ -61,74 +72,69 @@ def encode(df: DataFrame, vocab: dict, max_len: int | None = preset.MAX_TOKENS,
     }).drop("_seq")
 
 
-def text_pipeline(vocab_tokens, max_iter: int = 100, reg: float = 0.001) -> Pipeline:
-    """Counts over the fixed vocabulary, IDF weights, multinomial logistic regression."""
-    cv = CountVectorizerModel.from_vocabulary(list(vocab_tokens), inputCol="words", outputCol="tf")
+def model_columns(words: str = "words") -> Column:
+    """The model column of each word, in text order."""
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(COLUMNS)).cast("int"))
+
+
+def _model_input(df: DataFrame, *keep) -> DataFrame:
+    return df.select(*keep, model_columns().cast("array<string>").alias("columns"))
+
+
+def fit(train: DataFrame, max_iter: int = 100, reg: float = 0.001) -> PipelineModel:
+    """Counts per column, IDF weights, multinomial logistic regression."""
+    counts = CountVectorizerModel.from_vocabulary([str(i) for i in range(COLUMNS)], inputCol="columns", outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="tfidf")
     lr = LogisticRegression(featuresCol="tfidf", labelCol="label", family="multinomial",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False)
-    return Pipeline(stages=[cv, idf, lr])
-
-
-def fit(train: DataFrame, vocab_tokens, max_iter: int = 100) -> PipelineModel:
-    return text_pipeline(vocab_tokens, max_iter).fit(train.select("words", F.col("label").cast("double")))
+    return Pipeline(stages=[counts, idf, lr]).fit(_model_input(train, F.col("label").cast("double").alias("label")))
 
 
 def loss_history(model: PipelineModel) -> list:
     return list(model.stages[-1].summary.objectiveHistory)
 
 
-def probabilities(model: PipelineModel, df: DataFrame, keep) -> DataFrame:
-    """keep... and probs (array<double> in label-code order)."""
-    out = model.transform(df.select(*keep, "words"))
-    return out.select(*keep, vector_to_array("probability").alias("probs"))
-
-
-def coefficient_table(model: PipelineModel) -> DataFrame:
-    """(token, idf, coefs array in label order): one row per vocabulary word."""
-    cv, idf, lr = model.stages
-    w = lr.coefficientMatrix.toArray()               # classes x vocabulary
-    weights = idf.idf.toArray()
-    rows = [(t, float(weights[j]), [float(x) for x in w[:, j]]) for j, t in enumerate(cv.vocabulary)]
-    return SparkSession.getActiveSession().createDataFrame(rows, "token string, idf double, coefs array<double>")
-
-
-def token_attribution(df: DataFrame, model: PipelineModel, coefs: DataFrame, keys=("row_id", "copy_no")) -> DataFrame:
-    """(keys..., pos, token, score): IDF x (predicted-class weight - mean of the other
-    classes' weights), floored at 0; words outside the vocabulary score 0."""
-    probs = probabilities(model, df, list(keys))
-    pred = probs.select(*keys, (F.array_position("probs", F.array_max("probs")) - 1).cast("int").alias("_p"))
-    toks = df.select(*keys, F.posexplode("words").alias("pos", "token"))
-    toks = toks.join(pred, list(keys)).join(F.broadcast(coefs), "token", "left")
-    k = F.size("coefs")
-    mine = F.get(F.col("coefs"), F.col("_p"))
-    others = (F.aggregate("coefs", F.lit(0.0), lambda a, v: a + v) - mine) / F.greatest(k - 1, F.lit(1))
-    score = F.coalesce(F.greatest(F.col("idf") * (mine - others), F.lit(0.0)), F.lit(0.0))
-    return toks.select(*keys, F.col("pos").cast("int"), "token", score.alias("score"))
-
-
-def bag_of_words_predictor(vocab: dict, model: PipelineModel, n_classes: int):
-    """A numpy model over encoded ids that reproduces the linear text model on
-    the encoded words (counts x IDF x coefficients + intercepts, softmax)."""
-    cv, idf, lr = model.stages
-    col = {t: j for j, t in enumerate(cv.vocabulary)}
-    size = max(vocab.values()) + 1
-    w = np.zeros((size, n_classes))
-    coef = lr.coefficientMatrix.toArray()
-    weights = idf.idf.toArray()
-    for t, i in vocab.items():
-        j = col.get(t)
-        if j is not None:
-            w[i, :coef.shape[0]] = coef[:, j] * weights[j]
-    b = np.zeros(n_classes)
-    b[:coef.shape[0]] = lr.interceptVector.toArray()
+def with_probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Adds probs (array<double> in label-code order) to rows with words."""
+    out = model.transform(_model_input(df, *df.columns))
+    return out.select(*df.columns, vector_to_array("probability").alias("probs"))
+
+
+def linear_weights(model: PipelineModel):
+    """(columns x classes weights with IDF folded in, intercepts)."""
+    _, idf, lr = model.stages
+    return lr.coefficientMatrix.toArray().T * idf.idf.toArray()[:, None], lr.interceptVector.toArray()
+
+
+def word_scores(model: PipelineModel) -> Column:
+    """How strongly each word pushes its text to the predicted class, in text order.
+
+    The word's weight for that class minus the mean of its other weights,
+    floored at 0; a word never seen in training scores 0.
+    """
+    weights, intercepts = linear_weights(model)
+
+    def one(columns) -> np.ndarray:
+        w = weights[np.asarray(columns, dtype=np.int64)]
+        best = int((w.sum(axis=0) + intercepts).argmax())
+        others = (w.sum(axis=1) - w[:, best]) / max(w.shape[1] - 1, 1)
+        return np.maximum(w[:, best] - others, 0.0)
+
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(one)
+
+    return F.pandas_udf(score, "array<double>")(model_columns())
+
+
+def encoded_text_predictor(model: PipelineModel):
+    """A numpy model over padded texts, each word encoded as its model column plus 1 and padding as 0."""
+    weights, intercepts = linear_weights(model)
+    weights = np.vstack([np.zeros(weights.shape[1]), weights])
 
     def make():
         def predict(ids):
-            ids = np.asarray(ids, dtype=np.int64).reshape(len(ids), -1)
-            logits = w[ids].sum(axis=1) + b
-            logits -= logits.max(axis=1, keepdims=True)
-            e = np.exp(logits)
-            return (e / e.sum(axis=1, keepdims=True)).astype(np.float64)
+            logits = weights[ids].sum(axis=1) + intercepts
+            e = np.exp(logits - logits.max(axis=1, keepdims=True))
+            return e / e.sum(axis=1, keepdims=True)
         return predict
     return make

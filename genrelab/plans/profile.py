@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from .. import preset
 from ..operators import profile as prof
 from ..operators import sampling as samp
+from ..session import work_dir
 from . import inputs
 from .sql_common import PREPARED_CTES, FEATURE_ORDER_SQL
 
@@ -179,30 +180,32 @@ def redundant_feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- sampling -----------------------------------------------------------------
 
+def _balanced(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    """The balanced sample with its keys, genre and columns, stored so that later steps do not read the films again."""
+    work_dir(spark)
+    films = inputs.prepared(spark, tables_dir, keep_raw=True).select("row_id", "copy_no", "main_genre", *columns)
+    return samp.balanced_sample(films).checkpoint()
+
+
 def balanced_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.prepared(spark, tables_dir)
-    return samp.balanced_sample(p).select("row_id", "copy_no", "main_genre")
+    return _balanced(spark, tables_dir)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.prepared(spark, tables_dir)
-    return samp.stratified_split(samp.balanced_sample(p)).select("row_id", "copy_no", "main_genre", "split")
+    return samp.stratified_split(_balanced(spark, tables_dir)).select("row_id", "copy_no", "main_genre", "split")
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.prepared(spark, tables_dir)
-    train = samp.stratified_split(samp.balanced_sample(p)).where(F.col("split") == "train")
+    train = samp.stratified_split(_balanced(spark, tables_dir)).where(F.col("split") == "train")
     return samp.stratified_folds(train).select("row_id", "copy_no", "main_genre", "fold")
 
 
 def fixed_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.prepared(spark, tables_dir, keep_raw=True)
-    return samp.fixed_sample(samp.balanced_sample(p)).select("row_id", "copy_no", "main_genre", "budget", "gross")
+    return samp.fixed_sample(_balanced(spark, tables_dir, "budget", "gross"))
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.prepared(spark, tables_dir)
-    return prof.split_summary(samp.stratified_split(samp.balanced_sample(p)))
+    return prof.split_summary(samp.stratified_split(_balanced(spark, tables_dir)))
 
 
 SPLIT_SUMMARY_SQL = (PREPARED_CTES + """,
@@ -217,8 +220,7 @@ FROM s WHERE train > 0 AND total - train > 0""")
 
 
 def class_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = inputs.prepared(spark, tables_dir)
-    train = samp.stratified_split(samp.balanced_sample(p)).where(F.col("split") == "train")
+    train = samp.stratified_split(_balanced(spark, tables_dir, *preset.FEATURES)).where(F.col("split") == "train")
     return prof.class_means(train)
 
 
@@ -240,9 +242,9 @@ def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     feature pairs with display names. Columns: section, class, item, metric,
     value.
     """
-    p = inputs.prepared(spark, tables_dir, keep_raw=True).persist()
+    p = inputs.prepared(spark, tables_dir, keep_raw=True).select("main_genre", "title_year", *preset.FEATURES)
     names = prof.display_names(inputs.feature_labels(spark, tables_dir))
-    split = samp.stratified_split(samp.balanced_sample(p))
+    split = samp.stratified_split(_balanced(spark, tables_dir))
     pairs = prof.with_names(prof.with_names(prof.high_corr_pairs(prof.corr_matrix(p)), names, "a", "name_a"),
                             names, "b", "name_b")
     parts = [

@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..functions.probs import class_at
+from ..functions.probs import argmax_index, class_at, first_n
+from ..operators import bayes
+from ..operators import feedback as fb
+from ..operators import profile as prof
 from ..operators import sampling as samp
 from ..operators import text as tx
 from ..session import scoped_dir, work_dir
-from ..sources import models, store
+from ..sources import feedback_log, models, store
+from ..sources.tables import table_path
 from . import inputs
+from .feedback import lookup_by_title
+from .numeric import fitted_films
 from .sql_common import PREPARED_CTES
 
 KEYS = ("row_id", "copy_no")
+LABEL_COLUMNS = [*KEYS, "main_genre", "label"]
 CLASSES = list(preset.CLASSES)
-SETTINGS = {"cap": preset.CLASS_CAP, "seed": preset.SEED, "test": preset.TEST_SHARE, "vocab": preset.VOCAB_SIZE,
-            "max_iter": 100, "reg": 0.001}
+SETTINGS = {"seed": preset.SEED, "test": preset.TEST_SHARE, "columns": tx.COLUMNS, "max_iter": 100, "reg": 0.001}
 
 
 def _prepared_words(spark, tables_dir):
@@ -37,84 +43,96 @@ def encode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.encode(p, vocab).select(*KEYS, "input_ids", "attention_mask", "label")
 
 
-def _split(spark, tables_dir, cap=preset.CLASS_CAP):
-    work_dir(spark)
-    p = _prepared_words(spark, tables_dir).persist()
-    return samp.stratified_split(samp.balanced_sample(p, cap=cap)).checkpoint()
+def with_prediction(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Adds probs of the classes, prediction and confidence to rows with words."""
+    out = tx.with_probabilities(model, df).withColumn("probs", first_n(F.col("probs"), len(CLASSES)))
+    return out.withColumns({"prediction": class_at(CLASSES, argmax_index(F.col("probs"))), "confidence": F.array_max("probs")})
+
 
+def _fit_and_save(spark: SparkSession, sample: DataFrame, path: str) -> None:
+    """Train on the rows of split 'train'; save model, losses, held-out predictions and their accuracy."""
+    sample = tx.with_words(sample)
+    model = tx.fit(sample.where(F.col("split") == "train"), SETTINGS["max_iter"], SETTINGS["reg"])
+    model.write().overwrite().save(f"{path}/pipeline")
+    test = with_prediction(model, sample.where(F.col("split") == "test").select(*KEYS, "main_genre", "words"))
+    store.write_predictions(test.withColumns({"model": F.lit("text"), "truth": F.col("main_genre")}), f"{path}/predictions")
+    right = (F.col("prediction") == F.col("truth")).cast("double")
+    models.save_tables(spark, path, {
+        "loss": spark.createDataFrame([(i, float(v)) for i, v in enumerate(tx.loss_history(model))], "iteration int, loss double"),
+        "accuracy": store.read_predictions(spark, f"{path}/predictions").agg(F.avg(right).alias("test_accuracy")),
+    })
 
-def _trained(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP):
-    """(sample with split, model, vocabulary dict): reuses a saved model with the same fingerprint."""
-    sample = _split(spark, tables_dir, cap)
-    train = sample.where(F.col("split") == "train")
-    fp = models.fingerprint(models.content_hash(train.select(*KEYS, "text", "label")), {**SETTINGS, "cap": cap})
+
+def trained(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> str:
+    """The folder of the saved text model for these films and settings; trains it if there is none."""
+    work_dir(spark)
+    films = inputs.prepared(spark, tables_dir).select(*LABEL_COLUMNS, "text")
+    fp = models.fingerprint(models.content_hash(films), {**SETTINGS, "cap": cap})
     path = models.model_path(scoped_dir(spark, "text_model", tables_dir), "text", fp)
-    if store.path_exists(spark, f"{path}/_COMPLETE"):
-        model = PipelineModel.load(f"{path}/pipeline")
-        vocab = tx.vocab_dict(spark.read.parquet(f"{path}/vocabulary"))
-    else:
-        vdf = tx.build_vocabulary(train)
-        vdf.write.mode("overwrite").parquet(f"{path}/vocabulary")
-        vocab = tx.vocab_dict(spark.read.parquet(f"{path}/vocabulary"))
-        words = [t for t, _ in sorted(vocab.items(), key=lambda kv: kv[1]) if vocab[t] >= len(tx.SPECIALS)]
-        model = tx.fit(train, words, SETTINGS["max_iter"])
-        model.write().overwrite().save(f"{path}/pipeline")
-        spark.createDataFrame([(i, float(v)) for i, v in enumerate(tx.loss_history(model))],
-                              "iteration int, loss double").write.mode("overwrite").parquet(f"{path}/loss")
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}/_COMPLETE")
-    return sample, model, vocab, path
+    if models.load_tables(spark, path, ["loss"]) is None:
+        chosen = films if cap is None else samp.balanced_sample(films, cap=cap).checkpoint()
+        _fit_and_save(spark, samp.stratified_split(chosen).checkpoint(), path)
+    return path
 
 
-def text_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loss after each training iteration of the text model."""
-    _, _, _, path = _trained(spark, tables_dir)
-    return spark.read.parquet(f"{path}/loss")
+def _model(spark, tables_dir) -> PipelineModel:
+    return PipelineModel.load(f"{trained(spark, tables_dir)}/pipeline")
 
 
-def _predictions(model, df):
-    pr = tx.probabilities(model, df, [*KEYS, "main_genre"])
-    p4 = F.slice("probs", 1, len(CLASSES))
-    idx = (F.array_position(p4, F.array_max(p4)) - 1).cast("int")
-    return pr.select(*KEYS, F.col("main_genre").alias("truth"), class_at(CLASSES, idx).alias("prediction"),
-                     F.array_max(p4).alias("confidence"), "probs")
+def text_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss after each training iteration of the text model."""
+    return spark.read.parquet(f"{trained(spark, tables_dir)}/loss")
 
 
 def train_text_model(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> DataFrame:
-    """Train on the training split's text; held-out predictions, also saved to the store.
+    """Train on the training split's text; held-out predictions, also saved beside the model.
 
     cap=None trains on every prepared film (stratified split, no balancing).
     """
-    sample, model, _, path = _trained(spark, tables_dir, cap)
-    pred = _predictions(model, sample.where(F.col("split") == "test")).drop("probs")
-    out = f"{path}/predictions"
-    store.write_predictions(pred.select(F.lit("text").alias("model"), *pred.columns), out)
-    return store.read_predictions(spark, out).select(*KEYS, "truth", "prediction", "confidence")
+    path = trained(spark, tables_dir, cap)
+    return store.read_predictions(spark, f"{path}/predictions").select(*KEYS, "truth", "prediction", "confidence")
+
+
+def retrain_text_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the text model on all films and the users' corrections; predictions of its new test split.
+
+    Rows are split on their labels alone, and each film's text is joined
+    afterwards. The model, its test predictions and accuracy are saved.
+    """
+    path = scoped_dir(spark, "text_feedback", tables_dir)
+    log = feedback_log.read_feedback(spark, table_path(tables_dir, "feedback"))
+    counted, _ = fb.counted_corrections(fb.wrong_feedback(log))
+    films = inputs.prepared(spark, tables_dir)
+    labels = fb.upweight_union(films, counted, cols=LABEL_COLUMNS).checkpoint()
+    sample = samp.stratified_split(labels).join(films.select("row_id", "text"), "row_id").checkpoint()
+    _fit_and_save(spark, sample, path)
+    return store.read_predictions(spark, f"{path}/predictions").select(*KEYS, "truth", "prediction", "confidence")
 
 
 def text_predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each genre for every prepared film under the trained text model."""
-    _, model, _, _ = _trained(spark, tables_dir)
-    pr = tx.probabilities(model, _prepared_words(spark, tables_dir), list(KEYS))
-    return pr.select(*KEYS, F.posexplode(F.slice("probs", 1, len(CLASSES))).alias("_i", "prob")).select(
+    films = _prepared_words(spark, tables_dir).select(*KEYS, "words")
+    return with_prediction(_model(spark, tables_dir), films).select(*KEYS, F.posexplode("probs").alias("_i", "prob")).select(
         *KEYS, class_at(CLASSES, F.col("_i")).alias("class"), "prob")
 
 
 def token_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per film and word position, how strongly the word pushes the text model to its prediction."""
-    _, model, _, _ = _trained(spark, tables_dir)
-    return tx.token_attribution(_prepared_words(spark, tables_dir), model, tx.coefficient_table(model))
+    films = _prepared_words(spark, tables_dir).select(*KEYS, "words", tx.word_scores(_model(spark, tables_dir)).alias("scores"))
+    words = films.select(*KEYS, F.posexplode(F.arrays_zip("words", "scores")).alias("pos", "word"))
+    return words.select(*KEYS, "pos", F.col("word.words").alias("token"), F.col("word.scores").alias("score"))
 
 
 def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run a supplied model over encoded films in batches; label and arg-max prediction.
 
-    The supplied model here is the trained text model restated over encoded
-    ids; any make-model function with the same signature can be passed to
-    run_batches. Texts are encoded whole, however long.
+    The supplied model here is the trained text model over encoded words; any
+    make-model function with the same signature can be passed to run_batches.
+    Texts are encoded whole, however long.
     """
-    _, model, vocab, _ = _trained(spark, tables_dir)
-    enc = tx.encode(_prepared_words(spark, tables_dir), vocab, max_len=None)
-    return run_batches(enc, tx.bag_of_words_predictor(vocab, model, len(CLASSES)))
+    words = F.transform(tx.model_columns(), lambda c: c + 1)
+    encoded = _prepared_words(spark, tables_dir).select(*KEYS, "label", words.alias("input_ids"))
+    return run_batches(encoded, tx.encoded_text_predictor(_model(spark, tables_dir)))
 
 
 def run_batches(encoded: DataFrame, make_model, batch_size: int = 16) -> DataFrame:
@@ -138,37 +156,28 @@ def run_batches(encoded: DataFrame, make_model, batch_size: int = 16) -> DataFra
 def explain_film_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each title in the verdict log: both models' genre probabilities, the
     strongest numeric features, the most influential words and a verdict."""
-    from ..operators import bayes
-    from ..operators import profile as prof
-    from .feedback import lookup_by_title
-    from .numeric import _attr
-
-    _, z, gmodel, attr = _attr(spark, tables_dir)
-    look = lookup_by_title(spark, tables_dir).select("title", "row_id")
-    films = z.where(F.col("copy_no") == 0).join(look, "row_id")
-    gp = films.select("title", *KEYS, "main_genre", gmodel.probabilities().alias("gnb_probs"))
-    names = prof.display_names(inputs.feature_labels(spark, tables_dir))
-    top = prof.with_names(bayes.top_attributions(attr, k=3), names, "feature", "name")
-    feats = top.groupBy(*KEYS).agg(F.sort_array(F.collect_list(F.struct("rank", "name"))).alias("_f"))
-    _, tmodel, _, _ = _trained(spark, tables_dir)
-    words = tx.with_words(films.select("title", *KEYS, "text"))
-    tp = tx.probabilities(tmodel, words, [*KEYS])
-    tokens = tx.token_attribution(words, tmodel, tx.coefficient_table(tmodel))
-    best = tokens.where(F.col("score") > 0).groupBy(*KEYS).agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "pos", "token"))), 1,
-                preset.TOP_WORDS).alias("_w"))
-    out = gp.join(tp, list(KEYS)).join(feats, list(KEYS), "left").join(best, list(KEYS), "left")
-    g4, t4 = F.col("gnb_probs"), F.slice("probs", 1, len(CLASSES))
-    gpred = class_at(CLASSES, (F.array_position(g4, F.array_max(g4)) - 1).cast("int"))
-    tpred = class_at(CLASSES, (F.array_position(t4, F.array_max(t4)) - 1).cast("int"))
-    return out.select(
-        "title", "row_id", F.col("main_genre").alias("truth"),
-        gpred.alias("gnb_prediction"), F.array_max(g4).alias("gnb_confidence"), g4.alias("gnb_probs"),
-        tpred.alias("text_prediction"), F.array_max(t4).alias("text_confidence"), t4.alias("text_probs"),
-        F.transform(F.coalesce("_f", F.array()), lambda s: s["name"]).alias("top_features"),
-        F.transform(F.coalesce("_w", F.array()), lambda s: s["token"]).alias("top_words"),
-        (gpred == F.col("main_genre")).alias("gnb_correct"), (tpred == F.col("main_genre")).alias("text_correct"))
-
+    films, numeric_model = fitted_films(spark, tables_dir)
+    requests = lookup_by_title(spark, tables_dir).select("title", "row_id")
+    asked = films.where(F.col("copy_no") == 0).join(requests, "row_id").withColumn("gnb_probs", numeric_model.probabilities())
+    asked = bayes.attribution(bayes.predict(asked, numeric_model), numeric_model,
+                              ["title", "row_id", "main_genre", "text", "gnb_probs", "confidence"])
+    # One name per feature.
+    names = {r["feature"]: r["name"] for r in prof.display_names(inputs.feature_labels(spark, tables_dir)).collect()}
+    features = bayes.strongest(3, details=lambda f: {"name": F.lit(names[f])})
+    asked = tx.with_words(asked.select(
+        "title", "row_id", F.col("main_genre").alias("truth"), F.col("prediction").alias("gnb_prediction"),
+        F.col("confidence").alias("gnb_confidence"), "gnb_probs", F.transform(features, lambda s: s["name"]).alias("top_features"),
+        "text"))
+    text_model = _model(spark, tables_dir)
+    asked = with_prediction(text_model, asked).withColumn("scores", tx.word_scores(text_model))
+    pushing = F.filter(F.zip_with("scores", "words", lambda s, w: F.struct((-s).alias("score"), w.alias("word"))),
+                       lambda pair: pair["score"] < 0)
+    top_words = F.slice(F.array_sort(F.array_distinct(pushing)), 1, preset.TOP_WORDS)
+    return asked.select(
+        "title", "row_id", "truth", "gnb_prediction", "gnb_confidence", "gnb_probs",
+        F.col("prediction").alias("text_prediction"), F.col("confidence").alias("text_confidence"), F.col("probs").alias("text_probs"),
+        "top_features", F.transform(top_words, lambda pair: pair["word"]).alias("top_words"),
+        (F.col("gnb_prediction") == F.col("truth")).alias("gnb_correct"), (F.col("prediction") == F.col("truth")).alias("text_correct"))
 
 
 _TOKENS = (PREPARED_CTES + r""", tok AS (

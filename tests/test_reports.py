@@ -71,9 +71,7 @@ def test_log_append_is_idempotent(spark, scratch):
     assert all(r["logged_at"] is not None for r in stored)
 
 
-def test_exact_quantiles_match_numpy(spark, monkeypatch):
-    import genrelab.operators.quantiles as q
-    monkeypatch.setattr(q, "GATHER", 50)  # force several refinement passes
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(11)
     vals = {"A": rng.lognormal(0, 2, 3000), "B": np.repeat([1.0, 2.0], 700), "C": np.array([5.0])}
     rows = [(g, float(v)) for g, vs in vals.items() for v in vs]
