@@ -37,18 +37,21 @@ def accuracy(pred: DataFrame) -> DataFrame:
         F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("accuracy"))
 
 
-def _models_by_classes(pred: DataFrame, classes, *names) -> DataFrame:
-    """Every model present, crossed with the class list once per name (a narrow explode)."""
-    out = pred.select("model").distinct()
+def _models_by_classes(models: DataFrame, classes, *names) -> DataFrame:
+    """Every model, crossed with the class list once per name (a narrow explode)."""
+    out = models.select("model").distinct()
     for n in names:
         out = out.withColumn(n, F.explode(F.array(*[F.lit(c) for c in classes])))
     return out
 
 
-def confusion_matrix(pred: DataFrame, classes=preset.CLASSES) -> DataFrame:
-    """(model, truth, prediction, n): dense cells, zero cells included."""
+def confusion_matrix(pred: DataFrame, classes=preset.CLASSES, models: DataFrame = None) -> DataFrame:
+    """(model, truth, prediction, n): dense cells, zero cells included.
+
+    models is a table naming the models to report, by default those in pred.
+    """
     counts = pred.groupBy("model", "truth", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    grid = _models_by_classes(pred, classes, "truth", "prediction")
+    grid = _models_by_classes(pred if models is None else models, classes, "truth", "prediction")
     return (grid.join(counts, ["model", "truth", "prediction"], "left")
                 .select("model", "truth", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
@@ -59,9 +62,9 @@ def confusion_rates(cm: DataFrame) -> DataFrame:
     return cm.withColumn("rate", F.try_divide(F.col("n").cast("double"), F.when(tot > 0, tot)))
 
 
-def class_report(pred: DataFrame, classes=preset.CLASSES) -> DataFrame:
+def class_report(pred: DataFrame, classes=preset.CLASSES, models: DataFrame = None) -> DataFrame:
     """(model, class, precision, recall, f1, support), 0 for an empty denominator."""
-    cm = confusion_matrix(pred, classes)
+    cm = confusion_matrix(pred, classes, models)
     by_truth = cm.groupBy("model", F.col("truth").alias("class")).agg(
         F.sum("n").alias("support"), F.sum(F.when(F.col("truth") == F.col("prediction"), F.col("n"))).alias("tp"))
     by_pred = cm.groupBy("model", F.col("prediction").alias("class")).agg(F.sum("n").alias("predicted"))
@@ -74,6 +77,12 @@ def class_report(pred: DataFrame, classes=preset.CLASSES) -> DataFrame:
     return r.select("model", "class", "precision", "recall", f1.alias("f1"), F.col("support").cast("long"))
 
 
+def with_best(report: DataFrame, first: str) -> DataFrame:
+    """Adds the model with the highest f1 of each class; the model named first wins ties."""
+    order = F.struct("f1", F.col("model") == first)
+    return report.withColumn("best", F.max_by("model", order).over(Window.partitionBy("class")))
+
+
 def macro_summary(report: DataFrame, acc: DataFrame) -> DataFrame:
     """Unweighted means of the per-class metrics, with accuracy."""
     m = report.groupBy("model").agg(F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),

@@ -103,6 +103,40 @@ def class_quantiles_approx(df: DataFrame, features=preset.FEATURES, label: str =
     return agg.select("feature", "class", "n", *[F.get("_q", i).alias(names[i]) for i in range(len(probs))])
 
 
+STATISTICS = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
+
+
+def class_statistics(df: DataFrame, features=preset.FEATURES, label: str = LABEL) -> DataFrame:
+    """(feature, class, n, mean, q05 ... q95): exact statistics of the non-NULL values."""
+    long = unpivot(df.select(F.col(label).alias("class"), *features), ["class"], features, "feature", "x")
+    exact = exact_quantiles(long, ["feature", "class"], "x", STATISTICS.values())
+    quantiles = exact.select("feature", "class", *[F.col(f"q{i}").alias(name) for i, name in enumerate(STATISTICS)])
+    return long.groupBy("feature", "class").agg(F.count("x").alias("n"), F.avg("x").alias("mean")).join(
+        quantiles, ["feature", "class"], "left")
+
+
+def drift(before: DataFrame, later: DataFrame, features=preset.FEATURES, classes=preset.CLASSES) -> DataFrame:
+    """(feature, class, statistic, n_train, n_later, train, later, shift) from two tables of class_statistics.
+
+    Every feature, class and statistic has a row. A difference within rounding is 0.
+    """
+    names = ("mean", *STATISTICS)
+
+    def side(stats, n, value):
+        return stats.select("feature", "class", F.col("n").alias(n), F.array(*names).alias(value))
+
+    grid = before.sparkSession.createDataFrame([(f, c) for f in features for c in classes], "feature string, class string")
+    both = grid.join(side(before, "n_train", "_train"), ["feature", "class"], "left").join(
+        side(later, "n_later", "_later"), ["feature", "class"], "left")
+    rows = both.select("feature", "class", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_train", "n_later")],
+                       F.inline(F.array(*[F.struct(F.lit(name).alias("statistic"), F.get("_train", i).alias("train"),
+                                                   F.get("_later", i).alias("later")) for i, name in enumerate(names)])))
+    moved = F.col("later") - F.col("train")
+    rounding = 1e-9 * F.greatest(F.abs("later"), F.abs("train"))
+    return rows.select("feature", "class", "statistic", "n_train", "n_later", "train", "later",
+                       F.when(F.abs(moved) < rounding, 0.0).otherwise(moved).alias("shift"))
+
+
 def class_histogram(df: DataFrame, col: str = "title_year", bins: int = 30, label: str = LABEL) -> DataFrame:
     """(class, bin, lo, hi, n) over equal-width bins shared by all classes.
 

@@ -98,8 +98,8 @@ def evaluate_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         outputs = spark.createDataFrame([], MODEL_OUTPUT_SCHEMA)
     pred = ev.scored(outputs)
-    rep = ev.class_report(pred)
-    return rep.join(ev.accuracy(pred).select("model", "accuracy"), "model").select(
+    rep = ev.class_report(pred, models=outputs)
+    return rep.join(ev.accuracy(pred).select("model", "accuracy"), "model", "left").select(
         "model", "class", "precision", "recall", "f1", "support", "accuracy")
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
+from ..functions import labels
 from ..functions import text as txt
 from ..operators import prepare as prep
 from ..session import scoped_dir
+from ..sources import tables
 from . import inputs
 from .sql_common import (COMPLETE, FEATURE_SELECT, FILMS_CLEAN, LABELLED, PREPARED_CTES, norm_title, strip)
 
@@ -112,3 +114,27 @@ RECORD_SUMMARY_SQL = (PREPARED_CTES + " SELECT row_id, movie_title AS title, CAS
                       "CAST(trunc(duration) AS INTEGER) AS minutes, content_rating AS rating, imdb_score AS score, "
                       "CAST(round_even(budget / 1e6, 0) AS BIGINT) AS budget_m, "
                       "CAST(round_even(gross / 1e6, 0) AS BIGINT) AS gross_m, main_genre, plot_keywords FROM prepared")
+
+
+def import_films_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The film catalogue from the headed CSV files it is delivered in, as films_scan gives it."""
+    return tables.read_films_csv(spark, path)
+
+
+def preparation_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per missing or unusable value: films it costs the prepared table, and films that only it costs.
+
+    One row per reason, also when it hits no film; share is over all films.
+    """
+    reasons = {f"missing {c}": F.col(c).isNull() for c in preset.SOURCE_COLUMNS}
+    reasons |= {f"{c} not positive": F.coalesce(F.col(c) <= 0, F.lit(False)) for c in ("budget", "gross")}
+    reasons["no target genre"] = F.col("genres").isNotNull() & labels.main_genre(F.col("genres")).isNull()
+    hits = inputs.films(spark, tables_dir).select(F.array(*reasons.values()).alias("hit"))
+    hits = hits.withColumn("n", F.size(F.filter("hit", lambda h: h)))
+    counts = hits.agg(F.count(F.lit(1)).alias("films"), *[
+        F.count_if(F.get("hit", i) & only).alias(f"{name}{i}")
+        for i in range(len(reasons)) for name, only in (("all", F.lit(True)), ("only", F.col("n") == 1))])
+    rows = [F.struct(F.lit(reason).alias("reason"), F.col(f"all{i}").alias("n_films"), F.col(f"only{i}").alias("n_only"))
+            for i, reason in enumerate(reasons)]
+    return counts.select("films", F.inline(F.array(*rows))).select(
+        "reason", "n_films", "n_only", F.try_divide("n_films", "films").alias("share"))

@@ -178,6 +178,17 @@ def redundant_feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("a", "b", "name_a", "name_b", "r", "impact", "rank")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature's mean and quantiles moved, per genre, from the training films to the new films.
+
+    Training films are those that no stored model was tested on.
+    """
+    tested = inputs.model_outputs(spark, tables_dir).select("row_id").distinct()
+    train = inputs.prepared(spark, tables_dir).join(tested, "row_id", "left_anti")
+    later = inputs.prepared(spark, tables_dir, name="new_films")
+    return prof.drift(prof.class_statistics(train), prof.class_statistics(later))
+
+
 # --- sampling -----------------------------------------------------------------
 
 def _balanced(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import preset
+from .store import path_exists
 
 FILM_SCHEMA = T.StructType(
     [T.StructField("row_id", T.LongType())]
@@ -59,8 +60,8 @@ def read_films(spark: SparkSession, path: str) -> DataFrame:
     return select_schema(spark.read.parquet(path), FILM_SCHEMA, "films")
 
 
-# Text read as missing in a headed CSV export (besides the empty field).
-CSV_MISSING = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+# Fields read as missing in a headed CSV export.
+CSV_MISSING = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
 
 def read_films_csv(spark: SparkSession, path: str, missing=CSV_MISSING) -> DataFrame:
@@ -68,28 +69,28 @@ def read_films_csv(spark: SparkSession, path: str, missing=CSV_MISSING) -> DataF
 
     Every field is read as text first, so columns are bound by header name,
     never by position; doubled quotes inside quoted fields are unescaped.
-    Numbers are converted with try_cast (unparseable text becomes NULL) and
-    the listed missing-value tokens become NULL in numeric columns. Text
-    columns keep their exact characters.
+    A field that is exactly one of the missing-value tokens is NULL in any
+    column, quoted or not; other text keeps its exact characters. Text that is
+    no number is NULL in a numeric column.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("inferSchema", False).csv(path))
+                .option("enforceSchema", False).csv(path))
     missing_names = [f.name for f in FILM_SCHEMA.fields if f.name not in raw.columns]
     if missing_names:
         raise ValueError(f"films: required columns missing: {', '.join(missing_names)}")
-    out = []
-    for f in FILM_SCHEMA.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StringType):
-            out.append(c.alias(f.name))
-            continue
-        c = F.when(F.trim(c).isin(*missing), F.lit(None)).otherwise(F.trim(c))
-        v = c.try_cast(f.dataType)
-        if isinstance(f.dataType, T.DoubleType):
-            v = F.nanvl(v, F.lit(None).cast("double"))
-        out.append(v.alias(f.name))
-    return raw.select(*out)
+    fields = {f.name: F.when(~F.col(f"`{f.name}`").isin(*missing), F.col(f"`{f.name}`")) for f in FILM_SCHEMA.fields}
+    numbers = {f.name for f in FILM_SCHEMA.fields if not isinstance(f.dataType, T.StringType)}
+    typed = raw.select(*[(F.trim(c).try_cast(FILM_SCHEMA[n].dataType) if n in numbers else c).alias(n) for n, c in fields.items()])
+    return select_schema(typed, FILM_SCHEMA, "films")
+
+
+def open_films(spark: SparkSession, base: str, name: str = "films") -> DataFrame:
+    """The films of a tables folder with all their columns: <name>.parquet, or headed CSV in <name>.csv."""
+    delivered = f"{base.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, table_path(base, name)) and path_exists(spark, delivered):
+        return read_films_csv(spark, delivered)
+    return spark.read.parquet(table_path(base, name))
 
 
 def read_feedback_table(spark: SparkSession, path: str) -> DataFrame:
