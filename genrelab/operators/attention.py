@@ -57,11 +57,6 @@ def scored_tokens(attn: DataFrame, wordpieces: DataFrame, layers) -> DataFrame:
         "row_id", F.col("pos").cast("int"), (total / F.size("_s")).alias("score"), "token")
 
 
-def join_scores(scores: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Pooled scores and decoded tokens as one (row_id, pos, score, token) table."""
-    return scores.join(tokens, ["row_id", "pos"]).select("row_id", "pos", "score", "token")
-
-
 def merge_subwords(scored: DataFrame) -> DataFrame:
     """(row_id, word_pos, word, score): pieces joined into words, scores averaged.
 

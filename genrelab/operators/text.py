@@ -7,10 +7,10 @@ fixed number of columns, so its size does not grow with the language. The
 vocabulary of a given size serves the encoding into token ids only.
 """
 
+import zlib
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizerModel
@@ -55,15 +55,19 @@ def encode(df: DataFrame, vocab: dict, max_len: int | None = preset.MAX_TOKENS,
 
     max_len=None keeps every word and adds no padding.
     """
+    unknown = dict(SPECIALS)[preset.UNK_TOKEN]
     known = {token: i for token, i in vocab.items() if token not in dict(SPECIALS)}
+    # A map is searched key by key, so words are spread over many small maps by checksum.
+    maps = [{"": unknown} for _ in range(len(known) // 4 + 1)]
+    for token, i in known.items():
+        maps[zlib.crc32(token.encode()) % len(maps)][token] = i
+    table = F.array(*[F.create_map(*[F.lit(x) for entry in m.items() for x in entry]) for m in maps])
 
-    def look_up(texts: pa.Array) -> pa.Array:
-        places = pc.index_in(texts.flatten(), value_set=pa.array(known, pa.string()))
-        ids = pa.array(known.values(), pa.int32()).take(places).fill_null(dict(SPECIALS)[preset.UNK_TOKEN])
-        return pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), ids)
+    def id_of(word: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.get(table, (F.crc32(word) % len(maps)).cast("int")), word), F.lit(unknown))
 
     used = F.col(words) if max_len is None else F.slice(F.col(words), 1, max_len - 2)
-    ids = F.arrow_udf(look_up, "array<int>")(used)
+    ids = F.transform(used, id_of)
     seq = F.concat(F.array(F.lit(2)), ids, F.array(F.lit(3)))
     pad = F.greatest(F.lit(max_len or 0) - F.size(seq), F.lit(0))
     return df.withColumn("_seq", seq).withColumns({
@@ -82,12 +86,17 @@ def _model_input(df: DataFrame, *keep) -> DataFrame:
 
 
 def fit(train: DataFrame, max_iter: int = 100, reg: float = 0.001) -> PipelineModel:
-    """Counts per column, IDF weights, multinomial logistic regression."""
-    counts = CountVectorizerModel.from_vocabulary([str(i) for i in range(COLUMNS)], inputCol="columns", outputCol="tf")
+    """Counts per column, IDF weights, multinomial logistic regression.
+
+    Columns that no training word falls into would have no weight, and are left out.
+    """
+    rows = _model_input(train, F.col("label").cast("double").alias("label"))
+    used = [r[0] for r in rows.select(F.explode("columns")).distinct().collect()]  # at most COLUMNS
+    counts = CountVectorizerModel.from_vocabulary(sorted(used) or ["0"], inputCol="columns", outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="tfidf")
     lr = LogisticRegression(featuresCol="tfidf", labelCol="label", family="multinomial",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False)
-    return Pipeline(stages=[counts, idf, lr]).fit(_model_input(train, F.col("label").cast("double").alias("label")))
+    return Pipeline(stages=[counts, idf, lr]).fit(rows)
 
 
 def loss_history(model: PipelineModel) -> list:
@@ -102,8 +111,10 @@ def with_probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def linear_weights(model: PipelineModel):
     """(columns x classes weights with IDF folded in, intercepts)."""
-    _, idf, lr = model.stages
-    return lr.coefficientMatrix.toArray().T * idf.idf.toArray()[:, None], lr.interceptVector.toArray()
+    counts, idf, lr = model.stages
+    weights = np.zeros((COLUMNS, lr.numClasses))
+    weights[np.array(counts.vocabulary, dtype=np.int64)] = lr.coefficientMatrix.toArray().T * idf.idf.toArray()[:, None]
+    return weights, lr.interceptVector.toArray()
 
 
 def word_scores(model: PipelineModel) -> Column:

@@ -6,8 +6,7 @@ stopped without losing or double-counting rows. The reports run as
 stateless streams: every micro-batch writes its own pre-aggregated partial
 (a replayed batch rewrites the same folder), and the report merges the
 partials, which are sums, minima and maxima. Late rows count like any other,
-and no state grows with the number of titles. A stateful complete-mode
-runner and a watermarked per-day variant are also provided.
+and no state grows with the number of titles.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +18,10 @@ from ..sources.store import is_file
 from ..sources.tables import FEEDBACK_SCHEMA
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 100) -> DataFrame:
+def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """The log as a stream. A log that is a single file is read from its
     folder with a file-name filter, since a file stream watches a folder."""
-    reader = spark.readStream.schema(FEEDBACK_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(FEEDBACK_SCHEMA)
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -43,16 +42,8 @@ def wrong_tally(stream: DataFrame) -> DataFrame:
         F.max("logged_at").alias("last_logged"))
 
 
-def daily_agreement(stream: DataFrame, watermark: str = None) -> DataFrame:
-    """Per model and UTC day: rows, rows agreeing with the user's final genre, rate.
-
-    With a watermark (say "41 days") the day is an event-time window, so
-    state for days older than the watermark is dropped and rows arriving
-    later than that are ignored: bounded state for logs whose lateness is
-    bounded. Without one every row counts, however late.
-    """
-    if watermark:
-        return _windowed_agreement(stream, watermark)
+def daily_agreement(stream: DataFrame) -> DataFrame:
+    """Per model and UTC day: rows, rows agreeing with the user's final genre, rate. Every row counts, however late."""
     cg = txt.trimmed(F.col("correct_genre"))
     target = F.when(F.coalesce(F.length(cg) > 0, F.lit(False)), cg).otherwise(txt.trimmed(F.col("real_genre")))
     recs = F.array(F.struct(F.lit("nb").alias("model"), F.col("nb_pred").alias("pred")),
@@ -64,37 +55,6 @@ def daily_agreement(stream: DataFrame, watermark: str = None) -> DataFrame:
     return agg.withColumn("rate", F.col("agree") / F.col("n"))
 
 
-def _windowed_agreement(stream: DataFrame, watermark: str) -> DataFrame:
-    cg = txt.trimmed(F.col("correct_genre"))
-    target = F.when(F.coalesce(F.length(cg) > 0, F.lit(False)), cg).otherwise(txt.trimmed(F.col("real_genre")))
-    recs = F.array(F.struct(F.lit("nb").alias("model"), F.col("nb_pred").alias("pred")),
-                   F.struct(F.lit("bert").alias("model"), F.col("bert_pred").alias("pred")))
-    long = (stream.where(F.col("logged_at").isNotNull()).withWatermark("logged_at", watermark)
-                  .select("logged_at", target.alias("target"), F.inline(recs)))
-    agree = F.coalesce(txt.trimmed(F.col("pred")) == F.col("target"), F.lit(False))
-    # Day windows in UTC: tumbling one-day windows start at midnight UTC.
-    agg = long.groupBy("model", F.window("logged_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(agree).alias("agree"))
-    return agg.select("model", utc_day(F.col("window.start")).alias("day"), "n", "agree",
-                      (F.col("agree") / F.col("n")).alias("rate"))
-
-
-def run_days_to_table(agg: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Update-mode runner for per-day results partitioned by day.
-
-    Each micro-batch carries the current values of every (model, day) group
-    it touched; a log row touches both models of its day, so rewriting
-    exactly the touched day partitions keeps the table whole.
-    """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("day").parquet(out_path))
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
 def run_partials(stream: DataFrame, partial, out_path: str, checkpoint: str) -> None:
     """Stateless streaming: each micro-batch's partial aggregate lands in its own folder.
 
@@ -122,19 +82,3 @@ def merge_agreement(partials: DataFrame) -> DataFrame:
     """Combine per-batch daily agreement counts into the whole-log counts."""
     agg = partials.groupBy("model", "day").agg(F.sum("n").alias("n"), F.sum("agree").alias("agree"))
     return agg.withColumn("rate", F.col("agree") / F.col("n"))
-
-
-def run_to_table(agg: DataFrame, out_path: str, checkpoint: str, name: str) -> None:
-    """Process everything available now, keeping the result table current.
-
-    Each micro-batch's complete result overwrites out_path, so a replayed
-    batch after a failure writes the same table again.
-    """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
-    w = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()

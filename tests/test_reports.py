@@ -32,7 +32,7 @@ def test_subwords_and_tokens(spark):
                                 (2, 0, 0.5), (2, 1, 0.5)], "row_id long, pos int, score double")
     tk = spark.createDataFrame([(1, 0, "[CLS]"), (1, 1, "haunt"), (1, 2, "##ed"), (1, 3, "house"), (1, 4, "[SEP]"),
                                 (1, 5, "[PAD]"), (2, 0, "[CLS]"), (2, 1, "[SEP]")], "row_id long, pos int, token string")
-    scored = attention.join_scores(sc, tk)
+    scored = sc.join(tk, ["row_id", "pos"])
     words = attention.normalize_word_scores(attention.merge_subwords(scored)).orderBy("word_pos").collect()
     assert [(w["word"], round(w["score"], 6), round(w["weight"], 6)) for w in words] == [("haunted", 0.2, 1.0), ("house", 0.15, 0.75)]
     top = attention.top_tokens(scored).orderBy("rank").collect()

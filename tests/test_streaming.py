@@ -20,12 +20,12 @@ def test_tally_resumes_without_loss_or_double_count(spark, scratch):
     log = f"{scratch}/log"
     _batch(spark, first).coalesce(1).write.parquet(f"{log}/part1")
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    sf.run_to_table(sf.wrong_tally(sf.read_stream(spark, log)), out, ck, None)
+    sf.run_partials(sf.read_stream(spark, log), sf.wrong_tally, out, ck)
     assert {r["movie_title"]: r["n_wrong"] for r in spark.read.parquet(out).collect()} == {"Film A": 2}
 
     _batch(spark, second).coalesce(1).write.parquet(f"{log}/part2")
-    sf.run_to_table(sf.wrong_tally(sf.read_stream(spark, log)), out, ck, None)  # restart from the checkpoint
-    got = {(r["movie_title"], r["correct_genre"]): r for r in spark.read.parquet(out).collect()}
+    sf.run_partials(sf.read_stream(spark, log), sf.wrong_tally, out, ck)  # restart from the checkpoint
+    got = {(r["movie_title"], r["correct_genre"]): r for r in sf.merge_tally(spark.read.parquet(out)).collect()}
     assert got[("Film A", "Comedy")]["n_wrong"] == 4
     assert got[("Film A", "Comedy")]["first_logged"] == t0 - dt.timedelta(days=30)
     assert got[("Film B", "Drama")]["n_wrong"] == 1 and got[("Film B", "Drama")]["first_logged"] is None
@@ -44,24 +44,6 @@ def test_daily_agreement(spark):
     assert res["bert"]["agree"] == 0 and res["bert"]["rate"] == 0.0
 
 
-def test_windowed_agreement_keeps_days_whole(spark, scratch):
-    # Made-up verdicts for the test, spread over three days in two files.
-    t = dt.datetime(2025, 6, 1, 10, 0)
-    first = [(t, "X", "Drama", "Comedy", "Drama", "True", ""), (t + dt.timedelta(days=1), "X", "Drama", "Drama", "Drama", "True", "")]
-    second = [(t, "Y", "Comedy", "Comedy", "Drama", "False", "Comedy"),
-              (t + dt.timedelta(days=2), "Y", "Horror", "Comedy", "Horror", "True", "")]
-    log = f"{scratch}/log"
-    _batch(spark, first).coalesce(1).write.parquet(f"{log}/part1")
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    sf.run_days_to_table(sf.daily_agreement(sf.read_stream(spark, log), watermark="41 days"), out, ck)
-    _batch(spark, second).coalesce(1).write.parquet(f"{log}/part2")
-    sf.run_days_to_table(sf.daily_agreement(sf.read_stream(spark, log), watermark="41 days"), out, ck)
-    got = sorted((r["model"], str(r["day"]), r["n"], r["agree"]) for r in spark.read.parquet(out).collect())
-    want = sorted((r["model"], str(r["day"]), r["n"], r["agree"])
-                  for r in sf.daily_agreement(_batch(spark, first + second)).collect())
-    assert got == want
-
-
 def test_partials_resume_and_merge(spark, scratch):
     # Made-up verdicts for the test; the second file holds a late repeat.
     t0 = dt.datetime(2025, 3, 1, 12, 0)
