@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return packing.packed_layout(docs)
+    """The token ids of each piece of each document, and where it lies in the packed sequences."""
+    return packing.packed_tokens(docs)
 
 
 STAGES = [

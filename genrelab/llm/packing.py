@@ -195,10 +195,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The packed sequences: each piece of each document with its token ids, sequence_id and offset there.
+
+    The ids of a sequence's pieces, joined in the order of offset, are the sequence.
+    """
+    return pack(token_pieces(docs, default_tokenizer()))
+
+
 def packed_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
-    pieces = token_pieces(docs, default_tokenizer())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """packed_tokens with a checksum in place of the token ids."""
+    return packed_tokens(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from genrelab.llm import packing
 from genrelab.llm.common import stored
 
 
@@ -15,3 +19,13 @@ def test_stages_keep_odd_rows_and_columns(spark, odd_docs, tmp_path):
             if name == "near duplicates":
                 assert sorted(r.doc_id for r in docs.where("doc_id is not null").collect()) == ([1, 3, 5, 6] if n else [])
         assert (docs.count() > 0) == (n > 0)
+
+
+def test_last_stage_gives_the_tokens_of_each_sequence(spark):
+    texts = {1: "one two three", 2: "Four, five.", 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: r.offset)
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    expected = [i for r in rows for i in (*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, packing.END_ID)]
+    assert len(rows) == 3 and {r.sequence_id for r in rows} == {0}
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == expected
