@@ -27,9 +27,15 @@ ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs
 footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination pagefooter popup promo promoted related
 replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget aside
 """.split())
+#: Marks of what holds short or linked text. Long text without links inside one is the article: pages also name their wrappers so.
+BRIEF = frozenset("""
+ad ads adverts dropdown form login menu modal nav navbar navigation pager pagination share sharing sidebar signup social toolbar widget
+""".split())
 #: Those that mark the article itself.
 INSIDE = frozenset("article content entry main post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: An element is a wrapper of the page from this share of its words, or from the second if it holds the title or the main element.
+WRAPPER_SHARE, TITLED_SHARE = 0.9, 0.1
 
 
 class Block(NamedTuple):
@@ -39,13 +45,30 @@ class Block(NamedTuple):
     enclosing: frozenset
 
 
+class Element:
+    __slots__ = ("tag", "parent", "marks", "hidden", "words", "titled")
+
+    def __init__(self, tag: str, parent: "Element | None", marks: frozenset = frozenset(), hidden: bool = False, titled: bool = False):
+        self.tag, self.parent, self.marks, self.hidden, self.words, self.titled = tag, parent, marks, hidden, 0, titled
+
+    def wraps_page(self, page_words: int) -> bool:
+        """Whether its marks describe the page and not what it holds."""
+        if self.tag in ("html", "body"):
+            return True
+        if self.titled and self.words >= TITLED_SHARE * page_words:
+            return True
+        return self.words >= WRAPPER_SHARE * page_words and self.marks & AROUND <= BRIEF
+
+
 class BlockReader(HTMLParser):
-    """Cuts a page into blocks of text, each with the marks of the elements around it."""
+    """Cuts a page into blocks of text, each with the marks of the elements around it, wrappers of the whole page aside."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.open: list[tuple[str, frozenset, bool]] = [("", frozenset(), False)]
+        self.blocks: list[tuple[str, int, int, Element]] = []
+        self.elements = [Element("", None)]
+        self.open = self.elements[:]
+        self.has_title = False
         self.parts: list[tuple[str, bool]] = []
         self.in_link = False
 
@@ -58,12 +81,14 @@ class BlockReader(HTMLParser):
         self._end_block()
         if tag in VOID:
             return
-        if tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd") and self.open[-1][0] == tag:
+        if tag in ("p", "li", "option", "tr", "td", "th", "dt", "dd") and self.open[-1].tag == tag:
             self.open.pop()  # these end where the next one begins
-        _, marks, hidden = self.open[-1]
         named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        marks = marks | {w for w in (tag, *re.findall(r"[a-z]+", named.lower())) if w in AROUND or w in INSIDE or w in HEADINGS or w == "header"}
-        self.open.append((tag, marks, hidden or tag in HIDDEN))
+        marks = frozenset(w for w in (tag, *re.findall(r"[a-z]+", named.lower())) if w in AROUND or w in INSIDE or w in HEADINGS or w == "header")
+        titled = tag == "main" or (tag == "h1" and not self.has_title)
+        self.has_title = self.has_title or tag == "h1"
+        self.open.append(Element(tag, self.open[-1], marks, self.open[-1].hidden or tag in HIDDEN, titled))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag):
         if tag in INLINE:
@@ -71,36 +96,49 @@ class BlockReader(HTMLParser):
             return
         self._end_block()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 self.in_link = False
                 break
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if not self.open[-1].hidden:
             self.parts.append((data, self.in_link))
 
     def _end_block(self):
         text = " ".join("".join(part for part, _ in self.parts).split())
         if text:
             linked = sum(len(part.split()) for part, is_link in self.parts if is_link)
-            self.blocks.append(Block(text, text.count(" ") + 1, linked, self.open[-1][1]))
+            words = text.count(" ") + 1
+            self.blocks.append((text, words, linked, self.open[-1]))
+            self.open[-1].words += words
         self.parts = []
 
     def read(self, html: str) -> list[Block]:
         self.feed(html)
         self.close()
         self._end_block()
-        return self.blocks
+        for element in reversed(self.elements[1:]):  # each comes after its parent
+            element.parent.words += element.words
+            element.parent.titled |= element.titled
+        page_words = self.elements[0].words
+        for element in self.elements[1:]:
+            own = element.marks - AROUND - {"header"} if element.marks and element.wraps_page(page_words) else element.marks
+            element.marks = element.parent.marks | own
+        return [Block(text, words, linked, element.marks) for text, words, linked, element in self.blocks]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """For each block: words and link density of the one before, itself and the next, marks around it, whether it is a heading."""
+    """For each block: words and link density of the one before, itself and the next, marks around it.
+
+    The marks are how many there are of what surrounds articles, whether any
+    of them may hold long text, and whether it is in an article or a heading.
+    """
     size = np.array([[b.words, min(1.0, b.linked_words / max(1, b.words))] for b in blocks], float).reshape(-1, 2)
     padded = np.vstack([np.zeros((1, 2)), size, np.zeros((1, 2))])
-    marks = [(len(b.enclosing & AROUND) + ("header" in b.enclosing and not b.enclosing & INSIDE), bool(b.enclosing & INSIDE), bool(b.enclosing & HEADINGS))
-             for b in blocks]
-    return np.hstack([padded[:-2], size, padded[2:], np.array(marks, float).reshape(-1, 3)])
+    marks = [(len(b.enclosing & AROUND) + ("header" in b.enclosing and not b.enclosing & INSIDE), bool(b.enclosing & AROUND - BRIEF),
+              bool(b.enclosing & INSIDE), bool(b.enclosing & HEADINGS)) for b in blocks]
+    return np.hstack([padded[:-2], size, padded[2:], np.array(marks, float).reshape(-1, 4)])
 
 
 def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 6):

@@ -14,6 +14,21 @@ def test_article_only(spark):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_wrappers_of_the_page_do_not_hide_the_article():
+    tree = html_text.trained_tree()
+    long = [" ".join(f"{w}{i}" for i in range(90)) for w in ("first", "second", "third")]
+    text = f"<h1>A title</h1><p>{long[0]}</p><p>A short sentence of it.</p><p>{long[1]}</p>"
+    around = "<nav><a>Home</a></nav>", f"<div id=comments><p>{long[2]}</p></div><footer>Imprint</footer>"
+    expected = ["A title", long[0], "A short sentence of it.", long[1]]
+    inner = f"<div>{text}</div>".join(around)
+    for page in (f"<body class='has-sidebar no-comments'>{inner}</body>", f"<body><form id=aspnetForm>{inner}</form></body>",
+                 f"<body><div class='page has-sidebar'>{inner}</div></body>", f"<div class='has-sidebar'><div>{text}</div></div>".join(around)):
+        assert html_text.main_blocks(page, tree) == expected
+    untitled = f"<form><label>Name</label><p>{long[0]}</p><label>Mail</label></form>".join(around)
+    assert html_text.main_blocks(untitled, tree) == [long[0]]
+    assert html_text.main_blocks(f"<div class=cookie-notice><p>{long[0]}</p></div>", tree) == []
+
+
 def test_tree_learns_its_table():
     tree = html_text.trained_tree()
     right = [(html_text.apply_tree(tree, html_text.block_features(blocks)) >= 0.5) == main for blocks, main in html_text.labelled_blocks()]
