@@ -1,6 +1,7 @@
 """Judging URLs by host and path rules, and by a weighted vocabulary found with an Aho-Corasick automaton."""
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .common import ascii_lower, read_table
 
-#: One of these in a host or path is enough to reject a URL.
+#: One of these anywhere in a URL is enough to reject a URL.
 STRICT_TERMS = (
     "bestiality", "camgirl", "camgirls", "casino", "casinos", "escorts", "hentai", "milf", "nudes", "porn", "porno",
     "pornography", "viagra", "warez", "xxx")
@@ -66,12 +67,13 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES, strict: tuple = STRICT_TE
     """(page, host, path, rule, verdict, strict_hits, soft_hits) for each row of pages: page is the row itself.
 
     The longest rule that fits decides. Without one, a URL is blocked for
-    one strict term or for least_soft different soft terms in its host and
-    path, and allowed otherwise. The query part of a URL is not searched. A
-    NULL url, or one without '://', has an empty host and path and is allowed.
+    one strict term or for least_soft different soft terms, and allowed
+    otherwise. Terms are searched in the whole URL, also behind '?' and '#'
+    and without '://', with %-escapes decoded. A url without '://' has an
+    empty host and path, so no rule fits it. A NULL url is allowed.
     """
     host, path = host_and_path(F.col("url"))
-    split = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
+    split = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), "url")
     rule = verdict = None
     for r in sorted(rules, key=lambda r: (-len(r.host + r.path), r)):
         fits = (F.col("host") == r.host) | F.endswith("host", F.lit(f".{r.host}"))
@@ -79,13 +81,13 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES, strict: tuple = STRICT_TE
         rule = F.when(fits, r.host + r.path) if rule is None else rule.when(fits, r.host + r.path)
         verdict = F.when(fits, r.verdict) if verdict is None else verdict.when(fits, r.verdict)
 
-    def search(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+    def search(urls: pd.Series) -> pd.DataFrame:
         automaton = _automaton(strict, soft)
-        hits = [_hits(f"{h}{p.lower()}", automaton) for h, p in zip(hosts, paths)]
+        hits = [_hits(unquote(url or "").lower(), automaton) for url in urls]
         return pd.DataFrame({"strict_hits": [sorted(a) for a, _ in hits], "soft_hits": [sorted(b) for _, b in hits]})
 
     terms = F.pandas_udf(search, "strict_hits array<string>, soft_hits array<string>")
-    found = split.withColumn("terms", terms("host", "path")).select("page", "host", "path", "terms.*")
+    found = split.withColumn("terms", terms("url")).select("page", "host", "path", "terms.*")
     bad = (F.size("strict_hits") > 0) | (F.size("soft_hits") >= least_soft)
     own = F.when(bad, "block").otherwise("allow")
     none = F.lit(None).cast("string")

@@ -42,7 +42,9 @@ def test_url_verdicts(spark):
         "https://notexample.org/es/1": ("notexample.org", "/es/1", "org/", "allow"),
         "http://best-casino.net/": ("best-casino.net", "/", None, "block"), "http://casinoville.net/": ("casinoville.net", "/", None, "allow"),
         "http://free-bets.net/": ("free-bets.net", "/", None, "block"), "http://free-free.net/": ("free-free.net", "/", None, "allow"),
-        "http://a.net/?casino": ("a.net", "/", None, "allow"), "casino": ("", "", None, "allow"), None: ("", "", None, "allow")}
+        "http://a.net/?casino": ("a.net", "/", None, "block"), "casino": ("", "", None, "block"), "www.a.net/xxx/": ("", "", None, "block"),
+        "http://a.net/s?q=free%20PORN": ("a.net", "/s", None, "block"), "http://a.net/#casino": ("a.net", "/", None, "block"),
+        "http://a.org/?casino": ("a.org", "/", "org/", "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame([(u, "x") for u in expected], "url string, host string")
     found = url_filter.judge_urls(pages)
     assert {r.page.url: (r.host, r.path, r.rule, r.verdict) for r in found.collect()} == expected
