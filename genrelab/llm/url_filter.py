@@ -9,17 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import ascii_lower, read_table
+from .url_terms import JOINING, LURES, SOFT_TERMS, STRICT_TERMS
 
-#: One of these anywhere in a URL is enough to reject a URL.
-STRICT_TERMS = (
-    "bestiality", "camgirl", "camgirls", "casino", "casinos", "escorts", "hentai", "milf", "nudes", "porn", "porno",
-    "pornography", "viagra", "warez", "xxx")
-#: These also occur in the URLs of harmless pages, so only several different ones reject.
-SOFT_TERMS = (
-    "ads", "adult", "adults", "adserver", "bet", "bets", "betting", "bonus", "cheap", "cialis", "click", "coupon", "crack",
-    "dating", "deals", "discount", "escort", "farm", "free", "gambling", "girls", "hot", "jackpot", "keygen", "loan", "loans",
-    "nude", "offer", "pharmacy", "pill", "pills", "poker", "prize", "replica", "sex", "sexy", "slots", "spam", "torrent",
-    "track", "tracker", "tracking", "win", "winner", "x")
+#: One strict term is enough to reject a URL. Soft ones also occur in the URLs of harmless pages, so only several different ones reject.
 LEAST_SOFT = 2
 
 
@@ -38,21 +30,31 @@ RULES = (
 
 def _automaton(strict: tuple, soft: tuple) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for terms, is_strict in ((soft, False), (strict, True)):
+    for kind, terms in (("joining", JOINING), ("lure", LURES), ("soft", soft), ("strict", strict)):
         for term in terms:
-            found.add_word(term, (term, is_strict))
+            found.add_word(term, (term, kind))
     found.make_automaton()
     return found
 
 
 def _hits(address: str, automaton: ahocorasick.Automaton) -> tuple[set, set]:
-    """The different strict and soft terms that stand alone in address, between characters other than letters and digits."""
-    strict, soft = set(), set()
-    for end, (term, is_strict) in automaton.iter(address):
-        start = end - len(term) + 1
-        if not (address[start - 1:start].isalnum() or address[end + 1:end + 2].isalnum()):
-            (strict if is_strict else soft).add(term)
-    return strict, soft
+    """The different strict and soft terms in address, with lures among the soft ones if there is any other.
+
+    A term counts where it stands alone, between characters other than
+    letters and digits, or where such a word consists of known terms only.
+    """
+    found, begun = set(), {}  # begun: by place, the terms that fill a word up to there
+    for end, hit in automaton.iter(address):
+        start = end - len(hit[0]) + 1
+        before = begun.get(start) if address[start - 1:start].isalnum() else frozenset()
+        if before is None:
+            continue
+        if address[end + 1:end + 2].isalnum():
+            begun[end + 1] = begun.get(end + 1, frozenset()) | before | {hit}
+        else:
+            found |= before | {hit}
+    strict, soft, lures = ({term for term, kind in found if kind == wanted} for wanted in ("strict", "soft", "lure"))
+    return strict, soft | lures if soft else soft
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:

@@ -49,3 +49,13 @@ def test_url_verdicts(spark):
     found = url_filter.judge_urls(pages)
     assert {r.page.url: (r.host, r.path, r.rule, r.verdict) for r in found.collect()} == expected
     assert url_filter.judge_urls(pages.where("false"), rules=()).count() == 0
+
+
+def test_common_words_do_not_block():
+    # Made-up addresses of harmless pages, and of pages that a corpus should not hold.
+    clean = ["https://x.com/deals", "https://site.net/farm/free-range", "https://shop.net/cheap-offers/free-delivery?track=win", "http://a.net/hot/girls-school",
+             "https://clinic.net/pharmacy/pills", "https://news.net/adult-education/free-loans", "https://essex.net/bonus-track", "http://siriporn.net/free/x"]
+    bad = ["https://www.pornhub.com/", "http://freeporn.net/", "youporn.com", "http://a.net/sportwetten/bonus", "http://a.net/apuestas-gratis", "http://sex-nackt.net/"]
+    automaton = url_filter._automaton(url_filter.STRICT_TERMS, url_filter.SOFT_TERMS)
+    blocked = lambda url: (lambda strict, soft: bool(strict) or len(soft) >= url_filter.LEAST_SOFT)(*url_filter._hits(url, automaton))
+    assert [u for u in clean if blocked(u)] == [] and [u for u in bad if not blocked(u)] == []
