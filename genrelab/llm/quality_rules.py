@@ -10,6 +10,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_DOCS = 20
 MOST_DOC_SHARE = 0.005
+SMALL_HOST_DOCS = 4000  # the share of a larger host is taken of so many documents, so that no limit grows with it
 LEAST_LEFT_SHARE = 0.3
 
 
@@ -53,8 +54,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 def frequent_lines(lines: DataFrame, sources: DataFrame, most_docs: int, most_share: float) -> DataFrame:
     """(host, frequent, first_doc): lines above both limits in a host, and the least doc_id that has each."""
+    share_of = F.least("host_docs", F.lit(SMALL_HOST_DOCS))
     counted = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first_doc")).where(F.col("docs") > most_docs)
-    return counted.join(sources, counted["source"].eqNullSafe(sources["host"])).where(F.col("docs") > most_share * F.col("host_docs")).select(
+    return counted.join(sources, counted["source"].eqNullSafe(sources["host"])).where(F.col("docs") > most_share * share_of).select(
         "host", F.col("line").alias("frequent"), "first_doc")
 
 
@@ -62,8 +64,9 @@ def judge_quality(docs: DataFrame, most_docs: int = MOST_DOCS, most_share: float
     """Counts and a verdict for each row of docs (doc_id, text, source as the host).
 
     A line is boilerplate in a host if more than most_docs of its documents
-    and more than most_share of them hold it, white space at its ends and
-    the case of A-Z aside. Such lines are taken out of every document of the
+    hold it, white space at its ends and the case of A-Z aside. In a host of
+    up to SMALL_HOST_DOCS documents it must also be in more than most_share
+    of them; in a larger one, in more than that share of SMALL_HOST_DOCS. Such lines are taken out of every document of the
     host but the first that has them, so nothing is lost altogether. A
     document is depleted when less than least_left of its characters are
     left; each distinct line counts once. Depleted documents are rejected, as

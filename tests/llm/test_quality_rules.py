@@ -23,6 +23,13 @@ def test_lines_of_many_documents_deplete_all_but_the_first(spark):
     assert all(r.kept for r in judged(spark, rows, most_docs=10, most_share=0.5).values())
 
 
+def test_copies_are_removed_however_large_their_host(spark):
+    copies = [(i, " ".join(WORDS), "a") for i in range(21)]
+    for others in (0, 6000):
+        found = judged(spark, copies + [(100 + i, f"own text {i}", "a") for i in range(others)])
+        assert [i for i in range(21) if found[i].kept] == [0]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = quality.judge_quality(odd_docs).collect()
     assert len(rows) == 9 and sum(r.kept for r in rows) == 2
