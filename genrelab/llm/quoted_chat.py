@@ -8,7 +8,7 @@ reference to the message that it answers.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import let, stored
 
 LEAST_CHARS = 12
 _QUOTED = r"^(?:[ \t]*>)+"
@@ -32,21 +32,49 @@ def own_text(text: Column) -> Column:
     return F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
+def _passages(text: Column, least_chars: int) -> Column:
+    """(level, passage, chars) of each line of at least least_chars characters, of each quoted block and of all text of a level.
+
+    Blocks and levels have their lines joined by spaces, so they stay the
+    same when a mail program wraps them anew. They lack introductions, and
+    may be short.
+    """
+    def line_of(line: Column) -> Column:
+        bare = F.btrim(F.regexp_replace(line, _QUOTED, ""), F.lit(" \t\r"))
+        said = F.when(F.rlike(bare, F.lit(_INTRODUCTION)), "").otherwise(F.translate(_normal(line), "\x01\x02", ""))
+        return F.struct(quote_level(line).alias("level"), _normal(line).alias("text"), said.alias("said"))
+
+    def passage(level: Column, words: Column) -> Column:
+        return F.struct(level.cast("int").alias("level"), F.xxhash64(words).alias("passage"), F.length(words).alias("chars"))
+
+    def found(lines: Column) -> Column:
+        long = F.transform(F.filter(lines, lambda x: F.length(x["text"]) >= least_chars), lambda x: passage(x["level"], x["text"]))
+        said = lambda level: F.array_join(F.transform(F.filter(lines, lambda x: (x["level"] == level) & (x["said"] != "")), lambda x: x["said"]), " ")
+        levels = F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), lambda level: let(said(level), lambda words: passage(level, words)))
+        # Where the level changes, a new block begins: \x01, its level, \x02, its text.
+        begins = lambda x, i: F.when((i > 0) & (F.get(lines, i - 1)["level"] == x["level"]), "").otherwise(F.concat(F.lit("\x01"), x["level"].cast("string"), F.lit("\x02")))
+        joined = F.array_join(F.transform(lines, lambda x, i: F.concat(begins(x, i), F.when(x["said"] == "", "").otherwise(F.concat(F.lit(" "), x["said"])))), "")
+        quoted = F.filter(F.split(joined, "\x01"), lambda block: (block != "") & ~F.startswith(block, F.lit("0")))
+        blocks = F.transform(quoted, lambda block: passage(F.substring_index(block, "\x02", 1), F.btrim(F.substring_index(block, "\x02", -1))))
+        return F.concat(long, F.filter(F.concat(levels, blocks), lambda x: x["chars"] > 0))
+
+    return let(F.transform(F.split(text, "\n", -1), line_of), found)
+
+
 def quoted_messages(messages: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """(list_id, message_id, answers): the earlier message of the list that each message answers.
 
-    Every line of at least least_chars characters is a passage, known by the
-    hash of its normalised text. A quoted passage belongs to the latest
-    earlier message that has it as its own text; a running maximum finds it,
+    Passages are lines of at least least_chars characters, whole quoted
+    blocks and whole own texts of any length, known by the hash of their
+    normalised text. A quoted passage belongs to the latest earlier message
+    that has it as its own text; a running maximum finds it,
     so a passage that very many messages share makes no more rows than it
     has. The message answered is the one quoted at the lowest level, with
     most characters; deeper levels count only where the direct original is
     missing.
     """
-    lines = messages.select("list_id", "message_id", F.explode(F.split("text", "\n", -1)).alias("line"))
-    passages = lines.select("list_id", "message_id", quote_level(F.col("line")).alias("level"), _normal(F.col("line")).alias("passage")).where(
-        F.length("passage") >= least_chars).groupBy("list_id", "message_id", "level", F.xxhash64("passage").alias("passage")).agg(
-        F.max(F.length("passage")).alias("chars"))
+    passages = messages.select("list_id", "message_id", F.inline(_passages(F.col("text"), least_chars))).groupBy(
+        "list_id", "message_id", "level", "passage").agg(F.max("chars").alias("chars"))
     # Quoted passages of a message come before its own, so that it never answers itself.
     earlier = Window.partitionBy("list_id", "passage").orderBy("message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     original = F.max(F.when(F.col("level") == 0, F.col("message_id"))).over(earlier)

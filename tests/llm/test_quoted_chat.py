@@ -24,3 +24,14 @@ def test_long_chain_and_empty_table(spark):
     messages = spark.createDataFrame(rows, "list_id long, message_id long, text string")
     assert {(r.message.message_id, r.conversation_id, r.depth) for r in link_quotations(messages).collect()} == {(i, 0, i) for i in range(40)}
     assert link_quotations(messages.where("false")).count() == 0
+
+
+def test_short_and_newly_wrapped_quotations(spark):
+    # Made-up mails.
+    mails = [
+        (1, "Shall we meet on Monday morning, or is that too early for you?"), (2, "On Monday, Ann wrote:\n> Shall we meet on Monday morning, or\n> is that too early for you?\nYes, please"),
+        (3, "> Yes, please\nGood."), (4, ">> Shall we meet on Monday morning, or is that too early for you?\n> Yes, please\nI come too."),
+        (5, "No."), (6, "> Good.\nFine.\n> No.\nWhy?"), (7, "> On Monday, Bob wrote:\n>> No.\n> Fine. Why?\nSo.")]
+    found = link_quotations(spark.createDataFrame([(1, *m) for m in mails], "list_id long, message_id long, text string"))
+    answers = {r.message.message_id: r.answers for r in found.collect()}
+    assert answers == {1: None, 2: 1, 3: 2, 4: 2, 5: None, 6: 3, 7: 6}
