@@ -26,12 +26,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least doc_id of each group of near duplicates, once. Rows without a doc_id all stay."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc.text")))
-    return rows.withColumn("copy", first).where("copy = 1").select("doc.*").unionByName(docs.where(F.col("doc_id").isNull()))
+    """One document of each group of near duplicates: the one with the least doc_id, and of several with that the one with the least hash."""
+    row_hash = mixing.row_hash()
+    # Rows that share or lack a doc_id are told apart by their hash; those without one come last.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), row_hash.alias("hash"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.id").alias("kept_id"), F.col("doc_id.hash").alias("kept_hash")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", row_hash.alias("row_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("row_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_last_stage_gives_the_tokens_of_each_sequence(spark):
     expected = [i for r in rows for i in (*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, packing.END_ID)]
     assert len(rows) == 3 and {r.sequence_id for r in rows} == {0}
     assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == expected
+
+
+def test_near_duplicates_with_shared_or_missing_ids(spark):
+    # Made-up texts.
+    a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in ("apple", "river", "stone"))
+    docs = spark.createDataFrame([(7, a, "x"), (7, b, "x"), (8, b, "x"), (None, c, "x"), (None, c, "x"), (None, a, "x")], "doc_id long, text string, source string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, c), (7, a), (7, b)]
