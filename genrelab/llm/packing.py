@@ -4,9 +4,12 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,48 +19,62 @@ from .common import rank_in_group, read_table, stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 _KNOWN_WORDS = 1_000_000
+_NO_SPACE = "\x1c\x1d\x1e\x1f"  # where Python splits words and the tokenizer doesn't
+
+
+class _Spelling(dict):
+    """How the tokenizer's model spells each letter: in lower case, one sign for each byte. Learned letter by letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        small = self.tokenizer.normalizer.normalize_str(chr(letter))
+        self[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(small))
+        return self[letter]
 
 
 class WordTokenizer:
     """Token ids of whole texts as bytes, each word tokenised once while it is remembered.
 
     The tokenizer drops white space and joins no tokens across it, so the ids
-    of a text are those of its words in order. Commas and full stops behind a
-    word are tokens apart from it. Beyond _KNOWN_WORDS, all are forgotten,
-    which bounds the memory.
+    of a text are those of its words in order. Marks behind a word are tokens
+    apart from it. Beyond _KNOWN_WORDS, all are forgotten, which bounds the
+    memory.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.spelling, self.model = _Spelling(self.tokenizer), self.tokenizer.model
         self.words: dict[str, bytes] = {"": b""}
 
-    @staticmethod
-    def _split(word: str) -> tuple[str, str]:
-        letters = word.rstrip(".,")
-        if not letters.isalpha():
-            return word, ""
-        return letters.lower() if letters.isascii() else letters, word[len(letters):]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        split = {w: self._split(w) for w in words}
-        new = list({part for pair in split.values() for part in pair} - self.words.keys())
-        plain = [part for part in new if part.isascii() and part.isalpha() and part.islower()]
-        for part in plain:  # needs no normalising or splitting, so the vocabulary's model alone gives the same ids
-            self.words[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
-        other = [part for part in new if part not in self.words]
-        for part, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.words[part] = array("I", found.ids).tobytes()
-        for word, (head, tail) in split.items():
-            self.words[word] = self.words[head] + self.words[tail]
+        """Letters need no splitting, so the model alone gives their ids; marks behind them are learned apart. Other words are tokenised whole."""
+        known, tokenize, whole = self.words, self.model.tokenize, []
+        for word in words:
+            head = word if word.isalpha() else word.rstrip(punctuation)
+            if not head.isalpha() or not head.isascii() and not (head.lower().isalpha() and is_normalized("NFC", head)):
+                whole.append(word)
+                continue
+            if head not in known:
+                known[head] = array("I", [token.id for token in tokenize(head.translate(self.spelling))]).tobytes()
+            if head != word:
+                tail = word[len(head):]
+                if tail not in known:
+                    known[tail], = self._ids([tail])
+                known[word] = known[head] + known[tail]
+        known.update(zip(whole, self._ids(whole)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > _KNOWN_WORDS:
             self.words = {"": b""}
-        split, known = [t.split() for t in texts], self.words
-        self._learn({word for words in split for word in words if word not in known})
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        split = [[] if any(c in t for c in _NO_SPACE) else t.split() for t in texts]
+        self._learn(set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) if words else self._ids([text])[0] for words, text in zip(split, texts)]
 
 
 @lru_cache(maxsize=1)
@@ -74,18 +91,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for frame in frames:
-            for i in range(0, len(frame), 500):
-                some = frame.iloc[i:i + 500]
-                rows = [(doc, at // capacity, at, min(capacity, len(ids) // 4 - at), ids[4 * at:4 * (at + capacity)])
-                        for doc, ids in zip(some["doc_id"].tolist(), (x + end for x in tokenizer.encode([t or "" for t in some["text"]])))
-                        for at in range(0, len(ids) // 4, capacity)]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": some["doc_id"].dtype})
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                some = batch.slice(i, 500)
+                texts = tokenizer.encode([t or "" for t in some.column(1).to_pylist()])
+                rows = [(row, at // capacity, at, min(capacity, len(ids) // 4 - at), ids[4 * at:4 * (at + capacity)])
+                        for row, ids in enumerate(x + end for x in texts) for at in range(0, len(ids) // 4, capacity)]
+                of, *columns = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0).take(pa.array(of)), *map(pa.array, columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
 class OpenBins:
@@ -171,7 +191,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     outside 1 to capacity, has NULL for both. An empty table gives no rows.
     """
     fits = F.col("length").between(1, capacity)
-    pieces = stored(pieces)
+    names = pieces.columns
+    rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("piece_row"), F.monotonically_increasing_id().alias("row"))
+    pieces = stored(rows)  # from here on row is fixed, so ranks are found without the token ids, which move only once
     counts = {r["length"]: r["count"] for r in pieces.where(fits).groupBy("length").count().collect()}
     plan = best_fit_decreasing(counts, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
@@ -183,12 +205,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         row = plan[np.searchsorted(starts, key(length.to_numpy(), rank.to_numpy()), side="right") - 1]
         return pd.DataFrame({"sequence_id": row[:, 3] + rank.to_numpy() - row[:, 1], "offset": row[:, 4]})
 
-    columns = [F.col(f"piece_row.{c}") for c in pieces.columns]
-    rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("piece_row"))
-    ranked = rank_in_group(rows.where(fits), ["length"], ["doc_id", "piece"], "rank")
-    packed = ranked.withColumn("place", place("length", "rank")).select(*columns, "place.sequence_id", "place.offset")
-    rest = rows.where(~F.coalesce(fits, F.lit(False)))
-    return packed.unionByName(rest.select(*columns, F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset")))
+    placed = rank_in_group(pieces.where(fits).select("length", "doc_id", "piece", "row"), ["length"], ["doc_id", "piece", "row"], "rank").select(
+        "row", place("length", "rank").alias("place"))
+    return pieces.join(placed, "row", "left").select(*[F.col("piece_row")[c].alias(c) for c in names], "place.sequence_id", "place.offset")
 
 
 def default_tokenizer() -> str:

@@ -55,3 +55,16 @@ def test_words_with_marks_match_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert packing.WordTokenizer(path).encode(texts) == [np.array(f.ids, "<u4").tobytes() for f in found]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from(list("aAbzé.,'’s3 \n\x1c\x1f\x85\xa0\u2003\u200bİßΣςǅª²漢한\u1112\u1161\u0301e<|>")), max_size=30), max_size=4))
+def test_odd_characters_match_the_tokenizer(texts):
+    words = packing.word_tokenizer(packing.default_tokenizer())
+    found = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert words.encode(texts) == [np.array(f.ids, "<u4").tobytes() for f in found]
+
+
+def test_columns_with_any_name_stay(spark):
+    pieces = spark.createDataFrame([(1, 0, 4, "x", "y")], ["doc_id", "piece", "length", "a.b", "row"])
+    assert packing.pack(pieces, 10).first().asDict() == {"doc_id": 1, "piece": 0, "length": 4, "a.b": "x", "row": "y", "sequence_id": 0, "offset": 0}
