@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from genrelab.operators import attention, evaluate, feedback, profile
+from genrelab.operators import attention, evaluate, feedback, profile, quantiles
 from genrelab.operators.quantiles import exact_quantiles
 from genrelab.sources import feedback_log
 
@@ -71,17 +72,43 @@ def test_log_append_is_idempotent(spark, scratch):
     assert all(r["logged_at"] is not None for r in stored)
 
 
-def test_exact_quantiles_match_numpy(spark):
+PROBS = [0.0, 0.05, 0.25, 0.5, 0.75, 1.0]
+
+
+def skewed_groups():
     rng = np.random.default_rng(11)
-    vals = {"A": rng.lognormal(0, 2, 3000), "B": np.repeat([1.0, 2.0], 700), "C": np.array([5.0])}
-    rows = [(g, float(v)) for g, vs in vals.items() for v in vs]
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75]).collect()}
-    for g, vs in vals.items():
-        for i, p in enumerate([0.25, 0.5, 0.75]):
+    return {"A": rng.lognormal(0, 2, 60_000), "B": np.repeat([1.0, 2.0], 7000), "C": np.array([5.0]), "D": np.full(9000, -3.0),
+            "E": np.append(np.full(20_000, 7.0), rng.normal(size=20_000)), "F": np.arange(5.0), "G": np.array([-1e300, 0.0, 1.0])}
+
+
+def assert_quantiles(spark, groups):
+    df = spark.createDataFrame(pd.DataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], columns=["g", "x"]))
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", PROBS).collect()}
+    for g, vs in groups.items():
+        assert got[g]["n"] == len(vs)
+        for i, p in enumerate(PROBS):
             assert math.isclose(got[g][f"q{i}"], float(np.quantile(vs, p)), rel_tol=1e-12), (g, p)
 
 
+def test_exact_quantiles_match_numpy(spark):
+    assert_quantiles(spark, skewed_groups())
+
+
+def test_misleading_sketches_change_nothing(spark, monkeypatch):
+    """A sketch of 8 values is often further off than the bracket, so wider brackets are needed."""
+    tried = []
+    monkeypatch.setattr(quantiles, "SKETCH_SIZE", 8)
+    monkeypatch.setattr(quantiles, "_condensed", lambda *args, plain=quantiles._condensed: tried.append(args[3]) or plain(*args))
+    assert_quantiles(spark, {"A": skewed_groups()["A"]})
+    assert len(tried) > 1
+
+
+def test_quantiles_shuffle_a_small_share(spark):
+    values = spark.range(200_000).select(F.lit("a").alias("g"), F.rand(3).alias("_x"))
+    cells = quantiles._condensed(values, quantiles._brackets(values, ["g"], [0.25, 0.5, 0.75]), ["g"], 0, 3)
+    assert cells.count() < 0.04 * 200_000 and cells.agg(F.sum("_rows")).first()[0] == 200_000
+
+
 def test_corr_matrix_symmetric_and_constant_null(spark):
     rng = np.random.default_rng(2)
     rows = [(float(a), float(a * 2 + rng.normal()), 3.0) for a in rng.normal(size=200)]
