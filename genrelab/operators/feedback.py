@@ -32,15 +32,15 @@ def first_film_by_title(prepared: DataFrame, cols) -> DataFrame:
                     .select("movie_title", *[F.col(f"_f.{c}").alias(c) for c in cols if c != "movie_title"]))
 
 
-def counted_corrections(wrong: DataFrame, classes=preset.CLASSES):
+def counted_corrections(wrong: DataFrame, classes=preset.CLASSES, by=()):
     """(counted, quarantined).
 
-    counted: (movie_title normalised, main_genre, n) for entries naming one
+    counted: (by, movie_title normalised, main_genre, n) for entries naming one
     of the classes exactly; quarantined: the other entries with a reason.
     """
     valid = F.col("correct_genre").isin(*classes)
     counted = (wrong.where(valid & F.col("movie_title").isNotNull())
-                    .groupBy(txt.normalize_title(F.col("movie_title")).alias("movie_title"),
+                    .groupBy(*by, txt.normalize_title(F.col("movie_title")).alias("movie_title"),
                              F.col("correct_genre").alias("main_genre"))
                     .agg(F.count(F.lit(1)).alias("n")))
     quarantined = wrong.where(~F.coalesce(valid, F.lit(False))).withColumn(
