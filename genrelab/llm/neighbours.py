@@ -14,6 +14,7 @@ SHARD_VECTORS = 4096
 LINKS = 16
 BREADTH, BUILD_BREADTH = 128, 64
 QUERY_BLOCK = 512
+PART_BLOCKS = 64  # query blocks that one task searches for in a shard
 
 
 def _distances(vectors: np.ndarray, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -189,50 +190,67 @@ def build_index(points: DataFrame, shard_vectors: int = SHARD_VECTORS, copies: i
 def _read_graph(row) -> tuple[Graph, np.ndarray, np.ndarray]:
     vectors = np.frombuffer(row.vectors).reshape(-1, row.width)
     flat, n, links = np.frombuffer(row.links, "<i4"), len(vectors), []
-    for layer in range(row.layers):
+    for layer in range(int(row.layers)):
         width = 2 * LINKS if layer == 0 else LINKS
         links.append(flat[:n * width].reshape(n, width))
         flat = flat[n * width:]
-    return Graph(vectors, links, row.entry), np.frombuffer(row.sizes, np.int64), np.frombuffer(row.ids, np.int64)
+    return Graph(vectors, links, int(row.entry)), np.frombuffer(row.sizes, np.int64), np.frombuffer(row.ids, np.int64)
+
+
+def _found(graph: Graph, sizes: np.ndarray, ids: np.ndarray, query_ids: np.ndarray, targets: np.ndarray, k: int, breadth: int) -> pd.DataFrame:
+    """The k nearest rows that the graph finds for each target, ties to the least id."""
+    nodes = graph.search(targets, breadth)[0]
+    query, place = np.nonzero(nodes < len(sizes))
+    node = nodes[query, place]
+    gap = graph.vectors[node] - targets[query]
+    distance = np.sqrt((gap * gap).sum(axis=1))
+    copies, first = sizes[node], (np.cumsum(sizes) - sizes)[node]
+    each = np.repeat(np.arange(len(node)), copies)
+    found = ids[first[each] + np.arange(len(each)) - np.repeat(np.cumsum(copies) - copies, copies)]
+    other = query_ids[query[each]] != found
+    query, found, distance = query[each][other], found[other], distance[each][other]
+    order = np.lexsort((found, distance, query))  # only now cut, so that ties beyond k are settled by id
+    query = query[order]
+    nearest = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return pd.DataFrame({"query_id": query_ids[query[nearest]], "id": found[order][nearest], "distance": distance[order][nearest]})
 
 
 def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 10, breadth: int = BREADTH) -> DataFrame:
     """(query_id, rank, id, distance): for each query (id, vector) the k nearest rows found, but for the query's own id.
 
-    Queries meet every shard of their vector length in blocks, and the
-    nearest of all shards are kept. Distances are Euclidean, in double
+    A task reads one shard's graph and then a part of the queries, in blocks,
+    and the nearest of all shards are kept. Distances are Euclidean, in double
     precision; ties go to the least id. Fewer than k rows come back where
-    there are fewer. Build the index with copies > k.
+    there are fewer. Equal queries each count; an empty index or no queries
+    give no rows. Build the index with copies > k.
     """
     def pack_block(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"width": [len(rows["vector"].iloc[0])], "query_ids": [rows["id"].to_numpy(np.int64).tobytes()],
+        return pd.DataFrame({"width": [len(rows["vector"].iloc[0])], "part": [int(rows["part"].iloc[0])], "query_ids": [rows["id"].to_numpy(np.int64).tobytes()],
                              "targets": [np.stack(rows["vector"].to_list()).tobytes()]})
 
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    packed = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block", F.size("vector")).applyInPandas(
-        lambda rows: pack_block(rows), "width int, query_ids binary, targets binary")
-    shards = index.select(F.col("width").alias("of_width"), F.col("shard").alias("of_shard"))
-    met = packed.join(shards, F.col("width") == F.col("of_width")).drop("width")
-    pairs = met.join(index, (F.col("of_width") == F.col("width")) & (F.col("of_shard") == F.col("shard")))
+    parts = math.ceil(blocks / PART_BLOCKS)
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    packed = queries.withColumn("block", block).withColumn("part", (F.col("block") % parts).cast("int")).groupBy("block", F.size("vector")).applyInPandas(
+        lambda rows: pack_block(rows), "width int, part int, query_ids binary, targets binary")
+    graph_columns = [c for c in index.columns if c not in ("width", "shard")]
+    no_graph = [F.lit(None).cast(index.schema[c].dataType).alias(c) for c in graph_columns]
+    asked = packed.join(index.select("width", "shard"), "width").select("width", "shard", "part", "query_ids", "targets", *no_graph)
+    none = F.lit(None).cast("binary")
+    graphs = index.select("width", "shard", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), none.alias("query_ids"), none.alias("targets"), *graph_columns)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        graph = None
         for frame in frames:
             for row in frame.itertuples(index=False):
-                graph, sizes, ids = _read_graph(row)
-                targets, query_ids = np.frombuffer(row.targets).reshape(-1, row.width), np.frombuffer(row.query_ids, np.int64)
-                nodes = graph.search(targets, breadth)[0][:, :k + 1]
-                query, place = np.nonzero(nodes < len(sizes))
-                node = nodes[query, place]
-                gap = graph.vectors[node] - targets[query]
-                distance = np.sqrt((gap * gap).sum(axis=1))
-                copies, first = sizes[node], (np.cumsum(sizes) - sizes)[node]
-                each = np.repeat(np.arange(len(node)), copies)
-                found = ids[first[each] + np.arange(len(each)) - np.repeat(np.cumsum(copies) - copies, copies)]
-                out = pd.DataFrame({"query_id": query_ids[query[each]], "id": found, "distance": distance[each]})
-                yield out[out["query_id"] != out["id"]].sort_values(["query_id", "distance", "id"]).groupby("query_id").head(k)
-
-    columns = ["query_ids", "targets", "width", "entry", "layers", "vectors", "sizes", "ids", "links"]
-    found = pairs.select(*columns).repartition(F.xxhash64("query_ids", "ids")).mapInPandas(search, "query_id long, id long, distance double")
+                if row.query_ids is None:
+                    graph = _read_graph(row)
+                else:
+                    yield _found(*graph, np.frombuffer(row.query_ids, np.int64), np.frombuffer(row.targets).reshape(-1, row.width), k, breadth)
+
+    keys = ["width", "shard", "part"]
+    met = graphs.unionByName(asked).repartition(*keys).sortWithinPartitions(*keys, F.col("query_ids").isNotNull())
+    found = met.mapInPandas(search, "query_id long, id long, distance double")
     nearest = Window.partitionBy("query_id").orderBy("distance", "id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
 

@@ -9,8 +9,6 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_DOCS = 20
-MOST_DOC_SHARE = 0.005
-SMALL_HOST_DOCS = 4000  # the share of a larger host is taken of so many documents, so that no limit grows with it
 LEAST_LEFT_SHARE = 0.3
 
 
@@ -52,22 +50,19 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "doc_id", "source", "text_hash", "in_words.*", "n_symbols", "in_lines.*")
 
 
-def frequent_lines(lines: DataFrame, sources: DataFrame, most_docs: int, most_share: float) -> DataFrame:
-    """(host, frequent, first_doc): lines above both limits in a host, and the least doc_id that has each."""
-    share_of = F.least("host_docs", F.lit(SMALL_HOST_DOCS))
-    counted = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first_doc")).where(F.col("docs") > most_docs)
-    return counted.join(sources, counted["source"].eqNullSafe(sources["host"])).where(F.col("docs") > most_share * share_of).select(
-        "host", F.col("line").alias("frequent"), "first_doc")
+def frequent_lines(lines: DataFrame, most_docs: int) -> DataFrame:
+    """(host, frequent, first_doc): lines in more than most_docs documents of a host, and the least doc_id that has each."""
+    counted = lines.groupBy(F.col("source").alias("host"), F.col("line").alias("frequent")).agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first_doc"))
+    return counted.where(F.col("docs") > most_docs).drop("docs")
 
 
-def judge_quality(docs: DataFrame, most_docs: int = MOST_DOCS, most_share: float = MOST_DOC_SHARE, least_left: float = LEAST_LEFT_SHARE) -> DataFrame:
+def judge_quality(docs: DataFrame, most_docs: int = MOST_DOCS, least_left: float = LEAST_LEFT_SHARE) -> DataFrame:
     """Counts and a verdict for each row of docs (doc_id, text, source as the host).
 
     A line is boilerplate in a host if more than most_docs of its documents
-    hold it, white space at its ends and the case of A-Z aside. In a host of
-    up to SMALL_HOST_DOCS documents it must also be in more than most_share
-    of them; in a larger one, in more than that share of SMALL_HOST_DOCS. Such lines are taken out of every document of the
-    host but the first that has them, so nothing is lost altogether. A
+    hold it, white space at its ends and the case of A-Z aside. Such lines are
+    taken out of every document of the host but the first that has them, so
+    nothing is lost altogether. A
     document is depleted when less than least_left of its characters are
     left; each distinct line counts once. Depleted documents are rejected, as
     are texts too short or repetitive.
@@ -78,8 +73,7 @@ def judge_quality(docs: DataFrame, most_docs: int = MOST_DOCS, most_share: float
     """
     counts = stored(text_counts(docs))
     lines = counts.select("doc_id", "text_hash", "source", F.inline("lines"))
-    sources = counts.groupBy("source").agg(F.count(F.lit(1)).alias("host_docs")).withColumnRenamed("source", "host")
-    frequent = frequent_lines(lines, sources, most_docs, most_share)
+    frequent = frequent_lines(lines, most_docs)
     removed = (lines.join(frequent, lines["source"].eqNullSafe(frequent["host"]) & (lines["line"] == frequent["frequent"]))
                .where(~F.col("doc_id").eqNullSafe(F.col("first_doc"))).dropDuplicates(["doc_id", "text_hash", "source", "line"])
                .groupBy(F.col("doc_id").alias("from_doc"), F.col("text_hash").alias("from_text"), F.col("source").alias("from_source"))

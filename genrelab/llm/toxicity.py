@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from .common import read_table, stored
 
 MAX_LABELLED = 20_000
-MAX_STEMS = 3_000
 _STEM_CHARS = (3, 4, 5, 6, 30)
 _LEAST_TOXIC_DOCS, _LEAST_ODDS = 3, 20
 REJECTED_FROM = 0.7
@@ -58,12 +57,12 @@ def stems_of(words: set[str]) -> set[str]:
     return {w[:n] for w in words for n in _STEM_CHARS if len(w) >= n or n == _STEM_CHARS[-1]}
 
 
-def learned_lexicon(labelled: DataFrame, max_stems: int = MAX_STEMS) -> dict[str, float]:
+def learned_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Stems that mark toxic texts in labelled (text, toxic), with the logarithm of how many toxic texts have them.
 
     Insults differ by language and corpus, so the fixed word lists can't hold
     them all. A stem counts if it is far likelier in toxic texts than in
-    others. At most max_stems are kept, the most frequent first.
+    others. Their number follows that of the labelled texts, which is limited.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -77,7 +76,7 @@ def learned_lexicon(labelled: DataFrame, max_stems: int = MAX_STEMS) -> dict[str
     odds = F.col("toxic") * (docs - (toxic_docs or 0) + 1) / ((F.col("clean") + 0.5) * ((toxic_docs or 0) + 1))
     counts = labelled.select("text", "toxic").mapInPandas(count, "stem string, toxic long, clean long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    best = counts.where((F.col("toxic") >= _LEAST_TOXIC_DOCS) & (odds >= _LEAST_ODDS)).orderBy(F.desc("toxic"), "stem").limit(max_stems)
+    best = counts.where((F.col("toxic") >= _LEAST_TOXIC_DOCS) & (odds >= _LEAST_ODDS))
     return {r["stem"]: math.log(r["toxic"]) for r in best.collect()}
 
 

@@ -1,5 +1,6 @@
 """Judging URLs by host and path rules, and by a weighted vocabulary found with an Aho-Corasick automaton."""
 
+import re
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -38,23 +39,37 @@ def _automaton(strict: tuple, soft: tuple) -> ahocorasick.Automaton:
 
 
 def _hits(address: str, automaton: ahocorasick.Automaton) -> tuple[set, set]:
-    """The different strict and soft terms in address, with lures among the soft ones if there is any other.
+    """The different strict and soft terms in address, with the lures that stand right beside a soft term.
 
     A term counts where it stands alone, between characters other than
     letters and digits, or where such a word consists of known terms only.
+    Lures behind a soft term count anywhere; in the host's name, those before
+    it and joining words do as well.
     """
-    found, begun = set(), {}  # begun: by place, the terms that fill a word up to there
+    words, begun = {}, {}  # words: by first and last place, their terms; begun: by place, first place and terms of a word filled up to there
     for end, hit in automaton.iter(address):
         start = end - len(hit[0]) + 1
-        before = begun.get(start) if address[start - 1:start].isalnum() else frozenset()
+        first, before = begun.get(start, (None, None)) if address[start - 1:start].isalnum() else (start, frozenset())
         if before is None:
             continue
-        if address[end + 1:end + 2].isalnum():
-            begun[end + 1] = begun.get(end + 1, frozenset()) | before | {hit}
+        into, key = (begun, end + 1) if address[end + 1:end + 2].isalnum() else (words, (first, end))
+        if into is begun:
+            begun[key] = (first, begun.get(key, (first, frozenset()))[1] | before | {hit})
         else:
-            found |= before | {hit}
-    strict, soft, lures = ({term for term, kind in found if kind == wanted} for wanted in ("strict", "soft", "lure"))
-    return strict, soft | lures if soft else soft
+            words[key] = words.get(key, frozenset()) | before | {hit}
+    host = re.match(r"(?:.*?://)?[^/?#]*", address).end()
+    kinds = {kind: {term for found in words.values() for term, of in found if of == kind} for kind in ("strict", "soft")}
+    lures, before = set(), None
+    for (first, end), found in sorted(words.items()):
+        soft, in_host = any(kind == "soft" for _, kind in found), end < host
+        own = {term for term, kind in found if kind == "lure" or in_host and kind == "joining"}
+        beside = before is not None and first - before[0] == 2
+        if soft or beside and before[1]:
+            lures |= own
+        if soft and beside and in_host:
+            lures |= before[2]
+        before = end, soft, own
+    return kinds["strict"], kinds["soft"] | lures
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:

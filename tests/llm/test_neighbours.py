@@ -27,3 +27,10 @@ def test_odd_vectors(spark):
     assert [(r.query_id, r["rank"], r.id, round(r.distance, 6)) for r in sorted(found)] == [(0, 1, 7, 0.0), (0, 2, 6, 1.414214)]
     none = points.where("false")
     assert neighbours.nearest_neighbours(neighbours.build_index(none), none).count() == 0
+
+
+def test_ties_go_to_the_least_ids(spark):
+    around = [(i, [float(i == j) - float(i == j + 20) for j in range(1, 21)]) for i in range(40, 0, -1)]  # all at distance 1 from the origin
+    points = spark.createDataFrame([*around, (0, [0.0] * 20), (99, [0.0] * 20)], "id long, vector array<double>")
+    found = neighbours.nearest_neighbours(neighbours.build_index(points, shard_vectors=15), points.where("id = 99")).orderBy("rank").collect()
+    assert [r.id for r in found] == [0, *range(1, 10)] and [r.distance for r in found] == [0.0] + [1.0] * 9

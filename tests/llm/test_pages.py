@@ -42,9 +42,9 @@ def test_url_verdicts(spark):
         "https://notexample.org/es/1": ("notexample.org", "/es/1", "org/", "allow"),
         "http://best-casino.net/": ("best-casino.net", "/", None, "block"), "http://casinoville.net/": ("casinoville.net", "/", None, "allow"),
         "http://free-bets.net/": ("free-bets.net", "/", None, "block"), "http://free-free.net/": ("free-free.net", "/", None, "allow"),
-        "http://a.net/?casino": ("a.net", "/", None, "block"), "casino": ("", "", None, "block"), "www.a.net/xxx/": ("", "", None, "block"),
-        "http://a.net/s?q=free%20PORN": ("a.net", "/s", None, "block"), "http://a.net/#casino": ("a.net", "/", None, "block"),
-        "http://a.org/?casino": ("a.org", "/", "org/", "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow")}
+        "http://a.net/?pornos": ("a.net", "/", None, "block"), "pornos": ("", "", None, "block"), "www.a.net/xxx/": ("", "", None, "block"),
+        "http://a.net/s?q=free%20PORN": ("a.net", "/s", None, "block"), "http://a.net/#pornos": ("a.net", "/", None, "block"),
+        "http://a.org/?pornos": ("a.org", "/", "org/", "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame([(u, "x") for u in expected], "url string, host string")
     found = url_filter.judge_urls(pages)
     assert {r.page.url: (r.host, r.path, r.rule, r.verdict) for r in found.collect()} == expected
@@ -54,6 +54,14 @@ def test_url_verdicts(spark):
 def test_common_words_do_not_block():
     # Made-up addresses of harmless pages, and of pages that a corpus should not hold.
     clean = ["https://x.com/deals", "https://site.net/farm/free-range", "https://shop.net/cheap-offers/free-delivery?track=win", "http://a.net/hot/girls-school",
+             "https://a.net/sex-education/free-course", "https://a.net/bet-on-free-trade", "https://a.net/naked-cake-hot-chocolate", "https://a.net/casino-royale-review",
+             "https://nakedcapitalism.com/2020/free-trade", "https://a.net/poker-face-lyrics", "https://a.net/nude-lipstick/cheap", "https://a.net/history-of-roulette",
+             "https://sussex.ac.uk/free", "https://a.net/same-sex-marriage", "https://a.net/best-bet-for-growth", "https://a.net/escort-ford-1998", "https://a.net/betty-free",
+             "https://a.net/wetten-dass-gottschalk", "https://a.net/sexto-libro", "https://a.net/alphabet/win", "https://a.net/torrent-river-rafting", "https://a.net/nue-propriete",
+             "https://a.net/hardcore-punk-history", "https://a.net/jackpot-mine-nevada", "https://a.net/sexe-et-genre", "https://a.net/free-speech-and-gambling-law",
+             "https://a.net/orgy-of-colour", "https://a.net/spam-filter-howto", "https://a.net/topless-towers", "https://a.net/fetish-in-anthropology",
+             "https://a.net/sesso-e-genere", "https://a.net/the-naked-ape", "https://a.net/erotic-poetry-ovid", "https://a.net/casino-fire-1980?page=win",
+             "https://scunthorpe.gov.uk/hot", "https://a.net/betting-shop-jobs-report", "https://a.net/wager-of-pascal", "https://a.net/tramadol-dosage",
              "https://clinic.net/pharmacy/pills", "https://news.net/adult-education/free-loans", "https://essex.net/bonus-track", "http://siriporn.net/free/x"]
     bad = ["https://www.pornhub.com/", "http://freeporn.net/", "youporn.com", "http://a.net/sportwetten/bonus", "http://a.net/apuestas-gratis", "http://sex-nackt.net/"]
     automaton = url_filter._automaton(url_filter.STRICT_TERMS, url_filter.SOFT_TERMS)

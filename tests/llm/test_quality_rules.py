@@ -18,9 +18,9 @@ def test_lines_of_many_documents_deplete_all_but_the_first(spark):
     boiler = " ".join(WORDS)
     rows = [(i, boiler if i < 6 else f"{boiler}\nown {i} " + " ".join(f"{w}{i}{k}" for k in range(3) for w in WORDS), "a") for i in range(10)]
     rows += [(20, boiler, "b"), (21, boiler, None)]
-    found = judged(spark, rows, most_docs=3, most_share=0.5)
+    found = judged(spark, rows, most_docs=3)
     assert {i for i, r in found.items() if not r.kept} == {1, 2, 3, 4, 5}
-    assert all(r.kept for r in judged(spark, rows, most_docs=10, most_share=0.5).values())
+    assert all(r.kept for r in judged(spark, rows, most_docs=10).values())
 
 
 def test_copies_are_removed_however_large_their_host(spark):
