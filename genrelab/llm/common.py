@@ -67,14 +67,14 @@ def rank_in_group(df: DataFrame, keys: list[str], order: list[str], rank: str) -
             .drop("rank_bucket", "rank_cell", "rank_start", *[f"rank_{k}" for k in keys]))
 
 
-def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """rows left-joined with groups, which has one row for each key and in n how many rows have it.
+def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "left", total: int | None = None) -> DataFrame:
+    """rows joined with groups, which has one row for each key and in n how many of all rows have it.
 
     Of the keys that more than a thousandth of all rows have there are fewer
     than a thousand. These are broadcast, so that their rows stay where they
-    are, and all other rows are shuffled in small groups. n is dropped.
+    are, and all other rows are shuffled in small groups. n is dropped. total
+    is how many rows n counts, where that isn't rows.
     """
-    hot = F.broadcast(groups.where(F.col("n") * 1000 > rows.count()).drop("n"))
-    hot_keys = hot.select(*keys)
-    cold = rows.join(hot_keys, keys, "left_anti").join(groups.drop("n"), keys, "left")
+    hot = F.broadcast(groups.where(F.col("n") * 1000 > (rows.count() if total is None else total)).drop("n"))
+    cold = rows.join(hot.select(*keys), keys, "left_anti").join(groups.drop("n"), keys, how)
     return rows.join(hot, keys).unionByName(cold)

@@ -16,11 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SPACE, ascii_lower, let, read_table, stored
+from .common import SPACE, ascii_lower, join_counted, let, read_table, stored
 
 LEAST_DOCS = 3
 LEAST_CHARS = 20
-SHARDS = 256
+SHARDS = 256  # at least; there are more where these would fill up
+SHARD_KEYS = 100_000  # about three quarters of a filter's places
 _SLOTS, _BUCKETS, _KICKS = 4, 1 << 15, 500
 _ADD, _REMOVE, _ASK = 1, 2, 3
 
@@ -52,9 +53,22 @@ class CuckooFilter:
         mark, first, second = self._places(keys)
         return ((self.table[first] == mark[:, None]) | (self.table[second] == mark[:, None])).any(axis=1)
 
+    def _fill(self, mark: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Puts marks where their buckets have free slots, and says which found none."""
+        order = np.argsort(at, kind="stable")
+        bucket = at[order]
+        nth = np.arange(len(bucket)) - np.searchsorted(bucket, bucket)  # among the marks for the same bucket
+        taken = self.table[bucket] != 0
+        fits = nth < _SLOTS - taken.sum(axis=1)
+        slot = np.argsort(taken, axis=1, kind="stable")[fits, nth[fits]]
+        self.table[bucket[fits], slot] = mark[order[fits]]
+        return order[~fits]
+
     def add(self, keys: np.ndarray) -> None:
-        for mark, first, second in zip(*(x.tolist() for x in self._places(keys))):
-            at = first if (self.table[first] == 0).any() else second
+        mark, first, second = self._places(keys)
+        left = self._fill(mark, first)
+        left = left[self._fill(mark[left], second[left])]
+        for mark, at in zip(mark[left].tolist(), second[left].tolist()):
             for kick in range(_KICKS):
                 free = np.flatnonzero(self.table[at] == 0)
                 if len(free):
@@ -78,10 +92,12 @@ class CuckooFilter:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """references: (key, check, doc_id), one row for each line key and document. filters: (shard, filter)."""
+    """references: (key, check, doc_id), one row for each line key and document. filters: (shard, filter), for the given number of repeated keys."""
 
     references: DataFrame
     filters: DataFrame
+    repeated: int = 0
+    shards: int = SHARDS
     least_docs: int = LEAST_DOCS
     least_chars: int = LEAST_CHARS
 
@@ -93,19 +109,20 @@ def _key(line: Column) -> Column:
 def document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """(doc_id, text_hash, place, key, check): where the texts have lines whose key has at least least_chars characters."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.transform(lines, _key)).alias("place", "line"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(lines, _key).alias("lines"))  # one hash for a text, not for each line
+    found = texts.select("doc_id", "text_hash", F.posexplode("lines").alias("place", "line"))
     return found.where(F.char_length("line") >= least_chars).select(
         "doc_id", "text_hash", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check"))
 
 
-def _run_filters(filters: DataFrame, keys: DataFrame, kind: str) -> DataFrame:
+def _run_filters(filters: DataFrame, keys: DataFrame, kind: str, shards: int) -> DataFrame:
     """Adds, removes or asks for keys (key, check, action) in the filter of their shard.
 
     Each shard's filter comes first and its keys stream past it, so a task
     holds one filter however many keys there are. Returns the changed filters
     (kind 'filters') or the keys found (kind 'keys').
     """
-    shard = F.pmod(F.col("check"), F.lit(SHARDS)).cast("int")
+    shard = F.pmod(F.col("check"), F.lit(shards)).cast("int")
     rows = keys.select(shard.alias("shard"), "key", "check", "action", F.lit(None).cast("binary").alias("filter")).unionByName(
         filters.select("shard", F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"), F.lit(0).alias("action"), "filter"))
 
@@ -135,7 +152,7 @@ def _run_filters(filters: DataFrame, keys: DataFrame, kind: str) -> DataFrame:
 
 def empty_index(spark: SparkSession, doc_id_type: str = "bigint", least_docs: int = LEAST_DOCS, least_chars: int = LEAST_CHARS) -> LineIndex:
     return LineIndex(spark.createDataFrame([], f"key long, check long, doc_id {doc_id_type}"),
-                     spark.createDataFrame([], "shard int, filter binary"), least_docs, least_chars)
+                     spark.createDataFrame([], "shard int, filter binary"), least_docs=least_docs, least_chars=least_chars)
 
 
 def _reindexed(index: LineIndex, references: DataFrame, changed: DataFrame) -> LineIndex:
@@ -144,8 +161,18 @@ def _reindexed(index: LineIndex, references: DataFrame, changed: DataFrame) -> L
     counts = references.join(changes.select("key", "check"), ["key", "check"], "left_semi").groupBy("key", "check").agg(F.count(F.lit(1)).alias("n"))
     moved = changes.join(counts, ["key", "check"], "left").select("key", "check", F.coalesce("n", F.lit(0)).alias("now"), "change")
     now, then = F.col("now") >= index.least_docs, F.col("now") - F.col("change") >= index.least_docs
-    actions = moved.where(now != then).select("key", "check", F.when(now, _ADD).otherwise(_REMOVE).alias("action"))
-    return LineIndex(references, stored(_run_filters(index.filters, actions, "filters")), index.least_docs, index.least_chars)
+    actions = stored(moved.where(now != then).select("key", "check", F.when(now, _ADD).otherwise(_REMOVE).alias("action")))
+    repeated = index.repeated + (actions.agg(F.sum(F.when(F.col("action") == _ADD, 1).otherwise(-1))).first()[0] or 0)
+    filters, shards = index.filters, index.shards
+    if repeated <= shards * SHARD_KEYS:
+        filters = stored(_run_filters(filters, actions, "filters", shards))
+    while repeated > shards * SHARD_KEYS or not filters.where(F.octet_length("filter") == 0).isEmpty():
+        # Too many keys for the filters, or for one of them: all are built anew, from the exact references, with more shards.
+        shards *= 2
+        if repeated <= shards * SHARD_KEYS:
+            held = references.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= index.least_docs)
+            filters = stored(_run_filters(filters.where("false"), held.select("key", "check", F.lit(_ADD).alias("action")), "filters", shards))
+    return LineIndex(references, filters, repeated, shards, index.least_docs, index.least_chars)
 
 
 def insert_documents(index: LineIndex, lines: DataFrame) -> LineIndex:
@@ -169,11 +196,11 @@ def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def repeated_lines(index: LineIndex, lines: DataFrame) -> DataFrame:
-    """(key, check, keeper) of the given lines that at least least_docs documents hold; keeper is the largest doc_id."""
+    """(key, check, n, keeper) of the given lines that at least least_docs documents hold; keeper is the largest doc_id, n their number."""
     asked = lines.select("key", "check", F.lit(_ASK).alias("action")).distinct()
-    maybe = _run_filters(index.filters, asked, "keys")
+    maybe = _run_filters(index.filters, asked, "keys", index.shards)
     held = index.references.join(maybe, ["key", "check"], "left_semi").groupBy("key", "check")
-    return held.agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= index.least_docs).drop("n")
+    return held.agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= index.least_docs)
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, lines: DataFrame | None = None) -> DataFrame:
@@ -188,8 +215,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, lines: DataFrame | No
     An empty table gives no rows.
     """
     lines = document_lines(docs, index.least_chars) if lines is None else lines
-    found = repeated_lines(index, lines)
-    gone = (lines.join(found, ["key", "check"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    found = stored(repeated_lines(index, lines))
+    gone = (join_counted(lines, found, ["key", "check"], "inner", index.references.count()).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
             .agg(F.collect_set("place").alias("gone")))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))

@@ -10,14 +10,16 @@ from .common import rank_in_group, read_table, stored, words_of
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
+SUMMED_WORDS = 50_000  # longer documents are placed before the sums of the others are tried, which bounds the memory
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths sum to the budget, or next below it.
 
     From the longest length down, each takes its even share of most of the
-    budget; a few times the longest length is left. A bounded knapsack over
-    the documents not taken fills that rest: bit s of a number says whether
+    budget; a few times the longest length up to SUMMED_WORDS is left. A
+    bounded knapsack over documents up to that length not taken yet fills the
+    rest: bit s of a number says whether
     the sum s can be reached, and each step adds 1, 2, 4, ... documents of a
     length, as far as there are any.
     """
@@ -26,7 +28,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int((lengths * counts).sum())
     if not total or budget <= 0:
         return taken
-    even = max(0, budget - 4 * int(lengths.max()))
+    summed = lengths <= SUMMED_WORDS
+    even = max(0, budget - 4 * int(lengths[summed].max(initial=0)))
     seen = spent = 0
     for i in order:
         length, count = int(lengths[i]), int(counts[i])
@@ -36,7 +39,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             spent += int(taken[i]) * length
     rest, steps, reached = budget - spent, [], 1
     within = (1 << (rest + 1)) - 1
-    for i in order:
+    for i in order[summed[order]]:
         length, spare, n = int(lengths[i]), int(counts[i] - taken[i]), 1
         while 0 < length and spare and n * length <= rest and not reached >> rest & 1:
             n = min(n, spare)

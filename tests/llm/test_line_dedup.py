@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 
 from genrelab.llm import line_dedup as lines
@@ -47,3 +49,33 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == 9
     assert {(r.n_lines, r.n_dropped) for r in rows if not r.doc.text} == {(1, 0)}
     assert lines.deduplicated(no_docs).count() == 0
+
+
+def test_filters_grow_with_their_keys(spark, monkeypatch):
+    """A full filter is built anew with more shards, and still forgets keys."""
+    monkeypatch.setattr(lines, "SHARD_KEYS", 10 ** 9)  # lets the only filter fill up
+    many = "\n".join(f"a line that stands three times {i}" for i in range(135_000))
+    docs, last = table(spark, [(1, many), (2, many)]), table(spark, [(3, many)])
+    cut = lambda some: lines.document_lines(some, lines.LEAST_CHARS)
+    index = lines.insert_documents(replace(lines.empty_index(spark), shards=1), cut(docs.union(last)))
+    assert (index.shards, index.repeated) == (2, 135_000) and index.filters.where("octet_length(filter) = 0").isEmpty()
+    assert texts(lines.drop_repeated_lines(docs, index)) == {1: "", 2: ""}
+    back = lines.delete_documents(index, last.select("doc_id"))
+    assert back.repeated == 0 and texts(lines.drop_repeated_lines(docs, back)) == {1: many, 2: many}
+    monkeypatch.setattr(lines, "SHARD_KEYS", 40_000)
+    assert lines.insert_documents(back, cut(last)).shards == 4
+
+
+def test_equals_brute_force(spark):
+    """Made-up documents of few different lines, some of them in many documents."""
+    rng = np.random.default_rng(5)
+    pool = [f"Line number {i} of the pool, long enough" if i % 4 else f"short {i}" for i in range(60)]
+    rows = [(int(i), "\n".join(" " * rng.integers(3) + (line.upper() if rng.random() < 0.2 else line) for line in rng.choice(pool, rng.integers(0, 9), p=np.arange(60) / 1770)))
+            for i in range(120)]
+    holders = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders.setdefault(line.strip().lower(), set()).add(i)
+    stays = lambda i, key: len(key) < 20 or len(holders[key]) < 3 or i == max(holders[key])
+    expected = {i: "\n".join(line for line in text.split("\n") if stays(i, line.strip().lower())) for i, text in rows}
+    assert texts(lines.deduplicated(table(spark, rows))) == expected

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,3 +38,12 @@ def test_odd_rows(odd_docs, no_docs):
     rows = mixing.mix_sources(odd_docs).collect()
     assert len(rows) == 9 and all(0 <= r.copies <= 2 for r in rows)
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_a_very_long_document_takes_little_memory():
+    lengths, counts = np.append(np.arange(1, 5001), 10_000_000), np.append(np.full(5000, 60), 1)
+    tracemalloc.start()
+    taken = mixing.fit_budget(lengths, counts, 400_000_000)
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+    assert (taken * lengths).sum() == 400_000_000
