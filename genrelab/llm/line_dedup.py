@@ -110,7 +110,7 @@ def document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """(doc_id, text_hash, place, key, check): where the texts have lines whose key has at least least_chars characters."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(lines, _key).alias("lines"))  # one hash for a text, not for each line
-    found = texts.select("doc_id", "text_hash", F.posexplode("lines").alias("place", "line"))
+    found = texts.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("place", "line"))  # a text has at least one line
     return found.where(F.char_length("line") >= least_chars).select(
         "doc_id", "text_hash", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check"))
 
