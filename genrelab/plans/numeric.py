@@ -149,6 +149,18 @@ def trained(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP):
     return path, fp, reused
 
 
+def refitted(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the numeric model fitted to all prepared films, with the smoothing that the evaluated model chose."""
+    evaluated, fp, _ = trained(spark, tables_dir, cap=None)
+    path = models.model_path(scoped_dir(spark, "numeric_model", tables_dir), "gnb_all", fp)
+    if models.load_tables(spark, path, ["gnb"]) is None:
+        smoothing = spark.read.parquet(f"{evaluated}/gnb").first()["var_smoothing"]
+        films = _numeric_films(spark, tables_dir)
+        powers = power.power_fit(films)
+        models.save_tables(spark, path, {"gnb": bayes.gnb_fit(power.power_apply(films, powers), var_smoothing=smoothing), "power": powers})
+    return path
+
+
 def train_numeric_model(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> DataFrame:
     """Prepare, balance, split, transform, tune smoothing by 5-fold CV, refit, score the test split.
 

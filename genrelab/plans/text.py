@@ -75,6 +75,19 @@ def trained(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> str:
     return path
 
 
+def refitted(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the text model fitted to all prepared films."""
+    films = inputs.prepared(spark, tables_dir).select(*LABEL_COLUMNS, "text")
+    fp = models.fingerprint(models.content_hash(films), {**SETTINGS, "test": 0})
+    path = models.model_path(scoped_dir(spark, "text_model", tables_dir), "text_all", fp)
+    if models.load_tables(spark, path, ["loss"]) is None:
+        model = tx.fit(tx.with_words(films), SETTINGS["max_iter"], SETTINGS["reg"])
+        model.write().overwrite().save(f"{path}/pipeline")
+        losses = [(i, float(v)) for i, v in enumerate(tx.loss_history(model))]
+        models.save_tables(spark, path, {"loss": spark.createDataFrame(losses, "iteration int, loss double")})
+    return path
+
+
 def _model(spark, tables_dir) -> PipelineModel:
     return PipelineModel.load(f"{trained(spark, tables_dir)}/pipeline")
 

@@ -39,10 +39,10 @@ def score_new_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     otherwise its genre and confidence are NULL. The film's own genres are
     shown as true_genre and never read by a model.
     """
-    folder = numeric.trained(spark, tables_dir, cap=None)[0]
+    folder = numeric.refitted(spark, tables_dir)
     powers = spark.read.parquet(f"{folder}/power")
     numeric_model = bayes.GaussianModel.from_table(spark.read.parquet(f"{folder}/gnb"))
-    text_model = PipelineModel.load(f"{text.trained(spark, tables_dir, cap=None)}/pipeline")
+    text_model = PipelineModel.load(f"{text.refitted(spark, tables_dir)}/pipeline")
 
     usable = (F.col("budget") > 0) & (F.col("gross") > 0)
     for column in preset.SOURCE_COLUMNS:

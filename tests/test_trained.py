@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genrelab import preset
 from genrelab.operators import bayes, evaluate
 from genrelab.operators import text as tx
-from genrelab.plans import numeric, text, trained
+from genrelab.plans import inputs, numeric, text, trained
 from genrelab.session import scoped_dir
 from genrelab.sources import store
 
@@ -47,6 +47,15 @@ def test_new_films_are_scored_by_what_they_have(spark, data_dir):
         assert row["agree"] == (row["text_genre"] == row["numeric_genre"] if both else None)
 
 
+def test_new_films_meet_models_of_all_films(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    films = inputs.prepared(spark, base)
+    shares = {r["main_genre"]: r["count"] / films.count() for r in films.groupBy("main_genre").count().collect()}
+    saved = spark.read.parquet(f"{numeric.refitted(spark, base)}/gnb").select("class", "prior").distinct().collect()
+    assert len(saved) == len(shares) and all(math.isclose(r["prior"], shares[r["class"]]) for r in saved)
+    assert text.refitted(spark, base) != text.trained(spark, base, cap=None)
+
+
 def test_corrections_change_the_text_model(spark, data_dir):
     rows = text.retrain_text_with_feedback(spark, f"{data_dir}/sf0.001").collect()
     assert any(r["copy_no"] > 0 for r in rows)
