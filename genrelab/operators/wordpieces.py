@@ -93,15 +93,24 @@ def vocabulary_ids(vocabulary: DataFrame) -> dict[str, int]:
     return {r["token"]: r["token_id"] for r in vocabulary.select("token", "token_id").collect()}
 
 
-def encode_pieces(df: DataFrame, ids: dict[str, int], text: str = "text", length: int = 64) -> DataFrame:
+def encode_pieces(df: DataFrame, ids: dict[str, int], text: str = "text", length: int = 64, whole_words: bool = False) -> DataFrame:
     """Adds input_ids: start, the text's first pieces, end, and padding up to length; and attention_mask, 1 up to the end.
 
-    A NULL text is empty.
+    With whole_words, a word that doesn't fit is left out rather than cut. A
+    NULL text is empty.
     """
+    further = {i for piece, i in ids.items() if piece.startswith("##") and len(piece) > 2} if whole_words else set()
+
+    def cut(found: list[int]) -> list[int]:
+        end = length - 2
+        while end and len(found) > end and found[end] in further:
+            end -= 1
+        return found[:end]
+
     @F.pandas_udf("array<int>")
     def pieces(texts: pd.Series) -> pd.Series:
         trie = PieceTrie(ids)
-        return texts.map(lambda t: [ids[START], *trie.encode(t or "")[:length - 2], ids[END]])
+        return texts.map(lambda t: [ids[START], *cut(trie.encode(t or "")), ids[END]])
 
     found = df.withColumn("input_ids", pieces(F.col(text)))
     filled = F.size("input_ids")
