@@ -95,6 +95,24 @@ def upweight_union(prepared: DataFrame, counted: DataFrame, copies: int = preset
     return prepared.select(*cols).unionByName(cp.select(*cols))
 
 
+def misdirected_corrections(prepared: DataFrame, verdicts: DataFrame, classes=preset.CLASSES) -> DataFrame:
+    """Corrections that reach the first film of their title, though real_genre tells that the user judged another one.
+
+    (title, real_genre, row_id, main_genre, meant_row_id, n_meant, n_corrections):
+    the film corrected, the first film that has the title and real_genre, how
+    many have both, and the number of such corrections. Films and verdicts
+    are counted per title and genre before they are joined, so neither a
+    common title nor a much judged film gathers rows.
+    """
+    genres = prepared.groupBy(F.col("movie_title").alias("title"), F.col("main_genre").alias("real_genre")).agg(
+        F.min("row_id").alias("meant_row_id"), F.count(F.lit(1)).alias("n_meant"))
+    firsts = genres.groupBy("title").agg(F.min("meant_row_id").alias("row_id"), F.min_by("real_genre", "meant_row_id").alias("main_genre"))
+    counted = (wrong_feedback(verdicts).where(F.col("correct_genre").isin(*classes) & F.col("real_genre").isNotNull())
+               .groupBy(txt.normalize_title(F.col("movie_title")).alias("title"), "real_genre").agg(F.count(F.lit(1)).alias("n_corrections")))
+    return counted.join(firsts, "title").where("real_genre != main_genre").join(genres, ["title", "real_genre"]).select(
+        "title", "real_genre", "row_id", "main_genre", "meant_row_id", "n_meant", "n_corrections")
+
+
 def final_genre(feedback: DataFrame) -> Column:
     """The genre the user settled on: the trimmed correct_genre, or the trimmed
     real_genre when none was named."""

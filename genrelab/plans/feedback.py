@@ -83,11 +83,17 @@ def apply_feedback_corrections(spark: SparkSession, tables_dir: str, out_dir: st
 
 def feedback_log_append(spark: SparkSession, tables_dir: str, log_dir: str = None) -> DataFrame:
     """Append the verdicts of the feedback table to a log as one batch, once."""
-    log = log_dir or scoped_dir(spark, "feedback_log", tables_dir)
+    log = log_dir or scoped_dir(spark, "verdict_log", tables_dir)
     delivery = feedback_log.source_id(spark, table_path(tables_dir, "feedback"))
     return feedback_log.append_batch(spark, _log(spark, tables_dir), log, delivery)
 
 
+def compact_feedback_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Merge the small deliveries of a log into few files; returns the log as read afterwards."""
+    feedback_log.compact_log(spark, log_dir)
+    return feedback_log.read_feedback(spark, log_dir)
+
+
 def lookup_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each distinct title in the verdict log, the first prepared film with that title."""
     requests = (_log(spark, tables_dir).select(txt.normalize_title(F.col("movie_title")).alias("movie_title"))

@@ -13,8 +13,7 @@ def _run(spark: SparkSession, tables_dir: str, kind: str, partial, merge) -> Dat
     """Fold new log files into per-batch partials, then merge all partials."""
     base = scoped_dir(spark, kind, tables_dir)
     out = f"{base}/partials"
-    sf.run_partials(sf.read_stream(spark, table_path(tables_dir, "feedback")), partial, out,
-                    f"{base}/partials_checkpoint")
+    sf.run_log_partials(spark, table_path(tables_dir, "feedback"), partial, out, f"{base}/partials_checkpoint")
     if not path_exists(spark, out):
         return merge(partial(spark.createDataFrame([], FEEDBACK_SCHEMA)))
     return merge(spark.read.parquet(out).drop("batch_id"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions import text as txt
 from ..operators.feedback import wrong_feedback
-from ..sources.store import is_file
+from ..sources import feedback_log
+from ..sources.store import is_file, path_exists
 from ..sources.tables import FEEDBACK_SCHEMA
 
 
@@ -71,6 +72,24 @@ def run_partials(stream: DataFrame, partial, out_path: str, checkpoint: str) ->
     q.awaitTermination()
 
 
+def run_log_partials(spark: SparkSession, path: str, partial, out_path: str, checkpoint: str) -> None:
+    """run_partials over a log, or over a plain file or folder of verdicts.
+
+    A log is followed by its commits, so half-written deliveries are never
+    seen and compaction, which adds no rows, changes nothing.
+    """
+    if not path_exists(spark, feedback_log.commits_path(path)):
+        return run_partials(read_stream(spark, path), partial, out_path, checkpoint)
+    commits = (spark.readStream.schema(feedback_log.COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(feedback_log.commits_path(path)))
+
+    def of_deliveries(entries: DataFrame) -> DataFrame:
+        new = entries.where(F.col("replaces").isNull()).select("folder").collect()  # one row for each delivery
+        return partial(feedback_log.read_folders(spark, path, [r["folder"] for r in new]))
+
+    run_partials(commits, of_deliveries, out_path, checkpoint)
+
+
 def merge_tally(partials: DataFrame) -> DataFrame:
     """Combine per-batch wrong-verdict tallies into the whole-log tally."""
     return partials.groupBy("movie_title", "correct_genre").agg(

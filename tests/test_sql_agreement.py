@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from genrelab.plans import attention, evaluation, feedback, films, profile, streams, text
+from genrelab.plans import attention, evaluation, feedback, films, label_quality, profile, streams, text
 
 CASES = {
     "engineer_features": (films.engineer_features, films.ENGINEER_FEATURES_SQL),
@@ -20,6 +20,8 @@ CASES = {
     "prediction_verdict": (evaluation.prediction_verdict, evaluation.PREDICTION_VERDICT_SQL),
     "rank_classes": (evaluation.rank_classes, evaluation.RANK_CLASSES_SQL),
     "match_corrections": (feedback.match_corrections, feedback.MATCH_CORRECTIONS_SQL),
+    "misdirected_corrections": (label_quality.misdirected_corrections, label_quality.MISDIRECTED_CORRECTIONS_SQL),
+    "relabel_candidates": (label_quality.relabel_candidates, label_quality.RELABEL_CANDIDATES_SQL),
     "lookup_by_title": (feedback.lookup_by_title, feedback.LOOKUP_BY_TITLE_SQL),
     "feedback_stream_tally": (streams.feedback_stream_tally, streams.FEEDBACK_STREAM_TALLY_SQL),
     "feedback_stream_accuracy": (streams.feedback_stream_accuracy, streams.FEEDBACK_STREAM_ACCURACY_SQL),
