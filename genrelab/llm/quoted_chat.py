@@ -61,6 +61,28 @@ def _passages(text: Column, least_chars: int) -> Column:
     return let(F.transform(F.split(text, "\n", -1), line_of), found)
 
 
+def _latest_originals(passages: DataFrame) -> DataFrame:
+    """Adds original: the latest earlier message of the list that has the passage as its own text.
+
+    A passage may be in a third of all messages. So the rows are split into
+    ranges of (list_id, passage, message_id), and a running maximum is taken
+    within each range. Only the first passage of a range can begin in an
+    earlier one; what it needs from there is a small table.
+    """
+    ranges = stored(passages.repartitionByRange("list_id", "passage", "message_id").withColumn("part", F.spark_partition_id()))
+    own = F.when(F.col("level") == 0, F.col("message_id"))
+    # Quoted passages of a message come before its own, so that it never answers itself.
+    earlier = Window.partitionBy("part", "list_id", "passage").orderBy("message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    cells = ranges.groupBy("list_id", "passage", "part").agg(F.max(own).alias("last"))
+    before = Window.partitionBy("list_id", "passage").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = cells.withColumn("carried", F.max("last").over(before)).where("carried is not null").select(
+        F.col("list_id").alias("carried_list"), F.col("passage").alias("carried_passage"), F.col("part").alias("carried_part"), "carried")
+    same = F.col("list_id").eqNullSafe(F.col("carried_list")) & (F.col("passage") == F.col("carried_passage")) & (F.col("part") == F.col("carried_part"))
+    # carried has at most one row for each range.
+    return ranges.withColumn("within", F.max(own).over(earlier)).join(F.broadcast(carried), same, "left").select(
+        *passages.columns, F.coalesce("within", "carried").alias("original"))
+
+
 def quoted_messages(messages: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """(list_id, message_id, answers): the earlier message of the list that each message answers.
 
@@ -75,10 +97,7 @@ def quoted_messages(messages: DataFrame, least_chars: int = LEAST_CHARS) -> Data
     """
     passages = messages.select("list_id", "message_id", F.inline(_passages(F.col("text"), least_chars))).groupBy(
         "list_id", "message_id", "level", "passage").agg(F.max("chars").alias("chars"))
-    # Quoted passages of a message come before its own, so that it never answers itself.
-    earlier = Window.partitionBy("list_id", "passage").orderBy("message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
-    original = F.max(F.when(F.col("level") == 0, F.col("message_id"))).over(earlier)
-    linked = passages.withColumn("original", original).where("level > 0 and original < message_id")
+    linked = _latest_originals(passages).where("level > 0 and original < message_id")
     quoted = linked.groupBy("list_id", "message_id", "level", "original").agg(F.sum("chars").alias("chars"))
     return quoted.groupBy("list_id", "message_id").agg(F.max(F.struct(-F.col("level"), "chars", "original")).alias("best")).select(
         "list_id", "message_id", F.col("best.original").alias("answers"))

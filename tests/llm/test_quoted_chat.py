@@ -35,3 +35,16 @@ def test_short_and_newly_wrapped_quotations(spark):
     found = link_quotations(spark.createDataFrame([(1, *m) for m in mails], "list_id long, message_id long, text string"))
     answers = {r.message.message_id: r.answers for r in found.collect()}
     assert answers == {1: None, 2: 1, 3: 2, 4: 2, 5: None, 6: 3, 7: 6}
+
+
+def test_a_passage_that_most_messages_share_is_split_into_ranges(spark):
+    # Made-up mails: each says or quotes the same greeting, so the running maximum crosses many ranges.
+    said = lambda i: i % 7 == 3
+    mails = [(None if i % 2 else 1, i, "Good morning to all of you" if said(i) else "> Good morning to all of you\nThanks.") for i in range(400)]
+    messages = spark.createDataFrame(mails, "list_id long, message_id long, text string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        answers = {r.message.message_id: r.answers for r in link_quotations(messages).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert answers == {i: None if said(i) else max((j for j in range(i % 2, i, 2) if said(j)), default=None) for i in range(400)}
