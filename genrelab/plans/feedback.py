@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ..functions import text as txt
 from ..operators import feedback as fb
 from ..session import scoped_dir
-from ..sources import feedback_log
+from ..sources import catalogue, feedback_log
 from ..sources.tables import table_path
 from . import inputs
 from .sql_common import PREPARED_CTES, norm_title, strip
@@ -108,6 +108,15 @@ SELECT f.movie_title AS title, f.row_id, f.old_genre AS main_genre FROM firsts f
 WHERE f.movie_title IN (SELECT {norm_title('movie_title')} FROM feedback WHERE movie_title IS NOT NULL)""")
 
 
+def title_catalogue(spark: SparkSession, tables_dir: str, path: str = None) -> DataFrame:
+    """The first prepared film of every title, written for requests by title: see catalogue.find_titles."""
+    path = path or scoped_dir(spark, "title_catalogue", tables_dir)
+    catalogue.write_catalogue(fb.first_film_by_title(inputs.prepared(spark, tables_dir), ["row_id", "movie_title", "main_genre"]), path)
+    return spark.read.parquet(path)
+
+
+TITLE_CATALOGUE_SQL = PREPARED_CTES + f", {_FIRSTS} SELECT movie_title, row_id, old_genre AS main_genre FROM firsts"
+
 
 def title_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title in the verdict log: how often users rejected the shown genre and

@@ -29,6 +29,7 @@ CASES = {
     "top_tokens": (attention.top_tokens, attention.TOP_TOKENS_SQL),
     "confusion_by_decade": (evaluation.confusion_by_decade, evaluation.CONFUSION_BY_DECADE_SQL),
     "confidence_calibration": (evaluation.confidence_calibration, evaluation.CONFIDENCE_CALIBRATION_SQL),
+    "title_catalogue": (feedback.title_catalogue, feedback.TITLE_CATALOGUE_SQL),
     "title_rejections": (feedback.title_rejections, feedback.TITLE_REJECTIONS_SQL),
     "verdict_confusion": (feedback.verdict_confusion, feedback.VERDICT_CONFUSION_SQL),
     "build_vocabulary": (text.build_vocabulary, text.BUILD_VOCABULARY_SQL),
