@@ -7,6 +7,7 @@ prediction is a narrow projection inside generated code.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -84,11 +85,9 @@ class GaussianModel:
         return F.array(*out)
 
     def probabilities(self) -> Column:
-        s = self.log_scores()
-        mx = F.array_max(s)
-        e = F.transform(s, lambda v: F.exp(v - mx))
-        tot = F.aggregate(e, F.lit(0.0), lambda a, v: a + v)
-        return F.transform(e, lambda v: v / tot)
+        """Array of per-class probabilities, in class order. Each score is worked out once per row."""
+        e = _once(self.log_scores(), lambda s: F.transform(s, lambda v: F.exp(v - F.array_max(s))))
+        return _once(e, lambda e: F.transform(e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, v: a + v)))
 
     def class_array(self) -> Column:
         return F.array(*[F.lit(c) for c in self.classes])
@@ -109,6 +108,11 @@ class GaussianModel:
         return out
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value as a lambda's variable: worked out once, however often use names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _g(z: Column, m: Column, v: Column) -> Column:
     vv = v + F.lit(1e-9)
     return F.lit(-0.5) * ((z - m) * (z - m) / vv + F.log(F.lit(2 * math.pi) * vv))

@@ -107,6 +107,11 @@ def test_missing_feature_is_left_out(spark):
     assert math.isclose(row["p"][0], 1 / (1 + math.exp(-2)))
 
 
+def test_each_score_is_worked_out_once_per_row(spark):
+    model = bayes.GaussianModel(["A", "B"], ["f"], [0.5, 0.5], [[0.0], [2.0]], [[1.0], [1.0]])
+    assert str(model.probabilities()).count("(f, ") == str(model.log_scores()).count("(f, ") > 0
+
+
 def test_correlations_ignore_rows_with_a_gap(spark):
     from genrelab.operators import profile
     rows = [(1e9 + 1, 2.0), (1e9 + 2, None), (1e9 + 3, 5.0), (1e9 + 7, 6.0), (None, 1.0)]
