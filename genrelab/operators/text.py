@@ -7,14 +7,16 @@ fixed number of columns, so its size does not grow with the language. The
 vocabulary of a given size serves the encoding into token ids only.
 """
 
+import math
 import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,16 +87,23 @@ def _model_input(df: DataFrame, *keep) -> DataFrame:
     return df.select(*keep, model_columns().cast("array<string>").alias("columns"))
 
 
-def fit(train: DataFrame, max_iter: int = 100, reg: float = 0.001) -> PipelineModel:
+def fit(train: DataFrame, max_iter: int = 100, reg: float = 0.001, weight: str | None = None) -> PipelineModel:
     """Counts per column, IDF weights, multinomial logistic regression.
 
+    With weight, a row stands for as many equal rows as that column says.
     Columns that no training word falls into would have no weight, and are left out.
     """
-    rows = _model_input(train, F.col("label").cast("double").alias("label"))
-    used = [r[0] for r in rows.select(F.explode("columns")).distinct().collect()]  # at most COLUMNS
-    counts = CountVectorizerModel.from_vocabulary(sorted(used) or ["0"], inputCol="columns", outputCol="tf")
-    idf = IDF(inputCol="tf", outputCol="tfidf")
-    lr = LogisticRegression(featuresCol="tfidf", labelCol="label", family="multinomial",
+    times = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    rows = _model_input(train, F.col("label").cast("double").alias("label"), times.alias("times"))
+    # How many rows hold each column; the empty name stands for all rows. At most COLUMNS + 1 names.
+    held = F.explode(F.array_append(F.array_distinct("columns"), F.lit(""))).alias("column")
+    holders = {r["column"]: r["n"] for r in rows.select(held, "times").groupBy("column").agg(F.sum("times").alias("n")).collect()}
+    total = holders.pop("", 0.0)
+    used = sorted(holders) or ["0"]
+    counts = CountVectorizerModel.from_vocabulary(used, inputCol="columns", outputCol="tf")
+    rarity = [math.log((total + 1) / (holders.get(c, 0.0) + 1)) for c in used]
+    idf = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="tf", outputCol="tfidf")
+    lr = LogisticRegression(featuresCol="tfidf", labelCol="label", weightCol="times", family="multinomial",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False)
     return Pipeline(stages=[counts, idf, lr]).fit(rows)
 
@@ -113,7 +122,7 @@ def linear_weights(model: PipelineModel):
     """(columns x classes weights with IDF folded in, intercepts)."""
     counts, idf, lr = model.stages
     weights = np.zeros((COLUMNS, lr.numClasses))
-    weights[np.array(counts.vocabulary, dtype=np.int64)] = lr.coefficientMatrix.toArray().T * idf.idf.toArray()[:, None]
+    weights[np.array(counts.vocabulary, dtype=np.int64)] = lr.coefficientMatrix.toArray().T * idf.getScalingVec().toArray()[:, None]
     return weights, lr.interceptVector.toArray()
 
 

@@ -26,7 +26,7 @@ from .sql_common import PREPARED_CTES
 KEYS = ("row_id", "copy_no")
 LABEL_COLUMNS = [*KEYS, "main_genre", "label"]
 CLASSES = list(preset.CLASSES)
-SETTINGS = {"seed": preset.SEED, "test": preset.TEST_SHARE, "columns": tx.COLUMNS, "max_iter": 100, "reg": 0.001}
+SETTINGS = {"seed": preset.SEED, "test": preset.TEST_SHARE, "columns": tx.COLUMNS, "max_iter": 100, "reg": 0.001, "weighted": True}
 
 
 def _prepared_words(spark, tables_dir):
@@ -49,12 +49,9 @@ def with_prediction(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumns({"prediction": class_at(CLASSES, argmax_index(F.col("probs"))), "confidence": F.array_max("probs")})
 
 
-def _fit_and_save(spark: SparkSession, sample: DataFrame, path: str) -> None:
-    """Train on the rows of split 'train'; save model, losses, held-out predictions and their accuracy."""
-    sample = tx.with_words(sample)
-    model = tx.fit(sample.where(F.col("split") == "train"), SETTINGS["max_iter"], SETTINGS["reg"])
+def _save(spark: SparkSession, model: PipelineModel, test: DataFrame, path: str) -> None:
+    """Save the model, its losses, its predictions of the test rows and their accuracy."""
     model.write().overwrite().save(f"{path}/pipeline")
-    test = with_prediction(model, sample.where(F.col("split") == "test").select(*KEYS, "main_genre", "words"))
     store.write_predictions(test.withColumns({"model": F.lit("text"), "truth": F.col("main_genre")}), f"{path}/predictions")
     right = (F.col("prediction") == F.col("truth")).cast("double")
     models.save_tables(spark, path, {
@@ -71,7 +68,9 @@ def trained(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP) -> str:
     path = models.model_path(scoped_dir(spark, "text_model", tables_dir), "text", fp)
     if models.load_tables(spark, path, ["loss"]) is None:
         chosen = films if cap is None else samp.balanced_sample(films, cap=cap).checkpoint()
-        _fit_and_save(spark, samp.stratified_split(chosen).checkpoint(), path)
+        sample = tx.with_words(samp.stratified_split(chosen).checkpoint())
+        model = tx.fit(sample.where(F.col("split") == "train"), SETTINGS["max_iter"], SETTINGS["reg"])
+        _save(spark, model, with_prediction(model, sample.where(F.col("split") == "test").select(*KEYS, "main_genre", "words")), path)
     return path
 
 
@@ -109,16 +108,22 @@ def train_text_model(spark: SparkSession, tables_dir: str, cap=preset.CLASS_CAP)
 def retrain_text_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain the text model on all films and the users' corrections; predictions of its new test split.
 
-    Rows are split on their labels alone, and each film's text is joined
-    afterwards. The model, its test predictions and accuracy are saved.
+    Rows are split on their labels alone. A film's training rows of one genre
+    have the same text, so they train as one row that weighs as much, and each
+    film is scored once for all its test rows. The model, its test predictions
+    and accuracy are saved.
     """
     path = scoped_dir(spark, "text_feedback", tables_dir)
     log = feedback_log.read_feedback(spark, table_path(tables_dir, "feedback"))
     counted, _ = fb.counted_corrections(fb.wrong_feedback(log))
     films = inputs.prepared(spark, tables_dir)
     labels = fb.upweight_union(films, counted, cols=LABEL_COLUMNS).checkpoint()
-    sample = samp.stratified_split(labels).join(films.select("row_id", "text"), "row_id").checkpoint()
-    _fit_and_save(spark, sample, path)
+    sample = samp.stratified_split(labels).checkpoint()
+    texts = tx.with_words(films.select("row_id", "text")).select("row_id", "words")
+    train = sample.where(F.col("split") == "train").groupBy("row_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    model = tx.fit(train.join(texts, "row_id").checkpoint(), SETTINGS["max_iter"], SETTINGS["reg"], weight="n")
+    verdicts = with_prediction(model, texts).select("row_id", "prediction", "confidence")
+    _save(spark, model, sample.where(F.col("split") == "test").join(verdicts, "row_id"), path)
     return store.read_predictions(spark, f"{path}/predictions").select(*KEYS, "truth", "prediction", "confidence")
 
 

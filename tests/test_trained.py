@@ -88,6 +88,14 @@ def test_word_scores_by_hand(spark):
     assert np.allclose(probs, np.exp(logits) / np.exp(logits).sum())
 
 
+def test_a_weighted_row_trains_like_its_copies(spark):
+    rows = [("ghost night", 0, 3), ("ghost house", 0, 1), ("love night", 1, 2), ("love song", 1, 1), ("ghost night", 1, 1)]
+    films = tx.with_words(spark.createDataFrame(rows, "text string, label int, n int"))
+    copies = films.withColumn("i", F.explode(F.sequence(F.lit(1), "n")))
+    for found, expected in zip(tx.linear_weights(tx.fit(films, weight="n")), tx.linear_weights(tx.fit(copies))):
+        assert np.allclose(found, expected, atol=1e-4)
+
+
 def test_key_features_hold_raw_and_model_values(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     z, model = numeric.fitted_films(spark, base)
