@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 WIDTH = 32
 EPOCHS, STEPS = 8, 6
 RATE, WARM_UP, MOST_NORM, DECAY = 0.03, 0.1, 1.0, 0.02
-
+AT_ONCE = 1024  # rows that a task reads at once, which bounds its memory
 
 
 def new_parameters(pieces: int, classes: int, seed: int = 0) -> np.ndarray:
@@ -85,8 +85,8 @@ def summed_gradient(rows: DataFrame, parameters: np.ndarray, classes: int) -> tu
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network, total, facts = Network(parameters, classes), np.zeros_like(parameters), np.zeros(WIDTH)
         for frame in frames:
-            for i in range(0, len(frame), 1024):
-                some = frame.iloc[i:i + 1024]
+            for i in range(0, len(frame), AT_ONCE):
+                some = frame.iloc[i:i + AT_ONCE]
                 ids, mask = np.stack(some["input_ids"].to_list()), np.stack(some["attention_mask"].to_list())
                 found, loss = network.gradient(ids, readable(ids, mask), some["label"].to_numpy())
                 total += found
@@ -141,14 +141,23 @@ def train(share: Callable[[int], DataFrame], parameters: np.ndarray, classes: in
     return descent.state["parameters"]
 
 
+def attended(network: Network, ids: pd.Series, mask: pd.Series) -> pd.DataFrame:
+    """probs and weights of encoded rows, read AT_ONCE at a time."""
+    probs, weights = [], []
+    for i in range(0, len(ids), AT_ONCE):
+        some, marks = (np.stack(column.iloc[i:i + AT_ONCE].to_list()) for column in (ids, mask))
+        weight, _, _, chance = network.forward(some, readable(some, marks))
+        probs += list(chance.round(9))
+        weights += list(weight.round(9))
+    return pd.DataFrame({"probs": probs, "weights": weights})
+
+
 def with_attention(df: DataFrame, parameters: np.ndarray, classes: int) -> DataFrame:
     """Adds probs and weights, the attention to each place of input_ids, to encoded rows."""
     def read(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         network = Network(parameters, classes)
         for ids, mask in frames:
-            ids, mask = np.stack(ids.to_list()), np.stack(mask.to_list())
-            weight, _, _, chance = network.forward(ids, readable(ids, mask))
-            yield pd.DataFrame({"probs": list(chance.round(9)), "weights": list(weight.round(9))})
+            yield attended(network, ids, mask)
 
     scored = F.pandas_udf(read, "probs array<double>, weights array<double>")
     return df.withColumn("_read", scored("input_ids", "attention_mask")).select(*df.columns, "_read.*")

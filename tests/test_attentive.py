@@ -1,6 +1,9 @@
 """The attentive text model: its gradient, training that resumes, and explanations of new films."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +25,19 @@ def test_gradient_equals_differences():
         assert abs((net.Network(moved, 3).gradient(ids, read, label)[1] - loss) / 1e-6 - gradient[row, 1]) < 1e-4
 
 
+def test_memory_of_scoring_does_not_follow_the_batch():
+    rng = np.random.default_rng(5)
+    network = net.Network(net.new_parameters(50, 4), 4)
+    ids, mask = pd.Series(list(rng.integers(0, 50, (10_000, 64)))), pd.Series(list(np.ones((10_000, 64), int)))
+    tracemalloc.start()
+    found = net.attended(network, ids, mask)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6  # the pieces of all rows at once take 164 MB
+    weight, _, _, chance = network.forward(np.stack(ids.iloc[-9:]), np.arange(64) < np.full((9, 1), 63))
+    assert len(found) == 10_000 and np.allclose(np.stack(found["probs"].iloc[-9:]), chance) and np.allclose(np.stack(found["weights"].iloc[-9:]), weight)
+
+
 def test_a_stopped_run_resumes(spark, scratch, monkeypatch):
     films = spark.createDataFrame([(i, ["fire ghost", "love song"][i % 2] + f" w{i % 5}", i % 2) for i in range(60)], "row_id long, text string, label int")
     attentive.fit(films, f"{scratch}/whole", 3)
